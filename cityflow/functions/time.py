@@ -45,11 +45,11 @@ def instant(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, (str, dt.datetime)):
-        return F.timestamp_micros(F.lit(_micros(to_datetime(value))))
+        return F.timestamp_micros(F.lit(epoch_micros(to_datetime(value))))
     raise TypeError(f"cannot use {value!r} as an instant")
 
 
-def _micros(value: dt.datetime) -> int:
+def epoch_micros(value: dt.datetime) -> int:
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
