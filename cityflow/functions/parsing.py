@@ -8,7 +8,7 @@ Everything here stays inside whole-stage code generation; no Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits, with optional surrounding white space.
@@ -30,6 +30,17 @@ def json_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>")
 
 
+def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    The value comes out of a one-element ``explode`` (a Generate node), which
+    filters on derived columns cannot be pushed beneath. Without it, a filter
+    such as ``reason IS NULL`` is pushed below the projection and the JSON
+    parse is inlined into every reference to the parsed object.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def has_key(obj: Column, key: str) -> Column:
     """True when the parsed object has ``key`` (even with a null value); false otherwise."""
     return F.coalesce(F.map_contains_key(obj, F.lit(key)), F.lit(False))

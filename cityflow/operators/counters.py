@@ -20,6 +20,7 @@ from cityflow.functions.parsing import (
     first_reason,
     iso_instant,
     json_object,
+    parse_once,
     missing_keys,
     raw,
     to_double,
@@ -35,7 +36,7 @@ COLUMNS = (
 
 def parse_counters(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Parse counter messages into records with a ``reason`` column (null when accepted)."""
-    m = envelope(messages).withColumn("_m", json_object(F.col("value")))
+    m = parse_once(envelope(messages), "_m", json_object(F.col("value")))
     obj = F.col("_m")
     count = blank_as_zero(raw(obj, "intensidad"))
     easting = to_double(raw(obj, "ycoord"))

@@ -18,6 +18,7 @@ from cityflow.functions.geo import utm_in_range, utm_to_lonlat
 from cityflow.functions.parsing import (
     first_reason,
     json_object,
+    parse_once,
     missing_keys,
     raw,
     strict_integer,
@@ -31,9 +32,9 @@ COLUMNS = ("seq", "timestamp", "plazas", "tipo", "id", "location")
 
 def parse_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Parse parking messages into records with a ``reason`` column (null when accepted)."""
-    m = envelope(messages).withColumn("_m", json_object(F.col("value")))
-    m = m.withColumn("_g", F.from_json(raw(F.col("_m"), "geometry"), "coordinates array<double>"))
-    m = m.withColumn("_p", json_object(raw(F.col("_m"), "properties")))
+    m = parse_once(envelope(messages), "_m", json_object(F.col("value")))
+    m = parse_once(m, "_g", F.from_json(raw(F.col("_m"), "geometry"), "coordinates array<double>"))
+    m = parse_once(m, "_p", json_object(raw(F.col("_m"), "properties")))
     obj, props = F.col("_m"), F.col("_p")
     coords = F.col("_g.coordinates")
     easting, northing = F.get(coords, 0), F.get(coords, 1)

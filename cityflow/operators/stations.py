@@ -23,6 +23,7 @@ from cityflow.functions.parsing import (
     first_reason,
     iso_instant,
     json_object,
+    parse_once,
     missing_keys,
     raw,
     strict_integer,
@@ -49,8 +50,8 @@ def parse_stations(messages: DataFrame, stamp: str = "ingest") -> DataFrame:
     """Parse station messages into records with a ``reason`` column (null when accepted)."""
     if stamp not in ("ingest", "source"):
         raise ValueError("stamp must be 'ingest' or 'source'")
-    m = envelope(messages).withColumn("_m", json_object(F.col("value")))
-    m = m.withColumn("_e", json_object(raw(F.col("_m"), "extra")))
+    m = parse_once(envelope(messages), "_m", json_object(F.col("value")))
+    m = parse_once(m, "_e", json_object(raw(F.col("_m"), "extra")))
     obj, extra = F.col("_m"), F.col("_e")
     lat = to_double(raw(obj, "latitude"))
     lon = to_double(raw(obj, "longitude"))

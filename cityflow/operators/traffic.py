@@ -21,6 +21,7 @@ from cityflow.functions.parsing import (
     first_reason,
     iso_instant,
     json_object,
+    parse_once,
     missing_keys,
     raw,
 )
@@ -33,8 +34,8 @@ COLUMNS = ("seq", "idtramo", "denominacion", "modified", "estado", "timestamp",
 
 def parse_traffic(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Parse traffic messages into records with a ``reason`` column (null when accepted)."""
-    m = envelope(messages).withColumn("_m", json_object(F.col("value")))
-    m = m.withColumn("_v", parse_vertex_text(raw(F.col("_m"), "coordinates")))
+    m = parse_once(envelope(messages), "_m", json_object(F.col("value")))
+    m = parse_once(m, "_v", parse_vertex_text(raw(F.col("_m"), "coordinates")))
     obj, vertices = F.col("_m"), F.col("_v")
     idtramo = blank_as_zero(raw(obj, "idtramo"))
     estado = blank_as_zero(raw(obj, "estado"))

@@ -51,9 +51,24 @@ def read_messages(
     df = read_table(spark, data_dir, FEED_TABLES[feed]).select(
         F.col("seq").cast("bigint"), F.col("ingest_ts").cast("timestamp"), F.col("value").cast("string")
     )
+    if since is None and until is None:
+        return spread(df)
     return bound_ingest(df, since, until)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on whole-table reads that the scan splits into too few partitions.
+
+    A large table arrives in many files and row groups and is left alone (no
+    shuffle); a small one held in a single row group would otherwise parse its
+    JSON in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def bound_ingest(df: DataFrame, since: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
     """Keep envelopes whose ingest time, cut to seconds, can fall in ``[since, until]``."""
     if since is not None:

@@ -13,7 +13,7 @@ from cityflow.operators import aggregates as agg
 from cityflow.operators import layers, replay
 from cityflow.plans import catalog
 from cityflow.plans.feeds import FEEDS
-from cityflow.sources.messages import read_feed_window, read_messages
+from cityflow.sources.messages import FEED_TABLES, read_feed_window
 from cityflow.operators.normalise import accepted
 from tests.conftest import data_dir
 
@@ -30,10 +30,20 @@ def plan(df) -> str:
 @pytest.mark.parametrize("feed", ["stations", "counters", "parking", "traffic"])
 def test_normaliser_is_one_narrow_jvm_stage(spark, feed):
     spec = FEEDS[feed]
-    text = plan(accepted(spec.parse(read_messages(spark, data_dir("sf0.01"), feed)), spec.stored_columns))
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/{FEED_TABLES[feed]}.parquet")
+    text = plan(accepted(spec.parse(raw), spec.stored_columns))
     assert "Exchange" not in text
     assert "EvalPython" not in text and "PythonUDF" not in text
     assert "ReadSchema: struct<seq:bigint,ingest_ts:timestamp,value:string>" in text
+    assert text.count("JsonToStructs") + text.count("from_json") >= 1
+
+
+def test_filter_on_reason_does_not_repeat_the_parse(spark):
+    """Filtering accepted rows keeps one JSON parse per message (no parse inlined into the filter)."""
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/station_messages.parquet")
+    text = plan(accepted(FEEDS["stations"].parse(raw), FEEDS["stations"].stored_columns))
+    filters = [line for line in text.splitlines() if line.startswith("Condition") or "Filter" in line]
+    assert not any("from_json" in line for line in filters)
 
 
 def test_time_window_is_pushed_to_the_scan(spark):
