@@ -47,6 +47,26 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def both_outputs(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Accepted records and rejects in one frame, told apart by ``kind`` ('stored' or 'quarantine').
+
+    ``date`` is the UTC date of ``timestamp`` for stored rows and of
+    ``ingest_ts`` for quarantined ones. Record fields are null on quarantine
+    rows and the raw ``value`` is kept only there, so one pass over the input
+    writes both tables (partitioned by ``kind`` and ``date``) with no cache.
+    """
+    ok = F.col("reason").isNull()
+    fields = [F.col(c) if c == "seq" else F.when(ok, F.col(c)).alias(c) for c in spec.stored_columns]
+    return parsed.select(
+        *fields,
+        F.col("ingest_ts"),
+        F.when(~ok, F.col("value")).alias("value"),
+        F.col("reason"),
+        F.when(ok, F.lit("stored")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(ok, utc_date(F.col("timestamp"))).otherwise(utc_date(F.col("ingest_ts"))).alias("date"),
+    )
+
+
 def with_date(records: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Add ``date``, the UTC calendar date used to partition stored tables."""
     return records.withColumn("date", utc_date(F.col(ts)))

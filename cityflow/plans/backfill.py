@@ -1,60 +1,65 @@
 """Batch load of the four message tables into stored, date-partitioned feed tables.
 
-Per feed, messages are parsed once (the parsed frame is persisted for the
-two writes), accepted records go to ``<root>/<feed>`` partitioned by the UTC
-date of ``timestamp``, and rejected messages with their reason go to
-``<root>/<feed>_quarantine`` partitioned by the UTC date of ``ingest_ts``.
-Writes use dynamic partition overwrite, so a rerun over the same input
-replaces the dates it writes and never appends twice. Writing needs no
-shuffle: each task writes the dates it holds.
+Per feed, one pass parses every message once and writes both outputs:
+accepted records to ``<root>/<feed>/kind=stored`` and rejected messages with
+their reason to ``<root>/<feed>/kind=quarantine``, each partitioned by UTC
+``date``. Nothing is cached and nothing is shuffled: each task writes the
+dates it holds. ``mode="replace"`` (the backfill) uses dynamic partition
+overwrite, so a rerun over the same input replaces the dates it writes and
+never appends twice; ``mode="append"`` adds rows for incremental loads.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.functions.time import utc_date
-from cityflow.operators.normalise import FeedSpec, accepted, rejected
+from cityflow.operators.normalise import REJECT_COLUMNS, FeedSpec, both_outputs
 from cityflow.plans.feeds import FEEDS
 from cityflow.sources.messages import read_messages
+from cityflow.sources.tables import read_or_empty
 
 
-def stored_path(root: str, feed: str) -> str:
+def feed_path(root: str, feed: str) -> str:
     return os.path.join(root, feed)
 
 
+def stored_path(root: str, feed: str) -> str:
+    return os.path.join(root, feed, "kind=stored")
+
+
 def quarantine_path(root: str, feed: str) -> str:
-    return os.path.join(root, f"{feed}_quarantine")
+    return os.path.join(root, feed, "kind=quarantine")
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str = "date") -> None:
-    """Replace the partitions present in ``df`` under ``path`` (dynamic overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+def write_partitioned(df: DataFrame, path: str, partitions=("date",), mode: str = "replace") -> None:
+    """Write ``df`` partitioned by ``partitions``: replace the partitions it holds, or append."""
+    writer = df.write.partitionBy(*partitions)
+    if mode == "replace":
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    elif mode == "append":
+        writer = writer.mode("append")
+    else:
+        raise ValueError("mode must be 'replace' or 'append'")
+    writer.parquet(path)
 
 
-def store_feed(spec: FeedSpec, messages: DataFrame, root: str) -> None:
-    """Parse one feed's messages once; write stored records and quarantine."""
-    parsed = spec.parse(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = accepted(parsed, spec.stored_columns).withColumn("date", utc_date(F.col("timestamp")))
-        write_partitioned(records, stored_path(root, spec.name))
-        rejects = rejected(parsed).withColumn("date", utc_date(F.col("ingest_ts")))
-        write_partitioned(rejects, quarantine_path(root, spec.name))
-    finally:
-        parsed.unpersist()
+def store_feed(spec: FeedSpec, messages: DataFrame, root: str, mode: str = "replace") -> None:
+    """Parse one feed's messages once and write stored records and quarantine in the same pass."""
+    write_partitioned(both_outputs(spec.parse(messages), spec), feed_path(root, spec.name), ("kind", "date"), mode)
 
 
-def read_stored(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return spark.read.parquet(stored_path(root, feed))
+def read_stored(spark: SparkSession, root: str, spec: FeedSpec, columns=None) -> DataFrame:
+    """Stored records of a feed (record columns by default)."""
+    return spark.read.parquet(stored_path(root, spec.name)).select(*(columns or spec.record_columns))
+
+
+def read_quarantine(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+    """Quarantined messages of a feed: ``seq, ingest_ts, value, reason``."""
+    empty = "seq bigint, ingest_ts timestamp, value string, reason string"
+    return read_or_empty(spark, quarantine_path(root, spec.name), empty).select(*REJECT_COLUMNS)
 
 
 def backfill(spark: SparkSession, data_dir: str, root: str, feeds=("stations", "counters", "parking", "traffic")) -> DataFrame:
@@ -65,16 +70,14 @@ def backfill(spark: SparkSession, data_dir: str, root: str, feeds=("stations", "
     """
     reports = []
     for feed in feeds:
-        spec = FEEDS[feed]
-        store_feed(spec, read_messages(spark, data_dir, feed), root)
-        stored = spark.read.parquet(stored_path(root, feed)).groupBy("date").agg(F.count("*").alias("stored"))
-        quarantined = spark.read.parquet(quarantine_path(root, feed)).groupBy("date").agg(F.count("*").alias("rejected"))
+        store_feed(FEEDS[feed], read_messages(spark, data_dir, feed), root)
+        counts = spark.read.parquet(feed_path(root, feed)).groupBy("date").agg(
+            F.count(F.when(F.col("kind") == "stored", 1)).alias("stored"),
+            F.count(F.when(F.col("kind") == "quarantine", 1)).alias("rejected"),
+        )
         reports.append(
-            stored.join(quarantined, "date", "left").select(
-                F.lit(feed).alias("feed"),
-                F.col("date").alias("day"),
-                F.col("stored").cast("bigint"),
-                F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
+            counts.where(F.col("stored") > 0).select(
+                F.lit(feed).alias("feed"), F.col("date").alias("day"), F.col("stored").cast("bigint"), F.col("rejected").cast("bigint")
             )
         )
     out = reports[0]

@@ -25,12 +25,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.functions.time import Span, epoch_micros, in_range, instant, minutes, months, to_datetime, utc_date
+from cityflow.functions.time import Span, epoch_micros, in_range, instant, minutes, months, to_datetime
 from cityflow.operators import aggregates as agg
 from cityflow.operators import documents as docs
 from cityflow.operators import layers
 from cityflow.operators import replay
-from cityflow.operators.normalise import FeedSpec, accepted, rejected
+from cityflow.operators.normalise import FeedSpec, accepted, both_outputs, rejected
 from cityflow.plans import backfill as bf
 from cityflow.plans import dashboard as dash
 from cityflow.plans.feeds import ALL_SPECS, FEEDS
@@ -88,7 +88,7 @@ def _window(spark, data_dir, feed, as_of, span) -> DataFrame:
 def _normalise_job(spark: SparkSession, data_dir: str, spec: FeedSpec, feed: str) -> DataFrame:
     root = run_folder(spark, f"normalise-{spec.name}")
     msgs = read_messages(spark, data_dir, feed)
-    bf.store_feed(spec, msgs, root)
+    bf.store_feed(spec, msgs, root, mode="append")
     schema = accepted(spec.parse(msgs), spec.record_columns).schema
     return read_or_empty(spark, bf.stored_path(root, spec.name), schema).select(*spec.record_columns)
 
@@ -194,16 +194,15 @@ def ingest_snapshots_to_stations(spark: SparkSession, data_dir: str) -> DataFram
     spec = ALL_SPECS["stations"]
     parsed = spec.parse(snapshots.as_messages(snapshots.split_snapshots(snaps)))
     fields = [c for c in spec.record_columns if c != "seq"]
-    out = accepted(parsed, spec.stored_columns).select(
+    both = both_outputs(parsed, spec).select(
         F.shiftright(F.col("seq"), snapshots.POS_BITS).alias("snapshot_id"),
         F.col("seq").bitwiseAND(F.lit(snapshots.MAX_ELEMENTS - 1)).cast("int").alias("pos"),
-        *fields,
-        "modified_text",
+        "*",
     )
-    stations_path = os.path.join(root, "stations")
-    bf.write_partitioned(out.withColumn("date", utc_date(F.col("timestamp"))), stations_path)
-    bf.write_partitioned(rejected(parsed).withColumn("date", utc_date(F.col("ingest_ts"))), os.path.join(root, "stations_quarantine"))
+    bf.write_partitioned(both, os.path.join(root, "stations"), ("kind", "date"))
     snapshots.unsplittable_snapshots(snaps).write.parquet(os.path.join(root, "snapshot_quarantine"))
+    stations_path = bf.stored_path(root, "stations")
+    out = both.drop("kind", "date")
     return read_or_empty(spark, stations_path, out.schema).select("snapshot_id", "pos", *fields)
 
 

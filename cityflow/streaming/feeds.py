@@ -1,8 +1,8 @@
 """Continuous feed normalisation: stored table plus quarantine, exactly once.
 
-Each micro-batch is parsed once (persisted for its writes). Accepted records
-go to ``<root>/<feed>`` and rejects to ``<root>/<feed>_quarantine``, both
-partitioned by ``date`` and ``batch_id``. Writes use dynamic partition
+Each micro-batch is parsed once and written in one pass: accepted records to
+``<root>/<feed>/kind=stored`` and rejects to ``<root>/<feed>/kind=quarantine``,
+both partitioned by ``date`` and ``batch_id``. Writes use dynamic partition
 overwrite, so replaying a micro-batch after a restart replaces exactly the
 files that batch wrote before: nothing is lost or stored twice, whatever the
 micro-batch boundaries. There is no window, watermark or deduplication: late
@@ -19,54 +19,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cityflow.functions.time import utc_date
-from cityflow.operators.normalise import FeedSpec, accepted, rejected
+from cityflow.operators.normalise import REJECT_COLUMNS, FeedSpec, accepted, both_outputs
+from cityflow.sources.tables import read_or_empty
 
 
 def stored_path(root: str, feed: str) -> str:
-    return os.path.join(root, feed)
+    return os.path.join(root, feed, "kind=stored")
 
 
 def quarantine_path(root: str, feed: str) -> str:
-    return os.path.join(root, f"{feed}_quarantine")
+    return os.path.join(root, feed, "kind=quarantine")
 
 
 def tap_path(root: str, feed: str) -> str:
     return os.path.join(root, f"{feed}_tap")
 
 
-def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _replace_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...], fmt: str = "parquet") -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "batch_id")
-        .parquet(path)
+        .partitionBy(*partitions, "batch_id")
+        .format(fmt)
+        .save(path)
     )
 
 
 def feed_batch_writer(spec: FeedSpec, root: str, tap: bool = False) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that stores one micro-batch of ``spec``'s messages."""
+    """The ``foreachBatch`` function that stores one micro-batch of ``spec``'s messages.
+
+    Stored records and quarantine are written in one pass; only with a tap,
+    which is a second output, is the parsed batch cached for its two writes.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = spec.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = spec.parse(batch)
+        if tap:
+            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            records = accepted(parsed, spec.stored_columns).withColumn("date", utc_date(F.col("timestamp")))
-            _replace_batch(records, stored_path(root, spec.name), batch_id)
-            rejects = rejected(parsed).withColumn("date", utc_date(F.col("ingest_ts")))
-            _replace_batch(rejects, quarantine_path(root, spec.name), batch_id)
+            _replace_batch(both_outputs(parsed, spec), os.path.join(root, spec.name), batch_id, ("kind", "date"))
             if tap:
                 lines = accepted(parsed, spec.record_columns).select(
-                    F.to_json(F.struct(*spec.record_columns)).alias("value"), F.lit(batch_id).cast("bigint").alias("batch_id")
-                )
-                (
-                    lines.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .text(tap_path(root, spec.name))
+                    F.to_json(F.struct(*spec.record_columns)).alias("value")
                 )
+                _replace_batch(lines, tap_path(root, spec.name), batch_id, (), fmt="text")
         finally:
-            parsed.unpersist()
+            if tap:
+                parsed.unpersist()
 
     return write
 
@@ -101,4 +101,5 @@ def read_stored(spark: SparkSession, root: str, spec: FeedSpec, columns: tuple[s
 
 
 def read_quarantine(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    return spark.read.parquet(quarantine_path(root, spec.name)).select("seq", "ingest_ts", "value", "reason")
+    empty = "seq bigint, ingest_ts timestamp, value string, reason string"
+    return read_or_empty(spark, quarantine_path(root, spec.name), empty).select(*REJECT_COLUMNS)
