@@ -61,12 +61,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives in many files and row groups and is left alone (no
     shuffle); a small one held in a single row group would otherwise parse its
-    JSON in one task.
+    JSON in one task. It is split into contiguous ingest-time ranges, as a
+    large append-only table is, so date-partitioned writes stay few files per task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartitionByRange(target, "ingest_ts")
 
 
 def bound_ingest(df: DataFrame, since: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
