@@ -119,3 +119,48 @@ def top_history(
         .where(F.col("rank") <= n)
         .select(_instant_of(F.col("k"), t0, step_seconds).alias("as_of"), F.col("rank").cast("int"), "name", "total")
     )
+
+
+def latest_at_instants(
+    records: DataFrame,
+    key: str,
+    columns: list[str],
+    t0: dt.datetime,
+    t1: dt.datetime,
+    step_seconds: float,
+    span: Span,
+    ts: str = "timestamp",
+    tie: str = "seq",
+) -> DataFrame:
+    """The newest record of every entity at every refresh instant: ``k, as_of, key, tie, ts, *columns``.
+
+    A record is the entity's state from the first instant at or after its
+    time until the entity's next record, while it stays within ``span`` of
+    the instant. Records are first reduced to the newest one per entity and
+    instant bucket (a partial aggregate, so a hot entity is pre-reduced in
+    every task); the state is then carried forward over each entity's at most
+    ``K + 1`` bucket rows. Output rows are entities x instants at most, and
+    no instant-by-record product is formed.
+    """
+    from cityflow.functions.time import in_range, range_start
+
+    n = refresh_count(t0, t1, step_seconds)
+    step = float(int(round(step_seconds * MICROS_PER_SECOND)))
+    t0_us = epoch_micros(to_datetime(t0))
+    offset = F.unix_micros(F.col(ts)) - F.lit(t0_us)
+    bucket = F.greatest(F.ceil(offset / F.lit(step)), F.lit(0)).cast("bigint")
+    earliest = range_start(F.timestamp_micros(F.lit(t0_us)), span)
+    carried = [c for c in columns if c not in (key, ts, tie)]
+    newest = (
+        records.where(F.col(key).isNotNull() & (F.col(ts) >= earliest) & (bucket <= F.lit(n - 1)))
+        .withColumn("_b", bucket)
+        .groupBy(key, "_b")
+        .agg(F.max(F.struct(F.col(ts).alias(ts), F.col(tie).alias(tie), *[F.col(c) for c in carried])).alias("_r"))
+    )
+    following = F.lead("_b").over(Window.partitionBy(key).orderBy("_b"))
+    spans = newest.withColumn("_next", F.coalesce(following, F.lit(n)))
+    expanded = spans.withColumn("k", F.explode(F.sequence(F.col("_b"), F.col("_next") - 1)))
+    as_of = _instant_of(F.col("k"), t0, step_seconds)
+    return expanded.where(in_range(F.col(f"_r.{ts}"), as_of, span)).select(
+        "k", as_of.alias("as_of"), key, *[F.col(f"_r.{c}").alias(c) for c in (tie, ts, *carried)]
+    )

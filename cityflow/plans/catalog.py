@@ -206,7 +206,7 @@ def ingest_snapshots_to_stations(spark: SparkSession, data_dir: str) -> DataFram
     return read_or_empty(spark, stations_path, out.schema).select("snapshot_id", "pos", *fields)
 
 
-def fetch_station_snapshots(spark: SparkSession, data_dir: str, at: dt.datetime | None = None, network: str = "valenbisi") -> DataFrame:
+def fetch_station_snapshots(spark: SparkSession, data_dir: str, at: dt.datetime | None = None, network: str = "city") -> DataFrame:
     """Poll every enabled target once (the polls due at ``at``) and land the responses."""
     at = at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     polls = snapshots.due_polls(read_table(spark, data_dir, "poll_targets"), at, at, network)

@@ -125,6 +125,42 @@ def map_overlay(
     return out
 
 
+def map_history(
+    stations: DataFrame,
+    traffic: DataFrame,
+    counters: DataFrame,
+    parking: DataFrame,
+    t0,
+    t1,
+    step_seconds: float = 180.0,
+    span: Span = months(7),
+    show_hidden: bool = False,
+) -> DataFrame:
+    """The map at every map refresh in ``[t0, t1]``: ``as_of`` plus the columns of :func:`map_overlay`."""
+    from cityflow.operators.replay import latest_at_instants
+
+    def layer(records, key, value, geometry, cols):
+        at = latest_at_instants(records, key, cols, t0, t1, step_seconds, span)
+        return at.select("as_of", F.col(key).cast("string").alias("entity"), "timestamp", F.col(value).alias("value"), geometry)
+
+    point = F.array(F.array(F.col("location.lon"), F.col("location.lat"))).alias("coordinates")
+    parts = [
+        layer(stations, "id", "free_bikes", point, ["free_bikes", "location"]),
+        layer(traffic, "idtramo", "estado", F.col("location.coordinates").alias("coordinates"), ["estado", "location"]),
+        layer(counters, "punto_medida", "intensidad", point, ["intensidad", "location"]),
+    ]
+    if show_hidden:
+        parts.append(layer(parking, "id", "plazas", point, ["plazas", "location"]))
+    out = None
+    for (number, label, _visible), df in zip(MAP_LAYERS, parts):
+        part = df.select(
+            "as_of", F.lit(number).alias("layer"), F.lit(label).alias("label"), "entity", "timestamp",
+            F.col("value").cast("bigint").alias("value"), "coordinates",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 HISTORY_STATION_COLUMNS = ("seq", "timestamp", "id", "name", "empty_slots", "free_bikes", "lon", "lat")
 HISTORY_TRAFFIC_COLUMNS = ("seq", "timestamp", "idtramo", "denominacion", "estado", "modified", "coordinates")
 

@@ -167,7 +167,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, hours: float = 1.0, st
     """Every panel set the dashboard published over the last ``hours`` of data, one per refresh.
 
     The timer-driven job is :func:`cityflow.streaming.refresh.start_refresh`;
-    this replays its panel refreshes over stored data as one distributed job:
+    this replays its refreshes over the data as distributed jobs, publishes
+    every panel set (every 300 s) and map feature set (every 180 s) under
+    ``as_of`` partitions of a run folder, and returns the panel sets:
     ``as_of, panel, rank, name, value, band`` for each refresh instant.
     """
     t1 = catalog.latest_ingest_instant(spark, data_dir, "stations")
@@ -175,7 +177,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, hours: float = 1.0, st
         t1 = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     t0 = t1 - dt.timedelta(hours=hours)
     st = catalog.records(spark, data_dir, "stations", t1, catalog.Span(seconds=hours * 3600 + catalog.PANEL_RANGE.seconds))
-    return refresh_panels_replay(spark, st, t0, t1, step_seconds)
+    panel_sets = refresh_panels_replay(spark, st, t0, t1, step_seconds)
+    root = run_folder(spark, "dashboard-refresh")
+    panel_sets.write.partitionBy("as_of").parquet(os.path.join(root, "panels"))
+    map_refresh_history(spark, data_dir, hours).write.partitionBy("as_of").parquet(os.path.join(root, "map"))
+    return panel_sets
 
 
 def refresh_panels_replay(spark: SparkSession, stations: DataFrame, t0, t1, step_seconds: int) -> DataFrame:
@@ -203,3 +209,14 @@ def refresh_panels_replay(spark: SparkSession, stations: DataFrame, t0, t1, step
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("as_of", *[c.split()[0] for c in dash.PANEL_SCHEMA.split(", ")])
+
+
+def map_refresh_history(spark: SparkSession, data_dir: str, hours: float = 1.0, step_seconds: int = 180) -> DataFrame:
+    """The dashboard map at every 180 s refresh over the last ``hours`` of data, one feature set per refresh."""
+    t1 = catalog.latest_ingest_instant(spark, data_dir, "stations", "traffic", "counters", "parking")
+    if t1 is None:
+        t1 = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    t0 = t1 - dt.timedelta(hours=hours)
+    span = catalog.MAP_RANGE
+    tables = {f: catalog.records(spark, data_dir, f, t1, catalog.Span(months=span.months, seconds=hours * 3600)) for f in FEEDS}
+    return dash.map_history(tables["stations"], tables["traffic"], tables["counters"], tables["parking"], t0, t1, step_seconds, span)

@@ -89,7 +89,7 @@ def read_feed_window(
 def latest_ingest_instant(spark: SparkSession, data_dir: str, *feeds: str) -> dt.datetime | None:
     """The newest ingest time over ``feeds``, cut to whole seconds: the replay's 'now'.
 
-    One global aggregate; only the single result row comes back to the driver.
+    One global aggregate; only the single result row comes back to the Spark driver.
     """
     frames = [read_table(spark, data_dir, FEED_TABLES[f]).select("ingest_ts") for f in feeds]
     union = frames[0]

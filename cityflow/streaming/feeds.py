@@ -96,7 +96,7 @@ def start_feed_stream(
 
 
 def read_stored(spark: SparkSession, root: str, spec: FeedSpec, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """The stored records of a feed (contract columns by default)."""
+    """The stored records of a feed (record columns by default)."""
     return spark.read.parquet(stored_path(root, spec.name)).select(*(columns or spec.record_columns))
 
 

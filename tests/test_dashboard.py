@@ -142,3 +142,19 @@ def test_panels_union_shape(spark):
     assert rows[("free_bikes_percent", None)].value == (100 + 10) / 2 / 100
     assert rows[("top_free_bikes", 1)].name == "A" and rows[("top_free_bikes", 2)].name == "B"
     assert dash.panels(df, AS_OF).schema.simpleString() == "struct<panel:string,rank:int,name:string,value:double,band:int>"
+
+
+def test_latest_at_instants_matches_per_instant_latest(spark):
+    """Short range, so records expire between refreshes; compared with the layer built at each instant."""
+    rows = [(i, f"id{i % 4}", "N", 0, i, 53 * i + (i % 3) * 400) for i in range(1, 60)]
+    df = stations(spark, rows)
+    t0, t1 = AS_OF - dt.timedelta(minutes=60), AS_OF
+    span = minutes(10)
+    got = replay.latest_at_instants(df, "id", ["free_bikes", "name"], t0, t1, 180, span).collect()
+    by_instant = {}
+    for r in got:
+        by_instant.setdefault(r.as_of.astimezone(UTC), set()).add((r.id, r.seq, r.free_bikes))
+    for k in range(21):
+        t = t0 + dt.timedelta(seconds=180 * k)
+        want = {(r.id, r.seq, r.free_bikes) for r in layers.latest_stations(agg.in_window(df, t, span)).collect()}
+        assert by_instant.get(t, set()) == want, t

@@ -56,7 +56,7 @@ REFERENCE = {
     "stream_latest_counters": q.STREAM_LATEST_COUNTERS_SQL,
 }
 
-# The jobs the driver-scale check runs at scale 0.01 as well.
+# Jobs also checked at scale 0.01, where the data has more entities per range.
 AT_SF001 = (
     "normalise_stations_ingest_time", "normalise_bike_counters", "normalise_bike_parking", "normalise_traffic_segments",
     "station_rejects", "map_overlay", "gauge_history", "top_free_bikes_history", "dashboard_panels",
