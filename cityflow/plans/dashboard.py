@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.functions.time import Span, minutes, months
+from cityflow.functions.time import Span, in_range, instant, minutes, months
 from cityflow.operators import aggregates as agg
 from cityflow.operators.aggregates import in_window
 from cityflow.operators.layers import latest_counters, latest_parking, latest_stations, latest_traffic
@@ -36,45 +36,54 @@ CURRENT = PanelRanges()
 FIRST = PanelRanges(gauges=minutes(9), percents=minutes(9), tables=minutes(9), map=minutes(9))
 
 
-def _single(df: DataFrame, panel: str, value: str, band: str | None) -> DataFrame:
-    return df.select(
-        F.lit(panel).alias("panel"),
-        F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("name"),
-        F.col(value).cast("double").alias("value"),
-        (F.col(band) if band else F.lit(None)).cast("int").alias("band"),
-    )
-
-
-def _table(df: DataFrame, panel: str) -> DataFrame:
-    return df.select(
-        F.lit(panel).alias("panel"), "rank", "name", F.col("total").cast("double").alias("value"), F.lit(None).cast("int").alias("band")
-    )
+def _widest(*spans: Span) -> Span:
+    return max(spans, key=lambda x: (x.months, x.micros))
 
 
 def panels(stations: DataFrame, as_of, ranges: PanelRanges = CURRENT) -> DataFrame:
-    """Every non-map panel at ``as_of`` as one result set.
+    """Every non-map panel at ``as_of`` as one result set, from two passes over the records.
 
     Gauges carry total and band; percentage panels carry mean/100 with a null
-    band; the two tables carry up to five ranked rows each.
+    band; the two tables carry up to five ranked rows each. Both gauges and
+    both percentage panels come from one conditional aggregate (all ranges
+    end at ``as_of``); both tables rank the same per-name sums.
     """
-    gauge_e = agg.gauge(stations, "empty_slots", as_of, ranges.gauges, agg.EMPTY_SLOTS_STOPS, agg.EMPTY_SLOTS_COLORS)
-    gauge_f = agg.gauge(stations, "free_bikes", as_of, ranges.gauges, agg.FREE_BIKES_STOPS, agg.FREE_BIKES_COLORS)
-    pct_e = agg.mean_with_percent(stations, "empty_slots", as_of, ranges.percents)
-    pct_f = agg.mean_with_percent(stations, "free_bikes", as_of, ranges.percents)
+    at = instant(as_of)
+    wide = _widest(ranges.gauges, ranges.percents)
+    in_gauge = in_range(F.col("timestamp"), at, ranges.gauges)
+    in_pct = in_range(F.col("timestamp"), at, ranges.percents)
+    singles = in_window(stations, as_of, wide).agg(
+        agg.zero_if_null(F.sum(F.when(in_gauge, F.col("empty_slots")))).alias("e_total"),
+        agg.zero_if_null(F.sum(F.when(in_gauge, F.col("free_bikes")))).alias("f_total"),
+        F.avg(F.when(in_pct, F.col("empty_slots")).cast("double")).alias("e_avg"),
+        F.avg(F.when(in_pct, F.col("free_bikes")).cast("double")).alias("f_avg"),
+    )
+    none_int, none_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def row(panel: str, value, band):
+        return F.struct(
+            F.lit(panel).alias("panel"), none_int.alias("rank"), none_str.alias("name"),
+            value.cast("double").alias("value"), band.cast("int").alias("band"),
+        )
+
+    single_rows = singles.select(
+        F.inline(
+            F.array(
+                row("empty_slots_gauge", F.col("e_total"), agg.gauge_band(F.col("e_total"), agg.EMPTY_SLOTS_STOPS)),
+                row("free_bikes_gauge", F.col("f_total"), agg.gauge_band(F.col("f_total"), agg.FREE_BIKES_STOPS)),
+                row("empty_slots_percent", agg.percent_of_range(F.col("e_avg")), none_int),
+                row("free_bikes_percent", agg.percent_of_range(F.col("f_avg")), none_int),
+            )
+        )
+    )
     sums = agg.sum_by_name(stations, as_of, ranges.tables)
-    parts = [
-        _single(gauge_e, "empty_slots_gauge", "total", "band"),
-        _single(gauge_f, "free_bikes_gauge", "total", "band"),
-        _single(pct_e, "empty_slots_percent", "percent", None),
-        _single(pct_f, "free_bikes_percent", "percent", None),
-        _table(agg.top_names(sums, "empty_slots"), "top_empty_slots"),
-        _table(agg.top_names(sums, "free_bikes"), "top_free_bikes"),
+    tables = [
+        agg.top_names(sums, column).select(
+            F.lit(panel).alias("panel"), "rank", "name", F.col("total").cast("double").alias("value"), none_int.alias("band")
+        )
+        for column, panel in (("empty_slots", "top_empty_slots"), ("free_bikes", "top_free_bikes"))
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return single_rows.unionByName(tables[0]).unionByName(tables[1])
 
 
 # Map layers of the current dashboard, in stacking order: (layer, label, visible by default).
