@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.time import Span, in_range, instant, minutes, months
@@ -40,7 +40,12 @@ def _widest(*spans: Span) -> Span:
     return max(spans, key=lambda x: (x.months, x.micros))
 
 
-def panels(stations: DataFrame, as_of, ranges: PanelRanges = CURRENT) -> DataFrame:
+def _scoped(records: DataFrame, where: Column | None) -> DataFrame:
+    """Apply the dashboard's global filter (an optional predicate shared by every panel)."""
+    return records if where is None else records.where(where)
+
+
+def panels(stations: DataFrame, as_of, ranges: PanelRanges = CURRENT, where: Column | None = None) -> DataFrame:
     """Every non-map panel at ``as_of`` as one result set, from two passes over the records.
 
     Gauges carry total and band; percentage panels carry mean/100 with a null
@@ -48,6 +53,7 @@ def panels(stations: DataFrame, as_of, ranges: PanelRanges = CURRENT) -> DataFra
     both percentage panels come from one conditional aggregate (all ranges
     end at ``as_of``); both tables rank the same per-name sums.
     """
+    stations = _scoped(stations, where)
     at = instant(as_of)
     wide = _widest(ranges.gauges, ranges.percents)
     in_gauge = in_range(F.col("timestamp"), at, ranges.gauges)
@@ -107,22 +113,25 @@ def map_overlay(
     as_of,
     span: Span = months(7),
     show_hidden: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """The map as one feature table: ``layer, label, entity, timestamp, value, coordinates``.
 
     Each layer is the newest record per entity in range; points become
-    ``[[lon, lat]]`` and segments keep their vertex list.
+    ``[[lon, lat]]`` and segments keep their vertex list. ``where``, the
+    global filter, applies to every layer's records before the newest is
+    picked; columns a layer lacks are not allowed in it.
     """
-    st = latest_stations(in_window(stations, as_of, span))
-    tr = latest_traffic(in_window(traffic, as_of, span))
-    co = latest_counters(in_window(counters, as_of, span))
+    st = latest_stations(in_window(_scoped(stations, where), as_of, span))
+    tr = latest_traffic(in_window(_scoped(traffic, where), as_of, span))
+    co = latest_counters(in_window(_scoped(counters, where), as_of, span))
     layers = [
         st.select(F.col("id").alias("entity"), "timestamp", F.col("free_bikes").alias("value"), _point(st).alias("coordinates")),
         tr.select(F.col("idtramo").cast("string").alias("entity"), "timestamp", F.col("estado").alias("value"), "coordinates"),
         co.select(F.col("punto_medida").alias("entity"), "timestamp", F.col("intensidad").alias("value"), _point(co).alias("coordinates")),
     ]
     if show_hidden:
-        pk = latest_parking(in_window(parking, as_of, span))
+        pk = latest_parking(in_window(_scoped(parking, where), as_of, span))
         layers.append(pk.select(F.col("id").alias("entity"), "timestamp", F.col("plazas").alias("value"), _point(pk).alias("coordinates")))
     out = None
     for (layer, label, _visible), df in zip(MAP_LAYERS, layers):
@@ -196,18 +205,21 @@ class DashboardResult:
     maps: dict[str, DataFrame]
 
 
-def evaluate_current(stations, traffic, counters, parking, as_of, show_hidden: bool = False) -> DashboardResult:
-    """The current dashboard at ``as_of``: per-panel ranges, latest-per-entity map."""
+def evaluate_current(stations, traffic, counters, parking, as_of, show_hidden: bool = False, where: Column | None = None) -> DashboardResult:
+    """The current dashboard at ``as_of``: per-panel ranges, latest-per-entity map, optional global filter."""
     return DashboardResult(
-        panels=panels(stations, as_of, CURRENT),
-        maps={"map": map_overlay(stations, traffic, counters, parking, as_of, CURRENT.map, show_hidden)},
+        panels=panels(stations, as_of, CURRENT, where),
+        maps={"map": map_overlay(stations, traffic, counters, parking, as_of, CURRENT.map, show_hidden, where)},
     )
 
 
-def evaluate_first(stations, traffic, as_of, span: Span = minutes(9)) -> DashboardResult:
+def evaluate_first(stations, traffic, as_of, span: Span = minutes(9), where: Column | None = None) -> DashboardResult:
     """The earlier dashboard at ``as_of``: one range for all panels, every record on the map."""
     ranges = PanelRanges(gauges=span, percents=span, tables=span, map=span)
     return DashboardResult(
-        panels=panels(stations, as_of, ranges),
-        maps={"stations": history_stations(stations, as_of, span), "traffic": history_traffic(traffic, as_of, span)},
+        panels=panels(stations, as_of, ranges, where),
+        maps={
+            "stations": history_stations(_scoped(stations, where), as_of, span),
+            "traffic": history_traffic(_scoped(traffic, where), as_of, span),
+        },
     )

@@ -158,3 +158,10 @@ def test_latest_at_instants_matches_per_instant_latest(spark):
         t = t0 + dt.timedelta(seconds=180 * k)
         want = {(r.id, r.seq, r.free_bikes) for r in layers.latest_stations(agg.in_window(df, t, span)).collect()}
         assert by_instant.get(t, set()) == want, t
+
+
+def test_global_filter_applies_to_every_panel(spark):
+    df = stations(spark, [(1, "a", "A", 1500, 10, 0), (2, "b", "B", 700, 20, 0)])
+    rows = {(r.panel, r.rank): r for r in dash.panels(df, AS_OF, where=F.col("id") == "b").collect()}
+    assert rows[("empty_slots_gauge", None)].value == 700.0 and rows[("empty_slots_gauge", None)].band == 0
+    assert rows[("top_free_bikes", 1)].name == "B" and ("top_free_bikes", 2) not in rows
