@@ -11,27 +11,13 @@ never appends twice; ``mode="append"`` adds rows for incremental loads.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.operators.normalise import REJECT_COLUMNS, FeedSpec, both_outputs
 from cityflow.plans.feeds import FEEDS
 from cityflow.sources.messages import read_messages
-from cityflow.sources.tables import read_or_empty
-
-
-def feed_path(root: str, feed: str) -> str:
-    return os.path.join(root, feed)
-
-
-def stored_path(root: str, feed: str) -> str:
-    return os.path.join(root, feed, "kind=stored")
-
-
-def quarantine_path(root: str, feed: str) -> str:
-    return os.path.join(root, feed, "kind=quarantine")
+from cityflow.sources.tables import feed_path, quarantine_path, read_or_empty, stored_path
 
 
 def write_partitioned(df: DataFrame, path: str, partitions=("date",), mode: str = "replace") -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -9,6 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def feed_path(root: str, feed: str) -> str:
+    """Folder of one feed's stored records and quarantine, partitioned by ``kind`` (and ``date``)."""
+    return os.path.join(root, feed)
+
+
+def stored_path(root: str, feed: str) -> str:
+    """The stored records of a feed: ``<root>/<feed>/kind=stored``, partitioned by UTC date."""
+    return os.path.join(root, feed, "kind=stored")
+
+
+def quarantine_path(root: str, feed: str) -> str:
+    """The quarantined messages of a feed: ``<root>/<feed>/kind=quarantine``, partitioned by UTC date."""
+    return os.path.join(root, feed, "kind=quarantine")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` when nothing was written there yet."""
     try:

@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.operators.normalise import REJECT_COLUMNS, FeedSpec, accepted, both_outputs
-from cityflow.sources.tables import read_or_empty
-
-
-def stored_path(root: str, feed: str) -> str:
-    return os.path.join(root, feed, "kind=stored")
-
-
-def quarantine_path(root: str, feed: str) -> str:
-    return os.path.join(root, feed, "kind=quarantine")
+from cityflow.sources.tables import feed_path, quarantine_path, read_or_empty, stored_path
 
 
 def tap_path(root: str, feed: str) -> str:
@@ -58,7 +50,7 @@ def feed_batch_writer(spec: FeedSpec, root: str, tap: bool = False) -> Callable[
         if tap:
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _replace_batch(both_outputs(parsed, spec), os.path.join(root, spec.name), batch_id, ("kind", "date"))
+            _replace_batch(both_outputs(parsed, spec), feed_path(root, spec.name), batch_id, ("kind", "date"))
             if tap:
                 lines = accepted(parsed, spec.record_columns).select(
                     F.to_json(F.struct(*spec.record_columns)).alias("value")

@@ -92,3 +92,23 @@ def test_snapshot_split_stream_equals_batch(spark, scratch):
     q = ssnap.start_snapshot_split(snapshot_stream(spark, landing, max_files_per_trigger=2), out, ckpt)
     q.awaitTermination()
     assert _same_rows(ssnap.read_split(spark, out), snapshots.split_snapshots(snaps))
+
+
+def test_feeds_run_independently_from_their_own_checkpoints(spark, scratch):
+    from cityflow.plans.feeds import FEEDS
+    from cityflow.sources.messages import FEED_TABLES
+
+    tables, landing = os.path.join(scratch, "tables"), os.path.join(scratch, "landing")
+    for feed in FEEDS:
+        land_messages(spark.read.parquet(f"{data_dir('odd')}/{FEED_TABLES[feed]}.parquet"), os.path.join(landing, feed), 600)
+
+    def start(feed):
+        stream = message_stream(spark, os.path.join(landing, feed), max_files_per_trigger=1)
+        return sfeeds.start_feed_stream(stream, FEEDS[feed], tables, os.path.join(scratch, "ckpt", feed))
+
+    start("stations").awaitTermination()  # one feed runs and stops on its own first
+    for q in [start(feed) for feed in FEEDS]:
+        q.awaitTermination()
+    for feed, spec in FEEDS.items():
+        raw = spark.read.parquet(f"{data_dir('odd')}/{FEED_TABLES[feed]}.parquet")
+        assert _same_rows(sfeeds.read_stored(spark, tables, spec), accepted(spec.parse(raw), spec.record_columns)), feed
