@@ -25,7 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityflow.functions.time import Span, epoch_micros, in_range, instant, minutes, months, to_datetime
+from cityflow.functions.time import Span, epoch_micros, minutes, months, to_datetime
 from cityflow.operators import aggregates as agg
 from cityflow.operators import documents as docs
 from cityflow.operators import layers
@@ -128,14 +128,17 @@ def station_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter messages the normaliser rejects, with the first failed rule."""
     return _rejects(spark, data_dir, "counters")
 
 
 def parking_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parking messages the normaliser rejects (a blank ``plazas`` included), with the first failed rule."""
     return _rejects(spark, data_dir, "parking")
 
 
 def traffic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic messages the normaliser rejects, with the first failed rule."""
     return _rejects(spark, data_dir, "traffic")
 
 
@@ -283,19 +286,17 @@ def current_top_free_bikes(spark: SparkSession, data_dir: str, as_of=None, span:
     return agg.top_names(sums, "free_bikes")
 
 
-def dashboard_panels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Every non-map panel of the current dashboard at one ``as_of``; the map is evaluated alongside."""
+def dashboard_panels(spark: SparkSession, data_dir: str, as_of=None, map_folder: str | None = None) -> DataFrame:
+    """Every non-map panel of the current dashboard at one ``as_of``.
+
+    The map is evaluated at the same ``as_of`` and written to ``map_folder``
+    (a new run folder by default).
+    """
     as_of = _as_of(spark, data_dir, as_of, "stations")
-    st = records(spark, data_dir, "stations", as_of, PANEL_RANGE)
-    result = dash.evaluate_current(
-        st,
-        records(spark, data_dir, "traffic", as_of, MAP_RANGE),
-        records(spark, data_dir, "counters", as_of, MAP_RANGE),
-        records(spark, data_dir, "parking", as_of, MAP_RANGE),
-        as_of,
-    )
-    result.maps["map"].write.parquet(os.path.join(run_folder(spark, "dashboard-map"), "map"))
-    return result.panels
+    feeds = ("stations", "traffic", "counters", "parking")
+    features = dash.map_overlay(*(records(spark, data_dir, f, as_of, MAP_RANGE) for f in feeds), as_of, MAP_RANGE)
+    features.write.parquet(map_folder or os.path.join(run_folder(spark, "dashboard-map"), "map"))
+    return dash.panels(records(spark, data_dir, "stations", as_of, PANEL_RANGE), as_of, dash.CURRENT)
 
 
 def first_dashboard_panels(spark: SparkSession, data_dir: str, as_of=None, span: Span = FIRST_DASHBOARD_RANGE) -> DataFrame:
@@ -310,6 +311,13 @@ def first_dashboard_panels(spark: SparkSession, data_dir: str, as_of=None, span:
     return result.panels
 
 
+def _replay_records(spark, data_dir, t0, t1, bounded: bool) -> DataFrame:
+    """Station records a replay needs: the whole table for the default (whole-span) period, else a bounded scan."""
+    if not bounded:
+        return records(spark, data_dir, "stations")
+    return records(spark, data_dir, "stations", t1, Span(seconds=(t1 - t0).total_seconds() + PANEL_RANGE.seconds))
+
+
 def _replay_period(spark, data_dir, t0, t1, step_seconds) -> tuple[dt.datetime, dt.datetime]:
     if t0 is None or t1 is None:
         span = ingest_span(spark, data_dir, "stations")
@@ -322,16 +330,17 @@ def _replay_period(spark, data_dir, t0, t1, step_seconds) -> tuple[dt.datetime,
 
 def gauge_history(spark: SparkSession, data_dir: str, t0=None, t1=None, step_seconds: float = REFRESH_SECONDS) -> DataFrame:
     """Gauge totals (5 min) and means (7 min) at every refresh instant of the period."""
+    bounded = t0 is not None and t1 is not None
     t0, t1 = _replay_period(spark, data_dir, t0, t1, step_seconds)
-    st = records(spark, data_dir, "stations")
-    st = st.where(in_range(F.col("timestamp"), instant(t1), Span(seconds=(t1 - t0).total_seconds() + PANEL_RANGE.seconds)))
+    st = _replay_records(spark, data_dir, t0, t1, bounded)
     return replay.gauge_history(spark, st, t0, t1, step_seconds, GAUGE_RANGE, PANEL_RANGE)
 
 
 def top_free_bikes_history(spark: SparkSession, data_dir: str, t0=None, t1=None, step_seconds: float = REFRESH_SECONDS) -> DataFrame:
     """The top-5 free-bikes table at every refresh instant of the period."""
+    bounded = t0 is not None and t1 is not None
     t0, t1 = _replay_period(spark, data_dir, t0, t1, step_seconds)
-    st = records(spark, data_dir, "stations")
+    st = _replay_records(spark, data_dir, t0, t1, bounded)
     return replay.top_history(st, t0, t1, "free_bikes", step_seconds, PANEL_RANGE)
 
 
