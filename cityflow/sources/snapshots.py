@@ -128,8 +128,10 @@ def due_polls(targets: DataFrame, start: dt.datetime, end: dt.datetime, network:
     start_us, end_us = epoch_micros(start), epoch_micros(end)
     k_max = F.floor(F.lit(end_us - start_us) / (F.col("period_s") * F.lit(1_000_000))).cast("bigint")
     return (
-        targets.where(F.col("enabled"))
-        .withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), k_max)))
+        targets.where(F.col("enabled") & (F.col("period_s") > 0))
+        .withColumn("_k_max", k_max)
+        .where(F.col("_k_max") >= 0)
+        .withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_k_max"))))
         .select(
             "target_id",
             F.replace(F.col("url_template"), F.lit("{network}"), F.lit(network)).alias("url"),

@@ -62,6 +62,7 @@ def test_due_polls_and_fetch_with_stub(spark):
     start = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
     polls = snapshots.due_polls(targets, start, start + dt.timedelta(minutes=15), "city")
     assert polls.count() == 4  # enabled target only, at 0, 5, 10 and 15 minutes
+    assert snapshots.due_polls(targets, start, start - dt.timedelta(minutes=1), "city").count() == 0
 
     def stub(url, connect_timeout, read_timeout, follow_redirects):
         # A made-up response for the test; no network is used.
