@@ -112,3 +112,19 @@ def test_feeds_run_independently_from_their_own_checkpoints(spark, scratch):
     for feed, spec in FEEDS.items():
         raw = spark.read.parquet(f"{data_dir('odd')}/{FEED_TABLES[feed]}.parquet")
         assert _same_rows(sfeeds.read_stored(spark, tables, spec), accepted(spec.parse(raw), spec.record_columns)), feed
+
+
+def test_snapshots_flow_through_published_messages_into_stations(spark, scratch):
+    """Split stream publishes numbered messages; the station stream stores them like the direct batch job."""
+    from cityflow.plans import catalog
+
+    snaps = spark.read.parquet(f"{data_dir('sf0.1')}/station_snapshots.parquet")
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    snaps.write.option("maxRecordsPerFile", "5").parquet(landing)
+    ssnap.start_snapshot_split(snapshot_stream(spark, landing, max_files_per_trigger=1), out, os.path.join(ckpt, "split")).awaitTermination()
+    published = message_stream(spark, os.path.join(out, "messages"), max_files_per_trigger=2)
+    tables = os.path.join(scratch, "tables")
+    sfeeds.start_feed_stream(published, STATIONS, tables, os.path.join(ckpt, "stations")).awaitTermination()
+    stored = sfeeds.read_stored(spark, tables, STATIONS).drop("seq")
+    direct = catalog.ingest_snapshots_to_stations(spark, data_dir("sf0.1")).drop("snapshot_id", "pos")
+    assert stored.count() > 0 and _same_rows(stored, direct)
