@@ -65,11 +65,28 @@ def to_datetime(value) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+
+
+def minus_months(ts: Column, n: int) -> Column:
+    """``ts`` minus ``n`` calendar months in UTC, keeping the time of day.
+
+    A missing day becomes the month's last day. Computed on the UTC date and
+    time of day from epoch microseconds, so the session time zone (and its
+    daylight-saving shifts) does not matter.
+    """
+    us = F.unix_micros(ts)
+    days = F.floor(us / F.lit(MICROS_PER_DAY))
+    time_of_day = us - days * F.lit(MICROS_PER_DAY)
+    earlier = F.add_months(F.date_from_unix_date(days.cast("int")), -n)
+    return F.timestamp_micros(F.unix_date(earlier).cast("bigint") * F.lit(MICROS_PER_DAY) + time_of_day)
+
+
 def range_start(as_of: Column, span: Span) -> Column:
-    """``as_of - span``: calendar months first, then the exact part."""
+    """``as_of - span``: calendar months first (in UTC), then the exact part."""
     start = as_of
     if span.months:
-        start = start - F.make_ym_interval(F.lit(0), F.lit(span.months))
+        start = minus_months(start, span.months)
     if span.micros:
         start = F.timestamp_micros(F.unix_micros(start) - F.lit(span.micros))
     return start

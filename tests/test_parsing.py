@@ -55,3 +55,23 @@ def test_json_object_tells_missing_from_null(spark):
         json_object(F.col("t")).isNull().alias("bad"),
     ).collect()
     assert [tuple(r) for r in rows] == [(True, False, "12", False), (False, False, None, True), (False, False, None, True), (False, False, None, True)]
+
+
+def test_month_ranges_do_not_depend_on_the_session_time_zone(spark):
+    from cityflow.functions.time import instant, range_start, Span
+
+    cases = {
+        "2026-03-01T12:00:00Z": dt.datetime(2025, 8, 1, 12, 0, tzinfo=dt.timezone.utc),
+        "2026-03-31T02:30:00Z": dt.datetime(2025, 8, 31, 2, 30, tzinfo=dt.timezone.utc),
+        "2026-09-30T23:59:59Z": dt.datetime(2026, 2, 28, 23, 59, 59, tzinfo=dt.timezone.utc),
+    }
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            for text, want in cases.items():
+                us = spark.range(1).select(F.unix_micros(range_start(instant(text), Span(months=7))).alias("us")).first().us
+                got = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+                assert got == want, (zone, text, got)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
