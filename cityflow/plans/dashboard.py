@@ -183,18 +183,27 @@ HISTORY_STATION_COLUMNS = ("seq", "timestamp", "id", "name", "empty_slots", "fre
 HISTORY_TRAFFIC_COLUMNS = ("seq", "timestamp", "idtramo", "denominacion", "estado", "modified", "coordinates")
 
 
-def history_stations(stations: DataFrame, as_of, span: Span = minutes(9)) -> DataFrame:
-    """Every station reading in range, with no reduction per station."""
-    return in_window(stations, as_of, span).select(
+def _newest_first(df: DataFrame, limit: int | None) -> DataFrame:
+    """All rows, or only the ``limit`` newest (a map layer's document cap), as one top-k."""
+    if limit is None:
+        return df
+    return df.orderBy(F.col("timestamp").desc(), F.col("seq").desc()).limit(limit)
+
+
+def history_stations(stations: DataFrame, as_of, span: Span = minutes(9), limit: int | None = None) -> DataFrame:
+    """Every station reading in range, with no reduction per station (optionally the ``limit`` newest)."""
+    rows = in_window(stations, as_of, span).select(
         *HISTORY_STATION_COLUMNS[:-2], F.col("location.lon").alias("lon"), F.col("location.lat").alias("lat")
     )
+    return _newest_first(rows, limit)
 
 
-def history_traffic(traffic: DataFrame, as_of, span: Span = minutes(9)) -> DataFrame:
-    """Every road-segment record in range, with no reduction per segment."""
-    return in_window(traffic, as_of, span).select(
+def history_traffic(traffic: DataFrame, as_of, span: Span = minutes(9), limit: int | None = None) -> DataFrame:
+    """Every road-segment record in range, with no reduction per segment (optionally the ``limit`` newest)."""
+    rows = in_window(traffic, as_of, span).select(
         *HISTORY_TRAFFIC_COLUMNS[:-1], F.col("location.coordinates").alias("coordinates")
     )
+    return _newest_first(rows, limit)
 
 
 @dataclass(frozen=True)

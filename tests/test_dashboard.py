@@ -165,3 +165,9 @@ def test_global_filter_applies_to_every_panel(spark):
     rows = {(r.panel, r.rank): r for r in dash.panels(df, AS_OF, where=F.col("id") == "b").collect()}
     assert rows[("empty_slots_gauge", None)].value == 700.0 and rows[("empty_slots_gauge", None)].band == 0
     assert rows[("top_free_bikes", 1)].name == "B" and ("top_free_bikes", 2) not in rows
+
+
+def test_history_layer_limit_keeps_the_newest(spark):
+    df = stations(spark, [(i, f"id{i}", "N", 0, 0, 10 * i) for i in range(1, 8)])
+    assert dash.history_stations(df, AS_OF, minutes(9)).count() == 7
+    assert [r.seq for r in dash.history_stations(df, AS_OF, minutes(9), limit=3).collect()] == [1, 2, 3]
