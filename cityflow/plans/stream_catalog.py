@@ -179,8 +179,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, hours: float = 1.0, st
     st = catalog.records(spark, data_dir, "stations", t1, catalog.Span(seconds=hours * 3600 + catalog.PANEL_RANGE.seconds))
     panel_sets = refresh_panels_replay(spark, st, t0, t1, step_seconds)
     root = run_folder(spark, "dashboard-refresh")
-    panel_sets.write.partitionBy("as_of").parquet(os.path.join(root, "panels"))
-    map_refresh_history(spark, data_dir, hours).write.partitionBy("as_of").parquet(os.path.join(root, "map"))
+    # One file per refresh: each published set is bounded by the panels' rows or the entities on the map.
+    panel_sets.repartition("as_of").write.partitionBy("as_of").parquet(os.path.join(root, "panels"))
+    maps = map_refresh_history(spark, data_dir, hours)
+    maps.repartition("as_of").write.partitionBy("as_of").parquet(os.path.join(root, "map"))
     return panel_sets
 
 

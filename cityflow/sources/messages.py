@@ -19,6 +19,10 @@ from cityflow.functions.time import Span, instant, range_start_py, to_datetime
 
 MESSAGE_SCHEMA = "seq bigint, ingest_ts timestamp, value string"
 
+# Reads spanning at least this long may be spread over the cores (see ``spread``);
+# shorter windows hold too few rows to repay the extra stage.
+WIDE_WINDOW = dt.timedelta(hours=1)
+
 FEED_TABLES = {
     "stations": "station_messages",
     "counters": "counter_messages",
@@ -51,9 +55,10 @@ def read_messages(
     df = read_table(spark, data_dir, FEED_TABLES[feed]).select(
         F.col("seq").cast("bigint"), F.col("ingest_ts").cast("timestamp"), F.col("value").cast("string")
     )
-    if since is None and until is None:
-        return spread(df)
-    return bound_ingest(df, since, until)
+    bounded = bound_ingest(df, since, until)
+    if since is None or until is None or to_datetime(until) - to_datetime(since) >= WIDE_WINDOW:
+        return spread(bounded)
+    return bounded
 
 
 def spread(df: DataFrame) -> DataFrame:
