@@ -222,43 +222,51 @@ def fetch_station_snapshots(spark: SparkSession, data_dir: str, at: dt.datetime
 
 
 def total_empty_slots(spark: SparkSession, data_dir: str, as_of=None, span: Span = GAUGE_RANGE) -> DataFrame:
+    """Empty docks summed over every station reading in the gauge's trailing range (5 minutes)."""
     as_of = _as_of(spark, data_dir, as_of, "stations")
     return agg.total(records(spark, data_dir, "stations", as_of, span), "empty_slots", as_of, span)
 
 
 def total_free_bikes(spark: SparkSession, data_dir: str, as_of=None, span: Span = GAUGE_RANGE) -> DataFrame:
+    """Free bikes summed over every station reading in the gauge's trailing range (5 minutes)."""
     as_of = _as_of(spark, data_dir, as_of, "stations")
     return agg.total(records(spark, data_dir, "stations", as_of, span), "free_bikes", as_of, span)
 
 
 def avg_empty_slots(spark: SparkSession, data_dir: str, as_of=None, span: Span = PANEL_RANGE) -> DataFrame:
+    """Mean empty docks per reading over 7 minutes, with the panel's percentage value (mean / 100)."""
     as_of = _as_of(spark, data_dir, as_of, "stations")
     return agg.mean_with_percent(records(spark, data_dir, "stations", as_of, span), "empty_slots", as_of, span)
 
 
 def avg_free_bikes(spark: SparkSession, data_dir: str, as_of=None, span: Span = PANEL_RANGE) -> DataFrame:
+    """Mean free bikes per reading over 7 minutes, with the panel's percentage value (mean / 100)."""
     as_of = _as_of(spark, data_dir, as_of, "stations")
     return agg.mean_with_percent(records(spark, data_dir, "stations", as_of, span), "free_bikes", as_of, span)
 
 
 def empty_slots_gauge(spark: SparkSession, data_dir: str, as_of=None, span: Span = GAUGE_RANGE) -> DataFrame:
+    """Empty-docks gauge: 5-minute total, band and colour (red below 1000, yellow below 2000, green)."""
     as_of = _as_of(spark, data_dir, as_of, "stations")
     st = records(spark, data_dir, "stations", as_of, span)
     return agg.gauge(st, "empty_slots", as_of, span, agg.EMPTY_SLOTS_STOPS, agg.EMPTY_SLOTS_COLORS)
 
 
 def free_bikes_gauge(spark: SparkSession, data_dir: str, as_of=None, span: Span = GAUGE_RANGE) -> DataFrame:
+    """Free-bikes gauge: 5-minute total, band and inverted colour (green below 2000, yellow below 6000, red)."""
     as_of = _as_of(spark, data_dir, as_of, "stations")
     st = records(spark, data_dir, "stations", as_of, span)
     return agg.gauge(st, "free_bikes", as_of, span, agg.FREE_BIKES_STOPS, agg.FREE_BIKES_COLORS)
 
 
 def sum_by_name(spark: SparkSession, data_dir: str, as_of=None, span: Span = PANEL_RANGE) -> DataFrame:
+    """Empty docks and free bikes summed per exact station name over 7 minutes."""
     as_of = _as_of(spark, data_dir, as_of, "stations")
     return agg.sum_by_name(records(spark, data_dir, "stations", as_of, span), as_of, span)
 
 
 def top_empty_slots(spark: SparkSession, data_dir: str, as_of=None, span: Span = PANEL_RANGE) -> DataFrame:
+    """The five station names with the most empty docks summed over 7 minutes."""
     return agg.top_names(sum_by_name(spark, data_dir, as_of, span), "empty_slots")
 
 
@@ -438,18 +446,22 @@ def _export(spark, data_dir, feed) -> DataFrame:
 
 
 def export_station_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored station records as JSON lines in the index's shape ('lat,lon' location, +01:00 stamps)."""
     return _export(spark, data_dir, "stations")
 
 
 def export_counter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored counter records as JSON lines in the index's shape ([lon, lat] location)."""
     return _export(spark, data_dir, "counters")
 
 
 def export_parking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored parking records as JSON lines in the index's shape ([lon, lat] location)."""
     return _export(spark, data_dir, "parking")
 
 
 def export_traffic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored traffic records as JSON lines in the index's shape (lower-case linestring)."""
     return _export(spark, data_dir, "traffic")
 
 

@@ -63,14 +63,17 @@ def stream_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_counter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter normaliser run continuously: stored table plus quarantine, exactly once."""
     return run_feed(spark, data_dir, "counters")
 
 
 def stream_parking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parking normaliser run continuously: stored table plus quarantine, exactly once."""
     return run_feed(spark, data_dir, "parking")
 
 
 def stream_traffic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic normaliser run continuously: stored table plus quarantine, exactly once."""
     return run_feed(spark, data_dir, "traffic")
 
 
@@ -138,18 +141,22 @@ def run_latest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def stream_latest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every station, kept up to date from the message stream."""
     return run_latest(spark, data_dir, "stations")
 
 
 def stream_latest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every road segment, kept up to date from the message stream."""
     return run_latest(spark, data_dir, "traffic")
 
 
 def stream_latest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reading of every bicycle counter, kept up to date from the message stream."""
     return run_latest(spark, data_dir, "counters")
 
 
 def stream_latest_parking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every parking spot, kept up to date from the message stream."""
     return run_latest(spark, data_dir, "parking")
 
 
