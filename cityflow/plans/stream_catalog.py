@@ -21,12 +21,12 @@ from cityflow.plans import dashboard as dash
 from cityflow.plans.feeds import FEEDS
 from cityflow.operators import replay
 from cityflow.session import run_folder
-from cityflow.sources.messages import FEED_TABLES, read_messages
+from cityflow.sources.messages import FEED_TABLES, read_messages, table_path
 from cityflow.sources.tables import read_or_empty
 from cityflow.streaming import feeds as sfeeds
 from cityflow.streaming import latest as slatest
 from cityflow.streaming import snapshots as ssnap
-from cityflow.streaming.sources import land_messages, message_stream, snapshot_stream
+from cityflow.streaming.sources import land_messages, message_stream, snapshot_stream, table_location
 
 STREAM_LATEST_COLUMNS = {
     "stations": ("id", "seq", "timestamp", "name", "empty_slots", "free_bikes", "lon", "lat"),
@@ -37,7 +37,8 @@ STREAM_LATEST_COLUMNS = {
 
 
 def _feed_stream(spark: SparkSession, data_dir: str, feed: str, max_files: int | None = None) -> DataFrame:
-    return message_stream(spark, data_dir, f"{FEED_TABLES[feed]}.parquet", max_files)
+    folder, glob = table_location(spark, table_path(data_dir, FEED_TABLES[feed]))
+    return message_stream(spark, folder, glob, max_files)
 
 
 def _stored_schema(spark, data_dir, feed):
@@ -137,7 +138,9 @@ def run_latest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     table = os.path.join(root, "latest")
     q = slatest.start_latest_stream(_feed_stream(spark, data_dir, feed), FEEDS[feed], table, os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return slatest.read_latest(spark, table).select(*STREAM_LATEST_COLUMNS[feed])
+    spec = FEEDS[feed]
+    empty = slatest.LATEST[feed](accepted(spec.parse(read_messages(spark, data_dir, feed)), spec.stored_columns)).schema
+    return slatest.read_latest(spark, table, empty).select(*STREAM_LATEST_COLUMNS[feed])
 
 
 def stream_latest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +167,9 @@ def stream_snapshot_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed snapshots split continuously into published station messages."""
     root = run_folder(spark, "stream-snapshots")
     q = ssnap.start_snapshot_split(
-        snapshot_stream(spark, data_dir, "station_snapshots.parquet"), os.path.join(root, "out"), os.path.join(root, "checkpoint")
+        snapshot_stream(spark, *table_location(spark, table_path(data_dir, "station_snapshots"))),
+        os.path.join(root, "out"),
+        os.path.join(root, "checkpoint"),
     )
     q.awaitTermination()
     return ssnap.read_split(spark, os.path.join(root, "out"))

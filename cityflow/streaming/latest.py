@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.operators.layers import latest_counters, latest_parking, latest_stations, latest_traffic
 from cityflow.operators.normalise import FeedSpec, accepted
+from cityflow.sources.tables import read_or_empty
 
 LATEST = {
     "stations": latest_stations,
@@ -50,8 +51,16 @@ def start_latest_stream(
     )
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The newest published version of a state table (without the version column)."""
-    df = spark.read.parquet(table)
+def read_latest(spark: SparkSession, table: str, empty_schema=None) -> DataFrame:
+    """The newest published version of a state table (without the version column).
+
+    Before any version is published, an empty frame of ``empty_schema`` (when given).
+    """
+    if empty_schema is not None:
+        df = read_or_empty(spark, table, empty_schema)
+        if "version" not in df.columns:
+            return df
+    else:
+        df = spark.read.parquet(table)
     newest = df.agg(F.max("version")).scalar()
     return df.where(F.col("version") == newest).drop("version")

@@ -10,6 +10,8 @@ On a broker the same bound is ``maxOffsetsPerTrigger``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cityflow.sources.messages import MESSAGE_SCHEMA
@@ -36,6 +38,22 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Where a file stream finds a table: ``(folder, glob)``.
+
+    A table written by Spark is a folder of part files and is streamed as is;
+    a table held in one file is streamed from its parent folder, restricted
+    to that file's name. The check goes through Hadoop's FileSystem, so it
+    works for local, HDFS and object-store paths alike.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/"))
+
+
 def message_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Message envelopes ``seq, ingest_ts, value`` arriving as files in ``folder``."""
     return file_stream(spark, folder, MESSAGE_SCHEMA, glob, max_files_per_trigger)

@@ -128,3 +128,15 @@ def test_snapshots_flow_through_published_messages_into_stations(spark, scratch)
     stored = sfeeds.read_stored(spark, tables, STATIONS).drop("seq")
     direct = catalog.ingest_snapshots_to_stations(spark, data_dir("sf0.1")).drop("snapshot_id", "pos")
     assert stored.count() > 0 and _same_rows(stored, direct)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, scratch):
+    """A table written by Spark is a folder of part files; the stream jobs read it like a single file."""
+    from cityflow.plans import stream_catalog
+
+    folder_dir = os.path.join(scratch, "data")
+    raw = _station_messages(spark)
+    raw.repartition(4).write.parquet(os.path.join(folder_dir, "station_messages.parquet"))
+    assert _same_rows(stream_catalog.stream_station_feed(spark, folder_dir), _batch_records(spark))
+    latest = stream_catalog.stream_latest_stations(spark, folder_dir)
+    assert latest.count() == _batch_records(spark).where("id is not null").select("id").distinct().count()
