@@ -19,7 +19,7 @@ from cityflow.operators import aggregates as agg
 from cityflow.operators.aggregates import in_window
 from cityflow.operators.layers import latest_counters, latest_parking, latest_stations, latest_traffic
 
-PANEL_SCHEMA = "panel string, rank int, name string, value double, band int"
+PANEL_COLUMNS = ("panel", "rank", "name", "value", "band")
 
 
 @dataclass(frozen=True)
@@ -232,3 +232,39 @@ def evaluate_first(stations, traffic, as_of, span: Span = minutes(9), where: Col
             "traffic": history_traffic(_scoped(traffic, where), as_of, span),
         },
     )
+
+
+def panel_history(
+    spark, stations: DataFrame, t0, t1, step_seconds: float = 300.0, ranges: PanelRanges = CURRENT
+) -> DataFrame:
+    """Every non-map panel at every refresh instant in ``[t0, t1]``: ``as_of`` plus the panel columns.
+
+    Built from the distributed replays (one pass for gauges and means, one per
+    top-5 table), not by evaluating the dashboard once per instant.
+    """
+    from cityflow.operators.replay import gauge_history, top_history
+
+    g = gauge_history(spark, stations, t0, t1, step_seconds, ranges.gauges, ranges.percents)
+    none_int, none_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def single(panel: str, value, band):
+        return g.select(
+            "as_of", F.lit(panel).alias("panel"), none_int.alias("rank"), none_str.alias("name"),
+            value.cast("double").alias("value"), band.cast("int").alias("band"),
+        )
+
+    parts = [
+        single("empty_slots_gauge", F.col("total_empty_slots"), agg.gauge_band(F.col("total_empty_slots"), agg.EMPTY_SLOTS_STOPS)),
+        single("free_bikes_gauge", F.col("total_free_bikes"), agg.gauge_band(F.col("total_free_bikes"), agg.FREE_BIKES_STOPS)),
+        single("empty_slots_percent", agg.percent_of_range(F.col("avg_empty_slots")), none_int),
+        single("free_bikes_percent", agg.percent_of_range(F.col("avg_free_bikes")), none_int),
+    ]
+    for column, panel in (("empty_slots", "top_empty_slots"), ("free_bikes", "top_free_bikes")):
+        top = top_history(stations, t0, t1, column, step_seconds, ranges.tables)
+        parts.append(
+            top.select("as_of", F.lit(panel).alias("panel"), "rank", "name", F.col("total").cast("double").alias("value"), none_int.alias("band"))
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("as_of", *PANEL_COLUMNS)

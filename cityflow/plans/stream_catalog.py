@@ -189,7 +189,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, hours: float = 1.0, st
         t1 = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     t0 = t1 - dt.timedelta(hours=hours)
     st = catalog.records(spark, data_dir, "stations", t1, catalog.Span(seconds=hours * 3600 + catalog.PANEL_RANGE.seconds))
-    panel_sets = refresh_panels_replay(spark, st, t0, t1, step_seconds)
+    panel_sets = dash.panel_history(spark, st, t0, t1, step_seconds)
     root = run_folder(spark, "dashboard-refresh")
     # One file per refresh: each published set is bounded by the panels' rows or the entities on the map.
     panel_sets.repartition("as_of").write.partitionBy("as_of").parquet(os.path.join(root, "panels"))
@@ -198,33 +198,6 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, hours: float = 1.0, st
     return panel_sets
 
 
-def refresh_panels_replay(spark: SparkSession, stations: DataFrame, t0, t1, step_seconds: int) -> DataFrame:
-    """Panel sets at every refresh instant in ``[t0, t1]``, built from distributed replays."""
-    from cityflow.operators import aggregates as agg
-
-    g = replay.gauge_history(spark, stations, t0, t1, step_seconds, catalog.GAUGE_RANGE, catalog.PANEL_RANGE)
-    none_int, none_str = F.lit(None).cast("int"), F.lit(None).cast("string")
-
-    def single(panel, value, band):
-        return g.select("as_of", F.lit(panel).alias("panel"), none_int.alias("rank"), none_str.alias("name"),
-                        F.col(value).cast("double").alias("value"), band.cast("int").alias("band"))
-
-    parts = [
-        single("empty_slots_gauge", "total_empty_slots", agg.gauge_band(F.col("total_empty_slots"), agg.EMPTY_SLOTS_STOPS)),
-        single("free_bikes_gauge", "total_free_bikes", agg.gauge_band(F.col("total_free_bikes"), agg.FREE_BIKES_STOPS)),
-        single("empty_slots_percent", "avg_empty_slots", F.lit(None)).withColumn("value", agg.percent_of_range(F.col("value"))),
-        single("free_bikes_percent", "avg_free_bikes", F.lit(None)).withColumn("value", agg.percent_of_range(F.col("value"))),
-    ]
-    for column, panel in (("empty_slots", "top_empty_slots"), ("free_bikes", "top_free_bikes")):
-        top = replay.top_history(stations, t0, t1, column, step_seconds, catalog.PANEL_RANGE)
-        parts.append(top.select("as_of", F.lit(panel).alias("panel"), "rank", "name",
-                                F.col("total").cast("double").alias("value"), none_int.alias("band")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("as_of", *[c.split()[0] for c in dash.PANEL_SCHEMA.split(", ")])
-
-
 def map_refresh_history(spark: SparkSession, data_dir: str, hours: float = 1.0, step_seconds: int = 180) -> DataFrame:
     """The dashboard map at every 180 s refresh over the last ``hours`` of data, one feature set per refresh."""
     t1 = catalog.latest_ingest_instant(spark, data_dir, "stations", "traffic", "counters", "parking")

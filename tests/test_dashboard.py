@@ -171,3 +171,15 @@ def test_history_layer_limit_keeps_the_newest(spark):
     df = stations(spark, [(i, f"id{i}", "N", 0, 0, 10 * i) for i in range(1, 8)])
     assert dash.history_stations(df, AS_OF, minutes(9)).count() == 7
     assert [r.seq for r in dash.history_stations(df, AS_OF, minutes(9), limit=3).collect()] == [1, 2, 3]
+
+
+def test_panel_history_matches_panels_at_each_instant(spark):
+    rows = [(i, f"id{i % 5}", f"N{i % 5}", (i * 13) % 40, (i * 7) % 30, 29 * i) for i in range(1, 90)]
+    df = stations(spark, rows)
+    t0, t1 = AS_OF - dt.timedelta(minutes=30), AS_OF
+    hist = dash.panel_history(spark, df, t0, t1, 300)
+    for k in range(7):
+        t = t0 + dt.timedelta(seconds=300 * k)
+        got = hist.where(F.col("as_of") == F.lit(t)).drop("as_of")
+        want = dash.panels(df, t)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, t
