@@ -216,8 +216,11 @@ def _with(as_of_tables: tuple[str, ...], body: str) -> str:
     return f"WITH {_FEEDS},\n  p AS (SELECT {_latest_ingest(*as_of_tables)} AS as_of)\n{body}"
 
 
+_AS_OF = "(SELECT as_of FROM p)"
+
+
 def _in(interval: str, ts: str = "timestamp") -> str:
-    return f"{ts} BETWEEN p.as_of - INTERVAL {interval} AND p.as_of"
+    return f"{ts} BETWEEN {_AS_OF} - INTERVAL {interval} AND {_AS_OF}"
 
 
 _ST = ("station_messages",)
@@ -264,10 +267,10 @@ BACKFILL_FEED_TABLES_SQL = " UNION ALL ".join(
 
 # --- station panels ---------------------------------------------------------
 
-TOTAL_EMPTY_SLOTS_SQL = _with(_ST, f"SELECT CAST(coalesce(sum(empty_slots), 0) AS BIGINT) AS total_empty_slots FROM st, p WHERE {_in('5 MINUTE')}")
-TOTAL_FREE_BIKES_SQL = _with(_ST, f"SELECT CAST(coalesce(sum(free_bikes), 0) AS BIGINT) AS total_free_bikes FROM st, p WHERE {_in('5 MINUTE')}")
-AVG_EMPTY_SLOTS_SQL = _with(_ST, f"SELECT avg(empty_slots) AS avg_empty_slots, avg(empty_slots) / 100.0 AS percent FROM st, p WHERE {_in('7 MINUTE')}")
-AVG_FREE_BIKES_SQL = _with(_ST, f"SELECT avg(free_bikes) AS avg_free_bikes, avg(free_bikes) / 100.0 AS percent FROM st, p WHERE {_in('7 MINUTE')}")
+TOTAL_EMPTY_SLOTS_SQL = _with(_ST, f"SELECT CAST(coalesce(sum(empty_slots), 0) AS BIGINT) AS total_empty_slots FROM st WHERE {_in('5 MINUTE')}")
+TOTAL_FREE_BIKES_SQL = _with(_ST, f"SELECT CAST(coalesce(sum(free_bikes), 0) AS BIGINT) AS total_free_bikes FROM st WHERE {_in('5 MINUTE')}")
+AVG_EMPTY_SLOTS_SQL = _with(_ST, f"SELECT avg(empty_slots) AS avg_empty_slots, avg(empty_slots) / 100.0 AS percent FROM st WHERE {_in('7 MINUTE')}")
+AVG_FREE_BIKES_SQL = _with(_ST, f"SELECT avg(free_bikes) AS avg_free_bikes, avg(free_bikes) / 100.0 AS percent FROM st WHERE {_in('7 MINUTE')}")
 
 
 def _gauge(column: str, stops: tuple[int, ...], colors: tuple[str, ...], interval: str) -> str:
@@ -275,7 +278,7 @@ def _gauge(column: str, stops: tuple[int, ...], colors: tuple[str, ...], interva
         _ST,
         f"""SELECT total, band, CASE band WHEN 0 THEN '{colors[0]}' WHEN 1 THEN '{colors[1]}' ELSE '{colors[2]}' END AS color
         FROM (SELECT total, CAST(CASE WHEN total >= {stops[2]} THEN 2 WHEN total >= {stops[1]} THEN 1 ELSE 0 END AS INTEGER) AS band
-              FROM (SELECT CAST(coalesce(sum({column}), 0) AS BIGINT) AS total FROM st, p WHERE {_in(interval)}))""",
+              FROM (SELECT CAST(coalesce(sum({column}), 0) AS BIGINT) AS total FROM st WHERE {_in(interval)}))""",
     )
 
 
@@ -283,7 +286,7 @@ EMPTY_SLOTS_GAUGE_SQL = _gauge("empty_slots", (0, 1000, 2000, 5000), ("red", "ye
 FREE_BIKES_GAUGE_SQL = _gauge("free_bikes", (0, 2000, 6000, 10000), ("green", "yellow", "red"), "5 MINUTE")
 
 _SUMS = f"""SELECT name, CAST(coalesce(sum(empty_slots), 0) AS BIGINT) AS empty_slots, CAST(coalesce(sum(free_bikes), 0) AS BIGINT) AS free_bikes
-  FROM st, p WHERE {_in('7 MINUTE')} AND name IS NOT NULL GROUP BY name"""
+  FROM st WHERE {_in('7 MINUTE')} AND name IS NOT NULL GROUP BY name"""
 
 SUM_BY_NAME_SQL = _with(_ST, _SUMS)
 
@@ -299,7 +302,7 @@ TOP_FREE_BIKES_SQL = _with(_ST, _top("free_bikes"))
 
 def _latest(src: str, key: str, cols: str, where: str) -> str:
     return f"""SELECT {cols} FROM (
-      SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY timestamp DESC, seq DESC) AS rn FROM {src}, p
+      SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY timestamp DESC, seq DESC) AS rn FROM {src}
       WHERE {key} IS NOT NULL AND {where}) WHERE rn = 1"""
 
 
@@ -329,9 +332,10 @@ CURRENT_TOP_FREE_BIKES_SQL = _with(
 
 
 def _ramp(layer: str, key: str, value: str) -> str:
-    return f"""SELECT {key}, {value}, CASE WHEN {value} IS NULL THEN NULL WHEN hi = lo THEN 0.0
-      ELSE ({value} - lo) / CAST(hi - lo AS DOUBLE) END AS ramp, lon, lat
-      FROM ({layer}) l, (SELECT min({value}) AS lo, max({value}) AS hi FROM ({layer})) b"""
+    lo, hi = f"(SELECT min({value}) FROM ({layer}))", f"(SELECT max({value}) FROM ({layer}))"
+    return f"""SELECT {key}, {value}, CASE WHEN {value} IS NULL THEN NULL WHEN {hi} = {lo} THEN 0.0
+      ELSE ({value} - {lo}) / CAST({hi} - {lo} AS DOUBLE) END AS ramp, lon, lat
+      FROM ({layer}) l"""
 
 
 STATION_RAMP_LAYER_SQL = _with(_ST, _ramp(_latest("st", "id", _ST_LAYER, _in("7 MONTH")), "id", "free_bikes"))
@@ -351,8 +355,8 @@ STATIONS_IN_VIEWPORT_SQL = _with(
 
 _HIST_ST = "seq, timestamp, id, name, empty_slots, free_bikes, location.lon AS lon, location.lat AS lat"
 _HIST_TR = "seq, timestamp, idtramo, denominacion, estado, modified, location.coordinates AS coordinates"
-HISTORY_LAYER_STATIONS_SQL = _with(_ST, f"SELECT {_HIST_ST} FROM st, p WHERE {_in('9 MINUTE')}")
-HISTORY_LAYER_TRAFFIC_SQL = _with(("traffic_messages",), f"SELECT {_HIST_TR} FROM tr, p WHERE {_in('9 MINUTE')}")
+HISTORY_LAYER_STATIONS_SQL = _with(_ST, f"SELECT {_HIST_ST} FROM st WHERE {_in('9 MINUTE')}")
+HISTORY_LAYER_TRAFFIC_SQL = _with(("traffic_messages",), f"SELECT {_HIST_TR} FROM tr WHERE {_in('9 MINUTE')}")
 
 MAP_OVERLAY_SQL = _with(
     ("station_messages", "traffic_messages", "counter_messages", "parking_messages"),
@@ -371,10 +375,10 @@ def _panels(gauge: str, pct: str, table: str) -> str:
     def gauge_rows(column, stops, panel):
         return f"""SELECT '{panel}' AS panel, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS name, CAST(total AS DOUBLE) AS value,
           CAST(CASE WHEN total >= {stops[2]} THEN 2 WHEN total >= {stops[1]} THEN 1 ELSE 0 END AS INTEGER) AS band
-          FROM (SELECT coalesce(sum({column}), 0) AS total FROM st, p WHERE {_in(gauge)})"""
+          FROM (SELECT coalesce(sum({column}), 0) AS total FROM st WHERE {_in(gauge)})"""
 
     def pct_rows(column, panel):
-        return f"""SELECT '{panel}', NULL, NULL, avg({column}) / 100.0, NULL FROM st, p WHERE {_in(pct)}"""
+        return f"""SELECT '{panel}', NULL, NULL, avg({column}) / 100.0, NULL FROM st WHERE {_in(pct)}"""
 
     def top_rows(column, panel):
         return f"SELECT '{panel}', rank, name, CAST(total AS DOUBLE), NULL FROM ({_top(column, sums)})"
