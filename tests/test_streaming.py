@@ -140,3 +140,15 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, scratch):
     assert _same_rows(stream_catalog.stream_station_feed(spark, folder_dir), _batch_records(spark))
     latest = stream_catalog.stream_latest_stations(spark, folder_dir)
     assert latest.count() == _batch_records(spark).where("id is not null").select("id").distinct().count()
+
+
+def test_latest_state_resumes_after_restart(spark, scratch):
+    msgs = _station_messages(spark)
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "latest", "ckpt"))
+    land_messages(msgs.where("seq % 3 = 0"), landing, 500)
+    slatest.start_latest_stream(message_stream(spark, landing, max_files_per_trigger=2), STATIONS, table, ckpt).awaitTermination()
+    msgs.where("seq % 3 <> 0").write.mode("append").option("maxRecordsPerFile", "500").parquet(landing)
+    slatest.start_latest_stream(message_stream(spark, landing, max_files_per_trigger=2), STATIONS, table, ckpt).awaitTermination()
+    got = slatest.read_latest(spark, table).select("id", "seq", "timestamp", "name", "empty_slots", "free_bikes", "lon", "lat")
+    want = latest_stations(accepted(STATIONS.parse(msgs), STATIONS.stored_columns))
+    assert _same_rows(got, want)
