@@ -152,3 +152,20 @@ def test_latest_state_resumes_after_restart(spark, scratch):
     got = slatest.read_latest(spark, table).select("id", "seq", "timestamp", "name", "empty_slots", "free_bikes", "lon", "lat")
     want = latest_stations(accepted(STATIONS.parse(msgs), STATIONS.stored_columns))
     assert _same_rows(got, want)
+
+
+def test_snapshot_split_replay_adds_nothing(spark, scratch):
+    snaps = spark.read.parquet(f"{data_dir('sf0.1')}/station_snapshots.parquet")
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    snaps.write.option("maxRecordsPerFile", "4").parquet(landing)
+    ssnap.start_snapshot_split(snapshot_stream(spark, landing, max_files_per_trigger=2), out, ckpt).awaitTermination()
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(x) for x in os.listdir(commits) if x.isdigit())
+    for marker in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, marker)):
+            os.remove(os.path.join(commits, marker))
+    ssnap.start_snapshot_split(snapshot_stream(spark, landing, max_files_per_trigger=2), out, ckpt).awaitTermination()
+    split = ssnap.read_split(spark, out)
+    assert _same_rows(split, snapshots.split_snapshots(snaps))
+    published = spark.read.parquet(os.path.join(out, "messages"))
+    assert published.count() == published.select("seq").distinct().count()
