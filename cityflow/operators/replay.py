@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityflow.functions.time import MICROS_PER_SECOND, Span, epoch_micros, to_datetime
+from cityflow.functions.time import MICROS_PER_SECOND, Span, epoch_micros, in_range, range_start, to_datetime
 from cityflow.operators.aggregates import zero_if_null
 
 
@@ -142,8 +142,6 @@ def latest_at_instants(
     ``K + 1`` bucket rows. Output rows are entities x instants at most, and
     no instant-by-record product is formed.
     """
-    from cityflow.functions.time import in_range, range_start
-
     n = refresh_count(t0, t1, step_seconds)
     step = float(int(round(step_seconds * MICROS_PER_SECOND)))
     t0_us = epoch_micros(to_datetime(t0))

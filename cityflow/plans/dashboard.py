@@ -18,6 +18,7 @@ from cityflow.functions.time import Span, in_range, instant, minutes, months
 from cityflow.operators import aggregates as agg
 from cityflow.operators.aggregates import in_window
 from cityflow.operators.layers import latest_counters, latest_parking, latest_stations, latest_traffic
+from cityflow.operators.replay import gauge_history, latest_at_instants, top_history
 
 PANEL_COLUMNS = ("panel", "rank", "name", "value", "band")
 
@@ -155,8 +156,6 @@ def map_history(
     show_hidden: bool = False,
 ) -> DataFrame:
     """The map at every map refresh in ``[t0, t1]``: ``as_of`` plus the columns of :func:`map_overlay`."""
-    from cityflow.operators.replay import latest_at_instants
-
     def layer(records, key, value, geometry, cols):
         at = latest_at_instants(records, key, cols, t0, t1, step_seconds, span)
         return at.select("as_of", F.col(key).cast("string").alias("entity"), "timestamp", F.col(value).alias("value"), geometry)
@@ -242,8 +241,6 @@ def panel_history(
     Built from the distributed replays (one pass for gauges and means, one per
     top-5 table), not by evaluating the dashboard once per instant.
     """
-    from cityflow.operators.replay import gauge_history, top_history
-
     g = gauge_history(spark, stations, t0, t1, step_seconds, ranges.gauges, ranges.percents)
     none_int, none_str = F.lit(None).cast("int"), F.lit(None).cast("string")
 
