@@ -143,6 +143,33 @@ def due_polls(targets: DataFrame, start: dt.datetime, end: dt.datetime, network:
     )
 
 
+def polls_due_between(targets: DataFrame, after: dt.datetime, upto: dt.datetime, network: str) -> DataFrame:
+    """Polls of enabled targets at multiples of their period in ``(after, upto]`` (epoch-aligned).
+
+    A poller that ticks every few seconds calls this with the last tick and
+    the current one, so each target is polled once per period.
+    """
+    after_us, upto_us = epoch_micros(after), epoch_micros(upto)
+    period_us = F.col("period_s").cast("bigint") * F.lit(1_000_000)
+    first = (F.floor(F.lit(after_us) / period_us) + 1).cast("bigint")
+    last = F.floor(F.lit(upto_us) / period_us).cast("bigint")
+    return (
+        targets.where(F.col("enabled") & (F.col("period_s") > 0))
+        .withColumn("_first", first)
+        .withColumn("_last", last)
+        .where(F.col("_first") <= F.col("_last"))
+        .withColumn("k", F.explode(F.sequence(F.col("_first"), F.col("_last"))))
+        .select(
+            "target_id",
+            F.replace(F.col("url_template"), F.lit("{network}"), F.lit(network)).alias("url"),
+            F.timestamp_micros(F.col("k") * period_us).alias("due_at"),
+            "connect_timeout_s",
+            "read_timeout_s",
+            "follow_redirects",
+        )
+    )
+
+
 def fetch_polls(polls: DataFrame, fetch: Fetcher | None = None) -> DataFrame:
     """Run each due poll on the executors and land the response as a row.
 

@@ -10,14 +10,25 @@ The published messages under ``<root>/messages`` use the deterministic
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cityflow.sources.snapshots import SPLIT_COLUMNS, as_messages, split_snapshots, unsplittable_snapshots
+from cityflow.sources.snapshots import (
+    SPLIT_COLUMNS,
+    Fetcher,
+    as_messages,
+    fetch_polls,
+    land_snapshots,
+    polls_due_between,
+    split_snapshots,
+    unsplittable_snapshots,
+)
 
 
 def _replace(df: DataFrame, path: str, batch_id: int) -> None:
@@ -50,3 +61,38 @@ def start_snapshot_split(snapshots: DataFrame, root: str, checkpoint: str, trigg
 
 def read_split(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "split")).select(*SPLIT_COLUMNS)
+
+
+def start_poller(
+    spark: SparkSession,
+    targets: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    network: str,
+    tick_seconds: int = 5,
+    fetch: Fetcher | None = None,
+    clock: Callable[[int], dt.datetime] | None = None,
+) -> StreamingQuery:
+    """Poll the enabled targets on their periods, continuously, landing each response as a snapshot.
+
+    A ``rate`` source ticks every ``tick_seconds``; each tick fetches, on the
+    executors, the polls whose period boundary fell since the previous tick,
+    and writes them under ``out_dir/batch_id=<n>`` (a replayed tick rewrites
+    its own partition). ``clock`` maps a batch id to its tick time (the wall
+    clock by default); ``fetch`` is injectable.
+    """
+    now = clock or (lambda _batch_id: dt.datetime.now(dt.timezone.utc))
+    step = dt.timedelta(seconds=tick_seconds)
+
+    def poll(_ticks: DataFrame, batch_id: int) -> None:
+        upto = now(batch_id)
+        polls = polls_due_between(targets, upto - step, upto, network)
+        _replace(land_snapshots(fetch_polls(polls, fetch)), out_dir, batch_id)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    return (
+        ticks.writeStream.foreachBatch(poll)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=f"{tick_seconds} seconds")
+        .start()
+    )

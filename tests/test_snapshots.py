@@ -71,3 +71,47 @@ def test_due_polls_and_fetch_with_stub(spark):
     landed = snapshots.land_snapshots(snapshots.fetch_polls(polls, stub)).collect()
     assert {r.url for r in landed} == {"https://a/city"} and {r.status for r in landed} == {200}
     assert len({r.snapshot_id for r in landed}) == 4
+
+
+def test_polls_due_between_follow_each_period(spark):
+    targets = spark.createDataFrame(
+        [(1, "stations", "https://a/{network}", 300, 5, 15, True, True), (2, "stations", "https://b/{network}", 900, 5, 30, False, True)],
+        "target_id bigint, feed string, url_template string, period_s int, connect_timeout_s int, read_timeout_s int, "
+        "follow_redirects boolean, enabled boolean",
+    )
+    t = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)  # a multiple of 300 s and of 900 s
+    due = lambda a, b: sorted((r.target_id, r.due_at.astimezone(UTC)) for r in snapshots.polls_due_between(targets, a, b, "x").collect())
+    assert due(t - dt.timedelta(seconds=5), t) == [(1, t), (2, t)]
+    assert due(t, t + dt.timedelta(seconds=5)) == []
+    assert [x for x in due(t, t + dt.timedelta(minutes=15)) if x[0] == 1] == [(1, t + dt.timedelta(minutes=m)) for m in (5, 10, 15)]
+
+
+def test_poller_stream_lands_due_polls(spark, scratch):
+    import os
+    import time
+
+    from cityflow.streaming.snapshots import start_poller
+
+    targets = spark.createDataFrame(
+        [(1, "stations", "https://a/{network}", 300, 5, 15, True, True)],
+        "target_id bigint, feed string, url_template string, period_s int, connect_timeout_s int, read_timeout_s int, "
+        "follow_redirects boolean, enabled boolean",
+    )
+    t0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
+
+    def stub(url, connect_timeout, read_timeout, follow_redirects):
+        # A made-up response for the test; no network is used.
+        return 200, {"Content-Type": "application/json"}, _body([{"id": "a"}]), None
+
+    q = start_poller(spark, targets, os.path.join(scratch, "landed"), os.path.join(scratch, "ckpt"), "city",
+                     tick_seconds=1, fetch=stub, clock=lambda batch_id: t0 + dt.timedelta(seconds=300 * batch_id))
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len([p for p in q.recentProgress if p["batchId"] >= 2]) == 0:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    landed = spark.read.parquet(os.path.join(scratch, "landed"))
+    per_batch = {r.batch_id: r.n for r in landed.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
+    assert all(n == 1 for n in per_batch.values()) and len(per_batch) >= 2
+    assert len(snapshots.split_snapshots(landed.drop("batch_id", "headers", "error")).collect()) == landed.count()
