@@ -10,6 +10,7 @@ index's geo-point ``location``) replace inference where given.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -50,3 +51,30 @@ def infer_fields(messages: DataFrame, feed: str, declared: Mapping[str, str] | N
         "type",
         F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"),
     )
+
+
+def spark_type(inferred: str) -> str:
+    """A DDL type for ``from_json`` from an inferred variant type (objects become structs)."""
+    ddl = inferred.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+    return re.sub(r"DECIMAL\(\d+,\d+\)", "DOUBLE", ddl)
+
+
+def inferred_schema(fields: DataFrame) -> str:
+    """A ``from_json`` schema from the rows of :func:`infer_fields` (fields no message carries are skipped).
+
+    The field table has one row per top-level key, so collecting it is bounded
+    by the width of the messages, not by their number.
+    """
+    rows = fields.where(F.col("inferred_type").isNotNull()).select("field", "inferred_type").collect()
+    return ", ".join(f"`{r.field}` {spark_type(r.inferred_type)}" for r in sorted(rows, key=lambda r: r.field))
+
+
+def read_with_inferred_schema(messages: DataFrame, feed: str) -> DataFrame:
+    """Messages parsed with the field types inferred from the messages themselves.
+
+    Returns ``seq, ingest_ts`` and one column per inferred field; fields whose
+    type varies between messages come back as VARIANT.
+    """
+    schema = inferred_schema(infer_fields(messages, feed))
+    parsed = F.from_json(F.col("value"), schema)
+    return messages.select("seq", "ingest_ts", parsed.alias("_f")).select("seq", "ingest_ts", "_f.*")

@@ -13,3 +13,13 @@ def test_infer_fields(spark):
     assert rows["b"].inferred_type == "VARIANT"
     assert rows["c"].type == "OBJECT<d: DOUBLE>"
     assert rows["location"].type.startswith("STRUCT<lon") and rows["location"].messages == 0
+
+
+def test_read_with_inferred_schema(spark):
+    from cityflow.sources.inference import read_with_inferred_schema, spark_type
+
+    assert spark_type("OBJECT<d: DECIMAL(3,1), e: VOID>") == "STRUCT<d: DOUBLE, e: STRING>"
+    msgs = messages(spark, ['{"a": 1, "b": {"c": 2.5}, "s": "x"}', '{"a": 7, "s": "y"}', "cut {"])
+    out = read_with_inferred_schema(msgs, "counters").orderBy("seq").collect()
+    assert [(r.a, r.s) for r in out[:2]] == [(1, "x"), (7, "y")]
+    assert out[0].b.c == 2.5 and out[1].b is None
