@@ -6,11 +6,14 @@ per entity in its checkpointed state store, so out-of-order arrival and
 restarts do not change the result. Each micro-batch publishes the whole
 current state as a new version of the state table,
 ``<table>/version=<batch_id>`` (a replayed batch rewrites its own version);
-readers take the newest version.
+readers take the newest version, and older versions written by the same
+run are removed.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,11 +30,30 @@ LATEST = {
 }
 
 
+def _drop_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def start_latest_stream(
-    messages: DataFrame, spec: FeedSpec, table: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    spec: FeedSpec,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    keep_versions: int = 2,
 ) -> StreamingQuery:
-    """Maintain ``table`` as the newest accepted record of every entity of ``spec``'s feed."""
+    """Maintain ``table`` as the newest accepted record of every entity of ``spec``'s feed.
+
+    Versions this query wrote earlier in the same run are removed once
+    ``keep_versions`` newer ones exist, so the table does not grow with the
+    number of micro-batches; a reader that picked a version a moment ago
+    still finds it.
+    """
     state = LATEST[spec.name](accepted(spec.parse(messages), spec.stored_columns))
+    spark = messages.sparkSession
+    written: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (
@@ -41,6 +63,10 @@ def start_latest_stream(
             .partitionBy("version")
             .parquet(table)
         )
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > max(keep_versions, 1):
+            _drop_folder(spark, os.path.join(table, f"version={written.pop(0)}"))
 
     return (
         state.writeStream.outputMode("complete")

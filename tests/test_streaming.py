@@ -169,3 +169,16 @@ def test_snapshot_split_replay_adds_nothing(spark, scratch):
     assert _same_rows(split, snapshots.split_snapshots(snaps))
     published = spark.read.parquet(os.path.join(out, "messages"))
     assert published.count() == published.select("seq").distinct().count()
+
+
+def test_latest_state_keeps_few_versions(spark, scratch):
+    msgs = _station_messages(spark)
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "latest", "ckpt"))
+    land_messages(msgs, landing, 400)
+    q = slatest.start_latest_stream(message_stream(spark, landing, max_files_per_trigger=2), STATIONS, table, ckpt)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    versions = [d for d in os.listdir(table) if d.startswith("version=")]
+    assert len(versions) == 2
+    got = slatest.read_latest(spark, table).select("id", "seq", "timestamp", "name", "empty_slots", "free_bikes", "lon", "lat")
+    assert _same_rows(got, latest_stations(accepted(STATIONS.parse(msgs), STATIONS.stored_columns)))
