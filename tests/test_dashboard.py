@@ -183,3 +183,28 @@ def test_panel_history_matches_panels_at_each_instant(spark):
         got = hist.where(F.col("as_of") == F.lit(t)).drop("as_of")
         want = dash.panels(df, t)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, t
+
+
+def test_hot_station_with_a_third_of_all_readings(spark):
+    """One id holds a third of the rows; results match a plain-Python brute force."""
+    rows = [(i, "hot" if i % 3 == 0 else f"id{i % 17}", "HOT" if i % 3 == 0 else f"N{i % 17}", i % 11, i % 13, 7 * i) for i in range(1, 601)]
+    df = stations(spark, rows)
+    newest = {}
+    for seq, sid, name, e, f, back in rows:
+        key = (-back, seq)
+        if sid not in newest or key > newest[sid][0]:
+            newest[sid] = (key, seq)
+    got = {r.id: r.seq for r in layers.latest_stations(df).collect()}
+    assert got == {k: v[1] for k, v in newest.items()}
+    sums = {}
+    for seq, sid, name, e, f, back in rows:
+        if back <= 420:
+            sums[name] = sums.get(name, 0) + f
+    assert {r.name: r.free_bikes for r in agg.sum_by_name(df, AS_OF, minutes(7)).collect()} == sums
+    t0, t1 = AS_OF - dt.timedelta(minutes=30), AS_OF
+    at = replay.latest_at_instants(df, "id", ["free_bikes"], t0, t1, 180, minutes(10)).where(F.col("id") == "hot").collect()
+    for r in at:
+        t = r.as_of.astimezone(UTC)
+        live = [(seq, back) for seq, sid, _, _, _, back in rows if sid == "hot" and AS_OF - dt.timedelta(seconds=back) <= t
+                and AS_OF - dt.timedelta(seconds=back) >= t - dt.timedelta(minutes=10)]
+        assert r.seq == min(live, key=lambda x: (x[1], -x[0]))[0]
