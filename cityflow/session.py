@@ -15,7 +15,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The feed normalisers validate many fields in one generated stage, whose method
+# exceeds the JVM's default size limit for JIT compilation; lifting that limit
+# makes them about 2.4x faster (see the README).
+JIT_HUGE_METHODS = "-XX:-DontCompileHugeMethods"
+
 RECOMMENDED_CONF = {
+    "spark.driver.extraJavaOptions": JIT_HUGE_METHODS,
+    "spark.executor.extraJavaOptions": JIT_HUGE_METHODS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,7 +32,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "cityflow", conf: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs expect (UTC session zone, AQE on)."""
+    """A session with the settings the jobs expect (UTC session zone, AQE on, JIT for large generated code).
+
+    ``conf`` entries override the recommended ones. JVM options take effect
+    only when this call starts the JVM (or, for executors, on a cluster).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
