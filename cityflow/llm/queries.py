@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityflow.llm.decontamination import find_contamination
+from cityflow.llm.fingerprints import fingerprint_neighbours
 from cityflow.llm.frames import word_count
+from cityflow.llm.licences import known_licences, scan_licences
 from cityflow.llm.mixing import mix_sources
+from cityflow.llm.repeats import remove_repeated_lines
 from cityflow.llm.sharding import shard_documents
 
 
@@ -27,3 +31,32 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document by its id, its place there, and its shard once a seventeenth is added."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return shard_documents(docs).select("row.doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every text and of an edited copy, with the likeness to the copy and to the next text."""
+    return fingerprint_neighbours(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 13 words of benchmark items, and which items."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_contamination(docs, _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence that each document is as a whole, and those that it names on a line."""
+    return scan_licences(_table(spark, data_dir, "documents").select("doc_id", "text"), known_licences(spark))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and where those lines were."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text")).select("row.doc_id", "kept", "removed")
