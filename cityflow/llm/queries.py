@@ -10,8 +10,10 @@ from cityflow.llm.fingerprints import fingerprint_neighbours
 from cityflow.llm.frames import word_count
 from cityflow.llm.licences import known_licences, scan_licences
 from cityflow.llm.mixing import mix_sources
+from cityflow.llm.near_duplicates import near_duplicate_groups
 from cityflow.llm.repeats import remove_repeated_lines
 from cityflow.llm.sharding import shard_documents
+from cityflow.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +62,18 @@ def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has, and where those lines were."""
     return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text")).select("row.doc_id", "kept", "removed")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = score_toxicity(docs, labels).select("row.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document among those linked by 85 % of their four-word runs."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicate_groups(docs, length=4, percent=85).withColumnRenamed("id", "doc_id")
