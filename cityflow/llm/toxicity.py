@@ -121,8 +121,8 @@ class ToxicWords:
         new = list(set().union(*texts) - self.known.keys())
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, list(set().union(*texts))
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
+        for i in range(0, len(new), 5000):
+            part = new[i : i + 5000]
             self.known.update(zip(part, np.clip(margins(part, self.table) + self.threshold, -2, 1.5)))
         out = np.full((len(texts), WORST + 1), -2.0)
         for row, text in zip(out, texts):
@@ -201,17 +201,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     alone. Null and wordless texts get the share of toxic texts in the sample. Without any label, all
     scores are 0.5 at most; an empty table gives no rows.
     """
-    marks = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("marked")).agg(F.max(F.col(label).cast("int")).alias("label"))
+    marks = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("marked")).agg(F.max(F.col(label).cast("int")).alias("label"))
+    drawn = marks.orderBy(F.xxhash64("marked"), "marked").limit(SAMPLE_ROWS)
     sample = (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .where(F.length("text") <= SAMPLE_CHARS)
-        .join(marks, F.col("key") == F.col("marked"))
-        .select("text", "label", F.xxhash64("key").alias("turn"))
-        .orderBy("turn", "text")
-        .limit(SAMPLE_ROWS)
+        docs.join(F.broadcast(drawn), F.col(key) == F.col("marked"))
+        .where(F.length(text) <= SAMPLE_CHARS)
+        .select(F.col(text).alias("text"), "label", "marked")
         .collect()
     )
+    sample.sort(key=lambda r: (r.marked, r.text))
     model = learn([r.text for r in sample], [int(r.label > 0) for r in sample])
+    del sample
+    model.known = {}
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
