@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.llm.decontamination import find_contamination
+from cityflow.llm.extraction import extract_main_text
 from cityflow.llm.fingerprints import fingerprint_neighbours
 from cityflow.llm.frames import word_count
 from cityflow.llm.licences import known_licences, scan_licences
@@ -13,6 +14,7 @@ from cityflow.llm.mixing import mix_sources
 from cityflow.llm.near_duplicates import near_duplicate_groups
 from cityflow.llm.repeats import remove_repeated_lines
 from cityflow.llm.sharding import shard_documents
+from cityflow.llm.surrogates import replace_personal_data
 from cityflow.llm.toxicity import score_toxicity
 
 
@@ -77,3 +79,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document among those linked by 85 % of their four-word runs."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicate_groups(docs, length=4, percent=85).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str, secret: str = "change this key") -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, secret).select("row.doc_id", "clean", "replaced")
