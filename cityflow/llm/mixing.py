@@ -168,8 +168,8 @@ def mix_sources(
     Returns ``row`` (the whole input row), ``size``, ``source_size``, ``target``
     and ``places``: one ``(shard, ticket)`` per copy taken, to be read in ticket
     order within a shard. A source's taken sizes miss its target by less than
-    its smallest block left out. Documents without words follow their block;
-    a null source is a source of its own; rows that share a key and text have the
+    its smallest block left out. Documents without words follow their block,
+    and a source without any gives nothing; a null source is a source of its own; rows that share a key and text have the
     same places; an empty table gives no rows. Reruns give the same mix.
     """
     block = F.pmod(F.xxhash64(F.lit(seed), F.col(key), size), F.lit(BLOCKS))
@@ -183,7 +183,7 @@ def mix_sources(
 
     def fits(at: Column, b: Column) -> Column:
         return F.when(
-            b["words"] <= at["rest"], F.struct((at["rest"] - b["words"]).alias("rest"), F.concat(at["drawn"], F.array(b["block"])).alias("drawn"))
+            (at["rest"] > 0) & (b["words"] <= at["rest"]), F.struct((at["rest"] - b["words"]).alias("rest"), F.concat(at["drawn"], F.array(b["block"])).alias("drawn"))
         ).otherwise(at)
 
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
