@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits, with optional surrounding white space.
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+
+# A decimal number with an optional exponent; no type suffixes, hexadecimal digits or words.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # ISO-8601 date-time with seconds, an optional fraction and a zone (Z or +hh:mm).
 ISO_INSTANT_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 
@@ -25,9 +28,11 @@ def json_object(text: Column) -> Column:
     """Parse JSON object text into ``map<string,string>``; null for bad JSON or a non-object.
 
     Nested objects and arrays are kept as their JSON text, strings unquoted,
-    numbers and booleans as written.
+    numbers and booleans as written. The text is parsed as the only element of an
+    array, so that anything before or after the object makes it bad JSON.
     """
-    return F.from_json(text, "map<string,string>")
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, F.get(alone, 0))
 
 
 def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -76,7 +81,7 @@ def iso_instant(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """Decimal text (or a JSON number's text) as a double; null when unparseable."""
-    return text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def first_reason(*checks: tuple[Column, str]) -> Column:

@@ -75,5 +75,5 @@ def with_date(records: DataFrame, ts: str = "timestamp") -> DataFrame:
 def envelope(messages: DataFrame) -> DataFrame:
     """Project any message source to the ``(seq, ingest_ts, value)`` envelope."""
     return messages.select(
-        F.col("seq").cast("bigint"), F.col("ingest_ts").cast("timestamp"), F.col("value").cast("string")
+        "seq", F.col("ingest_ts").cast("timestamp"), F.col("value").cast("string")
     )

@@ -195,11 +195,13 @@ def ingest_snapshots_to_stations(spark: SparkSession, data_dir: str) -> DataFram
     snaps = read_table(spark, data_dir, "station_snapshots")
     root = run_folder(spark, "ingest-snapshots")
     spec = ALL_SPECS["stations"]
-    parsed = spec.parse(snapshots.as_messages(snapshots.split_snapshots(snaps)))
+    # The element's own place serves as its message number, so that ids of any size come back unchanged.
+    elements = snapshots.split_snapshots(snaps).where("value != ''")
+    parsed = spec.parse(elements.select(F.struct("snapshot_id", "pos").alias("seq"), F.col("fetched_at").alias("ingest_ts"), "value"))
     fields = [c for c in spec.record_columns if c != "seq"]
     both = both_outputs(parsed, spec).select(
-        F.shiftright(F.col("seq"), snapshots.POS_BITS).alias("snapshot_id"),
-        F.col("seq").bitwiseAND(F.lit(snapshots.MAX_ELEMENTS - 1)).cast("int").alias("pos"),
+        F.col("seq.snapshot_id").alias("snapshot_id"),
+        F.col("seq.pos").alias("pos"),
         "*",
     )
     bf.write_partitioned(both, os.path.join(root, "stations"), ("kind", "date"))

@@ -24,7 +24,6 @@ _BODY_SCHEMA = "network struct<stations:array<string>>, _corrupt_record string"
 
 # Published message numbers pack (snapshot_id, pos) as snapshot_id * 2^20 + pos.
 POS_BITS = 20
-MAX_ELEMENTS = 1 << POS_BITS
 
 SPLIT_COLUMNS = ("snapshot_id", "pos", "fetched_at", "value")
 QUARANTINE_COLUMNS = ("snapshot_id", "target_id", "url", "fetched_at", "status", "reason")
@@ -43,7 +42,6 @@ def _split_reason() -> Column:
         .when(F.col("body").isNull(), F.lit("null body"))
         .when(F.col("_b").isNull() | F.col("_b._corrupt_record").isNotNull(), F.lit("body is not a JSON object"))
         .when(stations.isNull(), F.lit("no network.stations array"))
-        .when(F.size(stations) > MAX_ELEMENTS, F.lit("too many elements to number"))
     )
 
 

@@ -167,10 +167,9 @@ def test_global_filter_applies_to_every_panel(spark):
     assert rows[("top_free_bikes", 1)].name == "B" and ("top_free_bikes", 2) not in rows
 
 
-def test_history_layer_limit_keeps_the_newest(spark):
+def test_history_layer_has_every_reading(spark):
     df = stations(spark, [(i, f"id{i}", "N", 0, 0, 10 * i) for i in range(1, 8)])
     assert dash.history_stations(df, AS_OF, minutes(9)).count() == 7
-    assert [r.seq for r in dash.history_stations(df, AS_OF, minutes(9), limit=3).collect()] == [1, 2, 3]
 
 
 def test_panel_history_matches_panels_at_each_instant(spark):

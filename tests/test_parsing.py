@@ -75,3 +75,18 @@ def test_month_ranges_do_not_depend_on_the_session_time_zone(spark):
                 assert got == want, (zone, text, got)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_malformed_texts_are_rejected(spark):
+    """Texts that are nearly right, made up for the test."""
+    from pyspark.sql import functions as F
+
+    from cityflow.functions.parsing import iso_instant, json_object, to_double
+
+    texts = ['{"a": 1} xyz', "{'a': 1}", '{"a": 1}, {"a": 2}', "[1]", "725500.5d", "0x1.0p19", "NaN", "2026-03-01T10:00:00Z\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    row = df.select(json_object(F.col("t")).alias("j"), to_double(F.col("t")).alias("d"), iso_instant(F.col("t")).alias("i")).collect()
+    assert all(r.j is None and r.d is None and r.i is None for r in row)
+    good = spark.createDataFrame([('{"a": 1}', "7.255E5", "2026-03-01T10:00:00Z")], "j string, d string, i string")
+    r = good.select(json_object(F.col("j")).alias("j"), to_double(F.col("d")).alias("d"), iso_instant(F.col("i")).alias("i")).first()
+    assert r.j == {"a": "1"} and r.d == 725500.0 and r.i is not None

@@ -115,3 +115,21 @@ def test_poller_stream_lands_due_polls(spark, scratch):
     per_batch = {r.batch_id: r.n for r in landed.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
     assert all(n == 1 for n in per_batch.values()) and len(per_batch) >= 2
     assert len(snapshots.split_snapshots(landed.drop("batch_id", "headers", "error")).collect()) == landed.count()
+
+
+def test_elements_keep_large_snapshot_ids(spark, scratch):
+    """One snapshot with an id of 63 bits, made up for the test."""
+    import datetime as dt
+    import json
+    import os
+
+    from cityflow.plans import catalog
+
+    station = {"id": "s1", "name": "A", "free_bikes": 1, "empty_slots": 2, "timestamp": "2026-03-01T10:00:00Z", "latitude": 39.4, "longitude": -0.3,
+               "extra": {"address": "x", "banking": False, "bonus": False, "last_update": 1, "slots": 3, "status": "OPEN", "uid": 1}}
+    big, at = (1 << 62) + 5, dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc)
+    rows = [(big, 1, "u", at, 200, "application/json", json.dumps({"network": {"stations": [station, station]}}))]
+    schema = "snapshot_id long, target_id long, url string, fetched_at timestamp, status int, content_type string, body string"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "station_snapshots.parquet"))
+    out = catalog.ingest_snapshots_to_stations(spark, scratch).collect()
+    assert sorted((r.snapshot_id, r.pos) for r in out) == [(big, 0), (big, 1)]
