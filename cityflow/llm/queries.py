@@ -12,7 +12,7 @@ from cityflow.llm.frames import word_count
 from cityflow.llm.licences import known_licences, scan_licences
 from cityflow.llm.mixing import mix_sources
 from cityflow.llm.near_duplicates import near_duplicate_groups
-from cityflow.llm.repeats import remove_repeated_lines
+from cityflow.llm.repeats import remove_repeated_passages
 from cityflow.llm.sharding import shard_documents
 from cityflow.llm.surrogates import replace_personal_data
 from cityflow.llm.toxicity import score_toxicity
@@ -62,8 +62,8 @@ def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, and where those lines were."""
-    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text")).select("row.doc_id", "kept", "removed")
+    """Every document without the passages that an earlier one has, and where those were."""
+    return remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text")).select("row.doc_id", "kept", "removed")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""Remove lines that repeat across a corpus, keeping the earliest occurrence.
+"""Remove passages that repeat across a corpus, keeping the earliest occurrence.
 
-Lines are normalised (case, white space) and hashed. The digests are grouped over
-the whole corpus with a running minimum in every task, so a line that every
-document has costs one row per task. Only the lines of repeated digests are
-gathered by document again.
+Lines are cut into passages of whole sentences, so that a repeated paragraph is
+found within lines that differ otherwise. Passages are normalised (case, white
+space) and hashed. The digests are grouped over the whole corpus with a running
+minimum in every task, so a passage that every document has costs one row per task.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,8 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cityflow.llm.frames import stored
+
 # Lines of fewer words (list marks, brackets, short headings) are never removed.
 LEAST_WORDS = 5
+# A passage ends with the first sentence that brings it to this many words.
+PASSAGE_WORDS = 12
+SENTENCE_END = re.compile(r"(?<![.!?…。！？])[.!?…。！？]++[\"'”’»)\]]*+(?:\s+|$)|$")
+# The most frequent passages are spread over many tasks; any other has less than a thousandth of all rows.
+COMMON, SPREAD = 1000, 200
 
 
 def line_places(text: str | None) -> Iterator[tuple[int, str]]:
@@ -28,56 +36,92 @@ def line_places(text: str | None) -> Iterator[tuple[int, str]]:
         start += len(line) + 1
 
 
-def line_units(text: str | None, least_words: int) -> list[tuple[bytes, int, int]]:
-    """Digest, start and end of each line of at least ``least_words`` words; case and spacing don't matter."""
-    units = []
-    for start, line in line_places(text):
-        words = line.lower().split()
-        if len(words) >= least_words:
-            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            units.append((digest, start, start + len(line)))
-    return units
+def passages(line: str) -> list[tuple[int, int, list[str]]]:
+    """Start, end and words of each passage of a line; together they are the line. A short rest belongs to the last one."""
+    found: list[tuple[int, int, list[str]]] = []
+    start = at = 0
+    words: list[str] = []
+    for mark in SENTENCE_END.finditer(line):
+        words += line[at : mark.end()].lower().split()
+        at = mark.end()
+        if len(words) >= PASSAGE_WORDS:
+            found.append((start, at, words))
+            start, words = at, []
+    if start < len(line):
+        if found:
+            first, _, before = found.pop()
+            found.append((first, len(line), before + words))
+        else:
+            found.append((start, len(line), words))
+    return found
+
+
+def passage_digests(text: str | None, least_words: int) -> list[tuple[bytes, int, int]]:
+    """Digest, start and end of each passage of at least ``least_words`` words; case and spacing don't matter."""
+    return [
+        (hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest(), at + start, at + end)
+        for at, line in line_places(text)
+        for start, end, words in passages(line)
+        if len(words) >= least_words
+    ]
+
+
+def cut_out(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """The text without ``spans`` (sorted, each within a line). A line of which nothing is left goes with its line break."""
+    if text is None or not spans:
+        return text
+    lines, k = [], 0
+    for at, line in line_places(text):
+        end, kept, touched = at + len(line), [], False
+        while k < len(spans) and spans[k][0] < end:
+            kept.append(text[at : spans[k][0]])
+            at, touched, k = spans[k][1], True, k + 1
+        rest = "".join(kept) + text[at:end]
+        if rest or not touched:
+            lines.append(rest)
+    return "\n".join(lines)
 
 
 @F.pandas_udf(StringType())
-def without_lines(texts: pd.Series, starts: pd.Series) -> pd.Series:
-    """The texts without the lines that begin at ``starts``."""
-    return pd.Series(
-        [
-            t if s is None else "\n".join(line for start, line in line_places(t) if start not in out)
-            for t, s in zip(texts, starts)
-            for out in [set() if s is None else set(s)]
-        ],
-        dtype=object,
-    )
+def without_spans(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    spans = ([] if s is None else list(zip(s, e)) for s, e in zip(starts, ends))
+    return pd.Series([cut_out(t, s) for t, s in zip(texts, spans)], dtype=object)
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus.
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Every document without the passages that occur earlier in the corpus.
 
     The earliest occurrence is the one in the lowest ``key`` (null keys last) and
-    then the first line. Returns ``row`` (the whole input row), ``kept`` (the
-    remaining lines as text) and ``removed``: for each line taken out its ``start``
+    then the first in the text. Returns ``row`` (the whole input row), ``kept`` (the
+    remaining text) and ``removed``: for each passage taken out its ``start``
     and ``end`` in characters of the original text and ``kept_by``, the key of the
-    document that keeps it. A null text stays null, and a document whose lines all
+    document that keeps it. A null text stays null, and a document whose passages all
     went has an empty text. Rows that share a key count as one document; an empty
     table gives no rows.
     """
 
     @F.pandas_udf("array<struct<digest:binary,start:int,end:int>>")
-    def units_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: line_units(t, least_words))
+    def digests_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: passage_digests(t, least_words))
 
     place = F.struct(F.col("key").isNull().alias("last"), "key", "start")
-    units = docs.select(F.col(key).alias("key"), F.inline(units_of(F.col(text))))
-    repeated = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    units = docs.select(F.col(key).alias("key"), F.inline(digests_of(F.col(text))))
+    counted = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = stored(counted.where("n > 1"), "repeated-passages")
+    common = F.broadcast(repeated.orderBy(F.desc("n"), "digest").limit(COMMON).select("digest", F.lit(True).alias("common")))
+    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    part = F.when(F.col("common"), F.pmod(F.hash("key", "start"), F.lit(SPREAD))).otherwise(0)
     gone = (
-        units.join(repeated, "digest")
+        units.join(common, "digest", "left")
+        .withColumn("part", part)
+        .join(repeated.join(common, "digest", "left").select("digest", "first", F.explode(parts).alias("part")), ["digest", "part"])
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy(F.col("key").alias("of"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.key").alias("kept_by")))).alias("removed"))
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.join(gone, F.col("key").eqNullSafe(F.col("of")), "left").select(
-        "row", without_lines("text", F.col("removed.start")).alias("kept"), F.coalesce("removed", F.array()).alias("removed")
+        "row",
+        without_spans("text", F.col("removed.start"), F.col("removed.end")).alias("kept"),
+        F.coalesce("removed", F.array()).alias("removed"),
     )

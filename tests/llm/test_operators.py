@@ -19,7 +19,7 @@ from cityflow.llm.frames import word_count
 from cityflow.llm.licences import TEXTS, known_licences, scan_licences
 from cityflow.llm.mixing import mix_sources
 from cityflow.llm.near_duplicates import near_duplicate_groups
-from cityflow.llm.repeats import remove_repeated_lines
+from cityflow.llm.repeats import cut_out, passage_digests, passages, remove_repeated_passages
 from cityflow.llm.sharding import shard_documents
 from cityflow.llm.surrogates import replace_personal_data
 from cityflow.llm.toxicity import bare_words, learn
@@ -128,10 +128,32 @@ def test_components_of_a_long_chain(spark):
 def test_repeated_lines_keep_the_first(spark, empty):
     line = "this line of seven words comes back"
     df = spark.createDataFrame([(2, f"new\n{line.upper()}\nend"), (1, f"{line}\nsome"), (3, None), (4, ""), (5, line)], "doc_id long, text string")
-    rows = {r.row.doc_id: r for r in remove_repeated_lines(df).collect()}
+    rows = {r.row.doc_id: r for r in remove_repeated_passages(df).collect()}
     assert {i: r.kept for i, r in rows.items()} == {1: f"{line}\nsome", 2: "new\nend", 3: None, 4: "", 5: ""}
     assert [tuple(x) for x in rows[2].removed] == [(4, 4 + len(line), 1)]
-    assert remove_repeated_lines(empty).count() == 0
+    assert remove_repeated_passages(empty).count() == 0
+
+
+def test_repeated_passages_go_from_lines_that_differ(spark):
+    """One passage stands in many lines, each with its own words around it; the result equals a reading in order."""
+    shared = ". ".join(prose(50 + i, 14) for i in range(5)) + ". "
+    texts = {i: f"{prose(100 + i, 20)}. {shared}{prose(200 + i, 9)}?! {prose(300 + i, 15)}\n{prose(i % 3, 8)}" for i in range(12)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.row.doc_id: r for r in remove_repeated_passages(df).collect()}
+    seen, places = {}, []
+    for i, text in texts.items():
+        for digest, start, end in passage_digests(text, 5):
+            if digest in seen:
+                places.append((i, start, end, seen[digest]))
+            seen.setdefault(digest, i)
+    assert sorted((i, *x) for i, r in rows.items() for x in r.removed) == places
+    assert rows[0].kept == texts[0] and all(shared not in rows[i].kept and len(rows[i].kept) > 200 for i in range(1, 12))
+
+
+def test_passages_make_up_their_line():
+    for line in ("", " ", "...", "a. b", f"{prose(1, 30)}. {prose(2, 3)}", "." * 200_000 + "x", f"{prose(3, 13)}.\r"):
+        assert "".join(line[a:b] for a, b, _ in passages(line)) == line
+    assert cut_out("ab cd\nef", [(0, 5)]) == "ef" and cut_out("ab cd\n\nef", [(0, 3)]) == "cd\n\nef"
 
 
 def test_licences_by_whole_text_and_by_line(spark, empty):
