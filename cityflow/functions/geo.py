@@ -108,16 +108,28 @@ def vertices_in_range(vertices: Column) -> Column:
     )
 
 
+_NUMBER = r"\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*"
+# A vertex: two numbers, then anything without brackets, within one pair of brackets or parentheses.
+_VERTEX = rf"\({_NUMBER},{_NUMBER}(?:,[^\[\]()]*+)?\)|\[{_NUMBER},{_NUMBER}(?:,[^\[\]()]*+)?\]"
+
+
 def parse_vertex_text(text: Column) -> Column:
-    """Parse a vertex list held in text into ``array<array<double>>``.
+    """Parse a vertex list held in text into ``array<array<double>>``: the first two ordinates of each vertex.
 
     Accepts JSON-style brackets or tuple parentheses and a trailing comma, as in
     ``"[(725000, 4372000), (726000, 4374000),]"``. ``"[]"`` is an empty list; empty,
-    cut-off or non-numeric text gives null.
+    cut-off or non-numeric text, and anything around the list, gives null.
     """
-    bracketed = F.translate(text, "()", "[]")
-    no_trailing = F.regexp_replace(bracketed, r",\s*\]", "]")
-    return F.from_json(no_trailing, "array<array<double>>")
+    outline = F.regexp_replace(F.regexp_replace(text, _VERTEX, "v"), r"\s+", "")
+    first, second = (F.regexp_extract_all(text, F.lit(rf"[\[(]{_NUMBER},{_NUMBER}"), F.lit(i)) for i in (1, 2))
+    whole = outline.rlike(r"^\[(?:v,)*+v?\]\z") & (F.regexp_count(outline, F.lit("v")) == F.size(first))
+    return F.when(whole, F.zip_with(first, second, lambda a, b: F.array(a.cast("double"), b.cast("double"))))
+
+
+def parse_first_two(text: Column) -> tuple[Column, Column]:
+    """The first two numbers of a JSON array's text, whatever follows them; null unless both are numbers."""
+    pattern = rf"^\s*\[{_NUMBER},{_NUMBER}[,\]]"
+    return tuple(F.regexp_extract(text, pattern, i).try_cast("double") for i in (1, 2))
 
 
 def point_text(lat: Column, lon: Column) -> Column:

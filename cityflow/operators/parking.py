@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.functions.geo import utm_in_range, utm_to_lonlat
+from cityflow.functions.geo import parse_first_two, utm_in_range, utm_to_lonlat
 from cityflow.functions.parsing import (
     first_reason,
     json_object,
@@ -33,19 +33,19 @@ COLUMNS = ("seq", "timestamp", "plazas", "tipo", "id", "location")
 def parse_parking(messages: DataFrame, zone: int = 30, northern: bool = True) -> DataFrame:
     """Parse parking messages into records with a ``reason`` column (null when accepted)."""
     m = parse_once(envelope(messages), "_m", json_object(F.col("value")))
-    m = parse_once(m, "_g", F.from_json(raw(F.col("_m"), "geometry"), "coordinates array<double>"))
+    m = parse_once(m, "_g", json_object(raw(F.col("_m"), "geometry")))
     m = parse_once(m, "_p", json_object(raw(F.col("_m"), "properties")))
     obj, props = F.col("_m"), F.col("_p")
-    coords = F.col("_g.coordinates")
-    easting, northing = F.get(coords, 0), F.get(coords, 1)
+    easting, northing = parse_first_two(raw(F.col("_g"), "coordinates"))
     plazas = strict_integer(raw(props, "plazas"))
     reason = first_reason(
         (obj.isNull(), "not a JSON object"),
         *missing_keys(obj, ("geometry", "properties")),
-        (raw(obj, "geometry").isNull(), "geometry is null"),
+        (F.col("_g").isNull(), "geometry is not an object"),
+        *missing_keys(F.col("_g"), ("coordinates",), "geometry."),
         (props.isNull(), "properties is not an object"),
         *missing_keys(props, PROPERTY_KEYS, "properties."),
-        (coords.isNull() | easting.isNull() | northing.isNull(), "fewer than two coordinates"),
+        (easting.isNull() | northing.isNull(), "coordinates has fewer than two numbers"),
         (~utm_in_range(easting, northing), "point outside the UTM ranges"),
         (plazas.isNull(), "plazas is not an integer"),
     )

@@ -57,7 +57,7 @@ def backfill(spark: SparkSession, data_dir: str, root: str, feeds=("stations", "
     reports = []
     for feed in feeds:
         store_feed(FEEDS[feed], read_messages(spark, data_dir, feed), root)
-        counts = spark.read.parquet(feed_path(root, feed)).groupBy("date").agg(
+        counts = read_or_empty(spark, feed_path(root, feed), "kind string, date date").groupBy("date").agg(
             F.count(F.when(F.col("kind") == "stored", 1)).alias("stored"),
             F.count(F.when(F.col("kind") == "quarantine", 1)).alias("rejected"),
         )

@@ -153,11 +153,12 @@ def station_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = read_messages(spark, data_dir, "stations")
     bf.store_feed(ALL_SPECS["stations"], msgs, root)
     bf.store_feed(ALL_SPECS["stations_source_time"], msgs, root)
-    ingest = spark.read.parquet(bf.stored_path(root, "stations")).select(*ALL_SPECS["stations"].record_columns)
-    source = spark.read.parquet(bf.stored_path(root, "stations_source_time")).select(
-        *ALL_SPECS["stations_source_time"].record_columns
-    )
-    return pattern_scan([ingest, source]).select(*ALL_SPECS["stations"].record_columns)
+    tables = []
+    for name in ("stations", "stations_source_time"):
+        spec = ALL_SPECS[name]
+        records = accepted(spec.parse(msgs), spec.record_columns)
+        tables.append(read_or_empty(spark, bf.stored_path(root, name), records.schema).select(*spec.record_columns))
+    return pattern_scan(tables).select(*ALL_SPECS["stations"].record_columns)
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,9 +180,12 @@ def split_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = read_table(spark, data_dir, "station_snapshots")
     root = run_folder(spark, "split-snapshots")
     split = snapshots.split_snapshots(snaps)
-    snapshots.as_messages(split).write.parquet(os.path.join(root, "messages"))
+    published = os.path.join(root, "messages")
+    snapshots.as_messages(split).write.parquet(published)
     snapshots.unsplittable_snapshots(snaps).write.parquet(os.path.join(root, "quarantine"))
-    return split
+    return read_or_empty(spark, published, "snapshot_id bigint, seq bigint, ingest_ts timestamp, value string").select(
+        "snapshot_id", F.col("seq").cast("int").alias("pos"), F.col("ingest_ts").alias("fetched_at"), "value"
+    )
 
 
 def ingest_snapshots_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +219,10 @@ def fetch_station_snapshots(spark: SparkSession, data_dir: str, at: dt.datetime
     """Poll every enabled target once (the polls due at ``at``) and land the responses."""
     at = at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     polls = snapshots.due_polls(read_table(spark, data_dir, "poll_targets"), at, at, network)
-    return snapshots.land_snapshots(snapshots.fetch_polls(polls))
+    responses = snapshots.land_snapshots(snapshots.fetch_polls(polls))
+    landed = os.path.join(run_folder(spark, "fetch-snapshots"), "snapshots")
+    responses.write.parquet(landed)
+    return spark.read.schema(responses.schema).parquet(landed)
 
 
 # ---------------------------------------------------------------------------

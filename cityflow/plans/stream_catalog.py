@@ -10,24 +10,29 @@ fresh run folder under the session's work root. In production the same
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.operators.normalise import accepted
 from cityflow.plans import catalog
 from cityflow.plans import dashboard as dash
+from cityflow.plans.backfill import store_feed
 from cityflow.plans.feeds import FEEDS
-from cityflow.operators import replay
 from cityflow.session import run_folder
 from cityflow.sources.messages import FEED_TABLES, read_messages, table_path
 from cityflow.sources.tables import read_or_empty
 from cityflow.streaming import feeds as sfeeds
 from cityflow.streaming import latest as slatest
 from cityflow.streaming import snapshots as ssnap
+from cityflow.streaming.refresh import refresh_once
 from cityflow.streaming.sources import land_messages, message_stream, snapshot_stream, table_location
 
+log = logging.getLogger(__name__)
+
 STREAM_LATEST_COLUMNS = {
     "stations": ("id", "seq", "timestamp", "name", "empty_slots", "free_bikes", "lon", "lat"),
     "traffic": ("idtramo", "seq", "timestamp", "denominacion", "estado", "modified", "coordinates"),
@@ -86,7 +91,7 @@ def stream_station_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rate_limited_ingest(spark: SparkSession, data_dir: str, rows_per_batch: int = catalog.RATE_LIMIT_ROWS) -> DataFrame:
     """Station stream with at most ``rows_per_batch`` messages per micro-batch.
 
-    Messages are spooled into files of at most ``rows_per_batch`` rows and the
+    Messages are spooled into files of ``rows_per_batch`` rows (fewer in the last) and the
     stream takes one file per trigger; the stored result equals the unbounded run.
     """
     root = run_folder(spark, "stream-rate-limited")
@@ -105,6 +110,7 @@ def stream_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four feed streams side by side, each with its own checkpoint; every message accounted for.
 
     Returns ``feed, seq, stored``: true for stored records, false for quarantined messages.
+    A feed that fails is logged and keeps what it had stored; it resumes from its own checkpoint.
     """
     root = run_folder(spark, "stream-all")
     queries = {}
@@ -116,8 +122,11 @@ def stream_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
             os.path.join(root, "checkpoints", feed),
             name=f"cityflow_{feed}_{os.path.basename(root).replace('-', '_')}",
         )
-    for q in queries.values():
-        q.awaitTermination()
+    for feed, q in queries.items():
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as e:
+            log.error("The %s feed failed; the others go on: %s", feed, e)
     out = None
     for feed, spec in FEEDS.items():
         tables = os.path.join(root, "tables")
@@ -175,27 +184,26 @@ def stream_snapshot_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ssnap.read_split(spark, os.path.join(root, "out"))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, hours: float = 1.0, step_seconds: int = catalog.REFRESH_SECONDS) -> DataFrame:
-    """Every panel set the dashboard published over the last ``hours`` of data, one per refresh.
+def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """One refresh of the dashboard from the stored feed tables: the published panel set.
 
-    The timer-driven job is :func:`cityflow.streaming.refresh.start_refresh`;
-    this replays its refreshes over the data as distributed jobs, publishes
-    every panel set (every 300 s) and map feature set (every 180 s) under
-    ``as_of`` partitions of a run folder, and returns the panel sets:
-    ``as_of, panel, rank, name, value, band`` for each refresh instant.
+    Stores the feeds, starts the timer-driven refresh on them at ``as_of`` (the
+    newest ingest time by default), and stops it once the panels and the map are
+    published. Returns ``as_of`` and the panel columns.
     """
-    t1 = catalog.latest_ingest_instant(spark, data_dir, "stations")
-    if t1 is None:
-        t1 = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    t0 = t1 - dt.timedelta(hours=hours)
-    st = catalog.records(spark, data_dir, "stations", t1, catalog.Span(seconds=hours * 3600 + catalog.PANEL_RANGE.seconds))
-    panel_sets = dash.panel_history(spark, st, t0, t1, step_seconds)
     root = run_folder(spark, "dashboard-refresh")
-    # One file per refresh: each published set is bounded by the panels' rows or the entities on the map.
-    panel_sets.repartition("as_of").write.partitionBy("as_of").parquet(os.path.join(root, "panels"))
-    maps = map_refresh_history(spark, data_dir, hours)
-    maps.repartition("as_of").write.partitionBy("as_of").parquet(os.path.join(root, "map"))
-    return panel_sets
+    tables = os.path.join(root, "tables")
+    schemas = {}
+    for feed, spec in FEEDS.items():
+        messages = read_messages(spark, data_dir, feed)
+        store_feed(spec, messages, tables)
+        schemas[feed] = accepted(spec.parse(messages), spec.stored_columns).schema
+    now = as_of or catalog.latest_ingest_instant(spark, data_dir, *FEEDS) or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def load() -> dict[str, DataFrame]:
+        return {f: read_or_empty(spark, sfeeds.stored_path(tables, spec.name), schemas[f]) for f, spec in FEEDS.items()}
+
+    return refresh_once(spark, load, os.path.join(root, "published"), os.path.join(root, "checkpoint"), now)
 
 
 def map_refresh_history(spark: SparkSession, data_dir: str, hours: float = 1.0, step_seconds: int = 180) -> DataFrame:

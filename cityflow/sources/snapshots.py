@@ -18,20 +18,18 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.functions.parsing import parse_once
 from cityflow.functions.time import epoch_micros
 
 _BODY_SCHEMA = "network struct<stations:array<string>>, _corrupt_record string"
 
-# Published message numbers pack (snapshot_id, pos) as snapshot_id * 2^20 + pos.
-POS_BITS = 20
-
 SPLIT_COLUMNS = ("snapshot_id", "pos", "fetched_at", "value")
 QUARANTINE_COLUMNS = ("snapshot_id", "target_id", "url", "fetched_at", "status", "reason")
 
 
 def _parsed(snapshots: DataFrame) -> DataFrame:
     body = F.from_json(F.col("body"), _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return snapshots.withColumn("_b", body)
+    return parse_once(snapshots, "_b", body)
 
 
 def _split_reason() -> Column:
@@ -69,16 +67,13 @@ def unsplittable_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def as_messages(split: DataFrame) -> DataFrame:
-    """Split elements as message envelopes: ``seq = snapshot_id * 2^20 + pos``, ``ingest_ts = fetched_at``.
+    """Split elements as message envelopes: ``snapshot_id, seq, ingest_ts, value``.
 
-    Null elements (``''``) are not published. The numbering is deterministic,
-    so a replayed split publishes the same messages again.
+    ``seq`` is the element's place in its snapshot, so that both together name a
+    message and a replayed split publishes the same messages again. Null elements
+    are published as ``''``, which the normalisers quarantine.
     """
-    return split.where(F.col("value") != F.lit("")).select(
-        (F.shiftleft(F.col("snapshot_id"), POS_BITS) + F.col("pos")).cast("bigint").alias("seq"),
-        F.col("fetched_at").alias("ingest_ts"),
-        "value",
-    )
+    return split.select("snapshot_id", F.col("pos").cast("bigint").alias("seq"), F.col("fetched_at").alias("ingest_ts"), "value")
 
 
 # ---------------------------------------------------------------------------
@@ -98,6 +93,7 @@ def http_fetch(url: str, connect_timeout: float, read_timeout: float, follow_red
 
     A redirect is returned as is when ``follow_redirects`` is false.
     """
+    import http.client
     import urllib.error
     import urllib.request
 
@@ -105,10 +101,25 @@ def http_fetch(url: str, connect_timeout: float, read_timeout: float, follow_red
         def redirect_request(self, *args, **kwargs):
             return None
 
-    handlers = [] if follow_redirects else [_NoRedirect()]
-    opener = urllib.request.build_opener(*handlers)
+    def with_read_timeout(connection: type) -> type:
+        class _Connection(connection):
+            def connect(self):
+                super().connect()
+                self.sock.settimeout(read_timeout)
+
+        return _Connection
+
+    class _Http(urllib.request.HTTPHandler):
+        def http_open(self, req):
+            return self.do_open(with_read_timeout(http.client.HTTPConnection), req)
+
+    class _Https(urllib.request.HTTPSHandler):
+        def https_open(self, req):
+            return self.do_open(with_read_timeout(http.client.HTTPSConnection), req)
+
+    opener = urllib.request.build_opener(_Http(), _Https(), *([] if follow_redirects else [_NoRedirect()]))
     try:
-        with opener.open(url, timeout=max(connect_timeout, read_timeout)) as resp:
+        with opener.open(url, timeout=connect_timeout) as resp:
             body = resp.read().decode("utf-8", errors="replace")
             return resp.status, dict(resp.headers.items()), body, None
     except urllib.error.HTTPError as e:
@@ -171,9 +182,9 @@ def polls_due_between(targets: DataFrame, after: dt.datetime, upto: dt.datetime,
 def fetch_polls(polls: DataFrame, fetch: Fetcher | None = None) -> DataFrame:
     """Run each due poll on the executors and land the response as a row.
 
-    Polls are spread over tasks by target, so endpoints are called in parallel
-    and each call's time-outs come from its target. ``fetch`` is injectable
-    (tests use one that needs no network).
+    Polls are spread over tasks, so endpoints are called in parallel, and each
+    call's time-outs come from its target. A task holds one response at a time.
+    ``fetch`` is injectable (tests use one that needs no network).
     """
     fetcher = fetch or http_fetch
     # Ship this module's code with the task, so executors need no installed package to poll.
@@ -183,27 +194,24 @@ def fetch_polls(polls: DataFrame, fetch: Fetcher | None = None) -> DataFrame:
         import json
 
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 status, headers, body, error = fetcher(
                     row.url, float(row.connect_timeout_s), float(row.read_timeout_s), bool(row.follow_redirects)
                 )
-                out.append(
-                    {
-                        "target_id": row.target_id,
-                        "url": row.url,
-                        "due_at": row.due_at,
-                        "fetched_at": pd.Timestamp.now(tz="UTC"),
-                        "status": status,
-                        "content_type": (headers or {}).get("Content-Type"),
-                        "headers": json.dumps(headers or {}),
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            yield pd.DataFrame(out, columns=[f.split()[0] for f in FETCH_SCHEMA.split(", ")])
-
-    return polls.repartition("target_id").mapInPandas(run, FETCH_SCHEMA)
+                response = {
+                    "target_id": row.target_id,
+                    "url": row.url,
+                    "due_at": row.due_at,
+                    "fetched_at": pd.Timestamp.now(tz="UTC"),
+                    "status": status,
+                    "content_type": (headers or {}).get("Content-Type"),
+                    "headers": json.dumps(headers or {}),
+                    "body": body,
+                    "error": error,
+                }
+                yield pd.DataFrame([response])
+
+    return polls.repartition("target_id", "due_at").mapInPandas(run, FETCH_SCHEMA)
 
 
 def land_snapshots(responses: DataFrame) -> DataFrame:

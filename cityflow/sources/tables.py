@@ -26,10 +26,12 @@ def quarantine_path(root: str, feed: str) -> str:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a Parquet table, or an empty frame of ``schema`` when nothing was written there yet."""
+    """Read a Parquet table, or an empty frame of ``schema`` when no row was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

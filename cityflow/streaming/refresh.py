@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +76,20 @@ def start_refresh(
         )
 
     return start(refresh_panels, panel_seconds, "panels"), start(refresh_map, map_seconds, "map")
+
+
+def refresh_once(
+    spark: SparkSession, load_tables: Callable[[], dict[str, DataFrame]], out_dir: str, checkpoint_dir: str, as_of: dt.datetime
+) -> DataFrame:
+    """Run the timer-driven refresh until panels and map are published once; returns the panel set with its ``as_of``."""
+    running = start_refresh(spark, load_tables, out_dir, checkpoint_dir, clock=lambda _batch_id: as_of)
+    try:
+        for query in running:
+            while query.isActive and query.lastProgress is None:
+                time.sleep(0.2)
+            if query.exception():
+                raise query.exception()
+    finally:
+        for query in running:
+            query.stop()
+    return spark.read.parquet(os.path.join(out_dir, "panels")).where("batch_id = 0").drop("batch_id")

@@ -4,21 +4,21 @@ Each micro-batch of new snapshot files is split (a narrow ``posexplode``) and
 written to ``<root>/split`` and the quarantine of unsplittable 2xx snapshots
 to ``<root>/split_quarantine``, partitioned by ``batch_id`` with dynamic
 overwrite, so a restart from the checkpoint neither loses nor repeats rows.
-The published messages under ``<root>/messages`` use the deterministic
-``snapshot_id * 2^20 + pos`` numbering and feed the station normalisers.
+The published messages under ``<root>/messages`` are numbered by their place in
+the snapshot and feed the station normalisers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cityflow.sources.messages import from_micros
 from cityflow.sources.snapshots import (
     SPLIT_COLUMNS,
     Fetcher,
@@ -29,6 +29,7 @@ from cityflow.sources.snapshots import (
     split_snapshots,
     unsplittable_snapshots,
 )
+from cityflow.sources.tables import read_or_empty
 
 
 def _replace(df: DataFrame, path: str, batch_id: int) -> None:
@@ -60,7 +61,8 @@ def start_snapshot_split(snapshots: DataFrame, root: str, checkpoint: str, trigg
 
 
 def read_split(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "split")).select(*SPLIT_COLUMNS)
+    schema = "snapshot_id bigint, pos int, fetched_at timestamp, value string"
+    return read_or_empty(spark, os.path.join(root, "split"), schema).select(*SPLIT_COLUMNS)
 
 
 def start_poller(
@@ -71,27 +73,28 @@ def start_poller(
     network: str,
     tick_seconds: int = 5,
     fetch: Fetcher | None = None,
-    clock: Callable[[int], dt.datetime] | None = None,
+    ticks: DataFrame | None = None,
 ) -> StreamingQuery:
     """Poll the enabled targets on their periods, continuously, landing each response as a snapshot.
 
-    A ``rate`` source ticks every ``tick_seconds``; each tick fetches, on the
-    executors, the polls whose period boundary fell since the previous tick,
-    and writes them under ``out_dir/batch_id=<n>`` (a replayed tick rewrites
-    its own partition). ``clock`` maps a batch id to its tick time (the wall
-    clock by default); ``fetch`` is injectable.
+    ``ticks`` is a stream with one row per second, in ``timestamp`` (a ``rate``
+    source by default). Every micro-batch fetches, on the executors, the polls
+    whose period boundary fell within the seconds it holds, so a late batch
+    covers more of them and misses none. Responses land under
+    ``out_dir/batch_id=<n>``; a replayed batch rewrites its own partition.
+    ``fetch`` is injectable.
     """
-    now = clock or (lambda _batch_id: dt.datetime.now(dt.timezone.utc))
-    step = dt.timedelta(seconds=tick_seconds)
 
-    def poll(_ticks: DataFrame, batch_id: int) -> None:
-        upto = now(batch_id)
-        polls = polls_due_between(targets, upto - step, upto, network)
+    def poll(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+        if first is None:
+            return
+        polls = polls_due_between(targets, from_micros(first) - dt.timedelta(seconds=1), from_micros(last), network)
         _replace(land_snapshots(fetch_polls(polls, fetch)), out_dir, batch_id)
 
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    seconds = ticks if ticks is not None else spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     return (
-        ticks.writeStream.foreachBatch(poll)
+        seconds.writeStream.foreachBatch(poll)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=f"{tick_seconds} seconds")
         .start()

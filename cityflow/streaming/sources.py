@@ -3,7 +3,7 @@
 Message and snapshot tables arrive as Parquet files in a folder; the file
 source tracks which files each micro-batch read in its checkpoint, so a
 restart resumes after the last committed batch. ``max_files_per_trigger``
-bounds work per micro-batch; files written with at most ``L`` rows each
+bounds work per micro-batch; files written with ``L`` rows each
 (:func:`land_messages`) turn that into a bound of ``L`` rows per batch.
 On a broker the same bound is ``maxOffsetsPerTrigger``.
 """
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cityflow.sources.messages import MESSAGE_SCHEMA
 
@@ -65,10 +66,20 @@ def snapshot_stream(spark: SparkSession, folder: str, glob: str | None = None, m
 
 
 def land_messages(messages: DataFrame, folder: str, rows_per_file: int) -> None:
-    """Spool message envelopes to ``folder`` as Parquet files of at most ``rows_per_file`` rows."""
+    """Spool message envelopes to ``folder`` as Parquet files of exactly ``rows_per_file`` rows, but for the last.
+
+    Rows are numbered within each partition of the scan and continue where the
+    partition before it ended, so no task holds all of them.
+    """
+    number = F.monotonically_increasing_id()
+    rows = messages.select("seq", "ingest_ts", "value", F.shiftright(number, 33).alias("scan"), number.bitwiseAND((1 << 33) - 1).alias("place"))
+    ends = rows.groupBy("scan").count().withColumn("end", F.sum("count").over(Window.orderBy("scan")))
+    total = ends.agg(F.max("end")).first()[0] or 0
+    file = F.floor((F.col("end") - F.col("count") + F.col("place")) / rows_per_file).cast("int")
+    placed = rows.join(F.broadcast(ends), "scan").withColumn("file", file)
     (
-        messages.select("seq", "ingest_ts", "value")
+        placed.repartitionById(max(1, -(-total // rows_per_file)), F.col("file"))
+        .select("seq", "ingest_ts", "value")
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", str(rows_per_file))
         .parquet(folder)
     )

@@ -105,6 +105,15 @@ def test_polyline_text_forms(spark):
         assert by_text[t].v is None, t
 
 
+def test_vertex_text_ignores_further_ordinates_and_rejects_what_surrounds_it(spark):
+    good = ['[[1, 2, "z"], (3.5, 4e0, 5, 6)]', "[(1,2),]", "[" + "(1, 2), " * 30_000 + "]"]
+    bad = ["[(1, 2)] junk", "[(1, 2]]", "[(1, 2) (3, 4)]", "[v]", "[v, (1, 2)]", "[(1, null)]", "(1, 2)", "[,]", "[(1)]"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    rows = [r.v for r in df.select("i", parse_vertex_text(F.col("t")).alias("v")).orderBy("i").collect()]
+    assert rows[0] == [[1.0, 2.0], [3.5, 4.0]] and rows[1] == [[1.0, 2.0]] and len(rows[2]) == 30_000
+    assert rows[3:] == [None] * len(bad)
+
+
 def test_vertex_range_rejects_swapped_and_short_vertices(spark):
     lines = [[[725000.0, 4372000.0]], [[4372000.0, 725000.0]], [[725000.0]], [[725000.0, None]], [[1000000.0, 0.0]]]
     df = spark.createDataFrame([(x,) for x in lines], "v array<array<double>>")

@@ -50,7 +50,7 @@ def test_split_counts_statuses_and_null_elements(spark):
 def test_messages_are_numbered_deterministically(spark):
     df = _snapshots(spark, [(200, _body([{"id": "a"}, None, {"id": "b"}]))])
     msgs = snapshots.as_messages(snapshots.split_snapshots(df)).collect()
-    assert sorted(m.seq for m in msgs) == [(1 << snapshots.POS_BITS) + 0, (1 << snapshots.POS_BITS) + 2]
+    assert sorted((m.snapshot_id, m.seq, m.value == "") for m in msgs) == [(1, 0, False), (1, 1, True), (1, 2, False)]
 
 
 def test_due_polls_and_fetch_with_stub(spark):
@@ -86,9 +86,8 @@ def test_polls_due_between_follow_each_period(spark):
     assert [x for x in due(t, t + dt.timedelta(minutes=15)) if x[0] == 1] == [(1, t + dt.timedelta(minutes=m)) for m in (5, 10, 15)]
 
 
-def test_poller_stream_lands_due_polls(spark, scratch):
+def test_late_ticks_lose_no_poll(spark, scratch):
     import os
-    import time
 
     from cityflow.streaming.snapshots import start_poller
 
@@ -97,24 +96,26 @@ def test_poller_stream_lands_due_polls(spark, scratch):
         "target_id bigint, feed string, url_template string, period_s int, connect_timeout_s int, read_timeout_s int, "
         "follow_redirects boolean, enabled boolean",
     )
-    t0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
+    t0 = dt.datetime(2026, 3, 1, 10, 0, 1, tzinfo=UTC)
+    # Batches of 20 s, 14 minutes, 1 s and 8 minutes.
+    start, seconds = 0, os.path.join(scratch, "ticks")
 
     def stub(url, connect_timeout, read_timeout, follow_redirects):
         # A made-up response for the test; no network is used.
         return 200, {"Content-Type": "application/json"}, _body([{"id": "a"}]), None
 
-    q = start_poller(spark, targets, os.path.join(scratch, "landed"), os.path.join(scratch, "ckpt"), "city",
-                     tick_seconds=1, fetch=stub, clock=lambda batch_id: t0 + dt.timedelta(seconds=300 * batch_id))
-    try:
-        deadline = time.time() + 120
-        while time.time() < deadline and len([p for p in q.recentProgress if p["batchId"] >= 2]) == 0:
-            time.sleep(0.5)
-    finally:
+    for length in (20, 840, 1, 480):
+        tick = F.timestamp_micros(F.lit(int(t0.timestamp()) * 1_000_000) + F.col("id") * 1_000_000).alias("timestamp")
+        spark.range(start, start + length, 1, 1).select(tick).write.mode("append").parquet(seconds)
+        start += length
+        q = start_poller(spark, targets, os.path.join(scratch, "landed"), os.path.join(scratch, "ckpt"), "city", tick_seconds=1, fetch=stub,
+                         ticks=spark.readStream.schema("timestamp timestamp").parquet(seconds))
+        q.processAllAvailable()
         q.stop()
     landed = spark.read.parquet(os.path.join(scratch, "landed"))
-    per_batch = {r.batch_id: r.n for r in landed.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
-    assert all(n == 1 for n in per_batch.values()) and len(per_batch) >= 2
-    assert len(snapshots.split_snapshots(landed.drop("batch_id", "headers", "error")).collect()) == landed.count()
+    # Due at 10:05, 10:10, 10:15 and 10:20, each once.
+    assert landed.count() == landed.select("snapshot_id").distinct().count() == 4
+    assert snapshots.split_snapshots(landed.drop("batch_id", "headers", "error")).count() == 4
 
 
 def test_elements_keep_large_snapshot_ids(spark, scratch):

@@ -60,10 +60,26 @@ def test_rate_limit_bounds_rows_per_batch(spark, scratch):
     q = sfeeds.start_feed_stream(message_stream(spark, landing, max_files_per_trigger=1), STATIONS, tables, ckpt)
     q.awaitTermination()
     sizes = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]]
-    assert len(sizes) >= msgs.count() // limit and max(sizes) <= limit and sum(sizes) == msgs.count()
+    n = msgs.count()
+    assert sorted(sizes, reverse=True) == [limit] * (n // limit) + [n % limit] * (n % limit > 0)
     assert _same_rows(sfeeds.read_stored(spark, tables, STATIONS), _batch_records(spark))
 
 
+def test_one_failing_feed_leaves_the_others(spark, scratch):
+    """The counter table is a file that isn't Parquet, made up for the test."""
+    import shutil
+
+    from cityflow.plans import stream_catalog
+    from cityflow.sources.messages import FEED_TABLES
+
+    for feed, table in FEED_TABLES.items():
+        shutil.copyfile(f"{data_dir('odd')}/{table}.parquet", os.path.join(scratch, f"{table}.parquet"))
+    with open(os.path.join(scratch, "counter_messages.parquet"), "wb") as f:
+        f.write(b"PAR1 broken PAR1")
+    counts = {r.feed: r["count"] for r in stream_catalog.stream_all_feeds(spark, scratch).groupBy("feed").count().collect()}
+    assert counts == {f: spark.read.parquet(os.path.join(scratch, f"{t}.parquet")).count() for f, t in FEED_TABLES.items() if f != "counters"}
+
+
 def test_fanout_tap_has_one_line_per_stored_record(spark, scratch):
     landing, tables, ckpt = (os.path.join(scratch, x) for x in ("landing", "tables", "ckpt"))
     land_messages(_station_messages(spark), landing, 1500)
@@ -168,7 +184,7 @@ def test_snapshot_split_replay_adds_nothing(spark, scratch):
     split = ssnap.read_split(spark, out)
     assert _same_rows(split, snapshots.split_snapshots(snaps))
     published = spark.read.parquet(os.path.join(out, "messages"))
-    assert published.count() == published.select("seq").distinct().count()
+    assert published.count() == published.select("snapshot_id", "seq").distinct().count()
 
 
 def test_latest_state_keeps_few_versions(spark, scratch):
