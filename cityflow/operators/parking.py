@@ -45,7 +45,7 @@ def parse_parking(messages: DataFrame, zone: int = 30, northern: bool = True) ->
         *missing_keys(F.col("_g"), ("coordinates",), "geometry."),
         (props.isNull(), "properties is not an object"),
         *missing_keys(props, PROPERTY_KEYS, "properties."),
-        (easting.isNull() | northing.isNull(), "coordinates has fewer than two numbers"),
+        (easting.isNull() | northing.isNull(), "fewer than two coordinates"),
         (~utm_in_range(easting, northing), "point outside the UTM ranges"),
         (plazas.isNull(), "plazas is not an integer"),
     )

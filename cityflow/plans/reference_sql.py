@@ -84,9 +84,9 @@ def stations_parsed(src: str = "station_messages", stamp: str = "ingest") -> str
         *_missing("ex", extra_keys, "extra."),
         ("lat IS NULL OR lat < -90 OR lat > 90", "latitude null or out of range"),
         ("lon IS NULL OR lon < -180 OR lon > 180", "longitude null or out of range"),
-        ("src_ts IS NULL", "timestamp is not an ISO-8601 instant"),
         (f"es_t IS NOT NULL AND {_int('es_t')} IS NULL", "empty_slots is not an integer"),
         (f"fb_t IS NOT NULL AND {_int('fb_t')} IS NULL", "free_bikes is not an integer"),
+        ("src_ts IS NULL", "timestamp is not an ISO-8601 instant"),
     ]
     time_cols = (
         f"src_ts AS modified, {_sec('ingest_ts')} AS timestamp," if stamp == "ingest" else "src_ts AS timestamp,"
@@ -117,10 +117,10 @@ def counters_parsed(src: str = "counter_messages") -> str:
     rules = [
         ("js IS NULL", "not a JSON object"),
         *_missing("js", keys),
-        ("cnt IS NULL", "intensidad is neither blank nor an integer"),
         ("e IS NULL", "ycoord (easting) is not a number"),
         ("n IS NULL", "xcoord (northing) is not a number"),
         (f"NOT {_in_utm('e', 'n')}", "point outside the UTM ranges"),
+        ("cnt IS NULL", "intensidad is neither blank nor an integer"),
         ("modified IS NULL", "modified is not an ISO-8601 instant"),
     ]
     return f"""
@@ -141,7 +141,8 @@ def parking_parsed(src: str = "parking_messages") -> str:
     rules = [
         ("js IS NULL", "not a JSON object"),
         *_missing("js", ("geometry", "properties")),
-        ("json_type(js, '$.geometry') = 'NULL'", "geometry is null"),
+        ("ge IS NULL", "geometry is not an object"),
+        *_missing("ge", ("coordinates",), "geometry."),
         ("pr IS NULL", "properties is not an object"),
         *_missing("pr", ("plazas", "tipo", "id"), "properties."),
         ("e IS NULL OR n IS NULL", "fewer than two coordinates"),
@@ -158,6 +159,7 @@ def parking_parsed(src: str = "parking_messages") -> str:
         SELECT *,
           CASE WHEN json_type(js, '$.geometry') = 'OBJECT' AND json_type(js, '$.geometry.coordinates') = 'ARRAY'
                THEN json_transform(json_extract(js, '$.geometry.coordinates'), '["DOUBLE"]') END AS c,
+          CASE WHEN json_type(js, '$.geometry') = 'OBJECT' THEN json_extract(js, '$.geometry') END AS ge,
           CASE WHEN json_type(js, '$.properties') = 'OBJECT' THEN json_extract(js, '$.properties') END AS pr
         FROM {_object(src)}
       )
@@ -171,11 +173,11 @@ def traffic_parsed(src: str = "traffic_messages") -> str:
     rules = [
         ("js IS NULL", "not a JSON object"),
         *_missing("js", keys),
-        ("idtramo IS NULL", "idtramo is neither blank nor an integer"),
-        ("estado IS NULL", "estado is neither blank nor an integer"),
         ("v IS NULL", "coordinates is not a list of numeric vertices"),
         (f"NOT (len(v) = 0 OR list_bool_and(list_transform(v, lambda p: {vertex_ok})))",
          "a vertex is missing an ordinate or lies outside the UTM ranges"),
+        ("idtramo IS NULL", "idtramo is neither blank nor an integer"),
+        ("estado IS NULL", "estado is neither blank nor an integer"),
         ("modified IS NULL", "modified is not an ISO-8601 instant"),
     ]
     return f"""
