@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityflow.llm.frames import unit_hash
+from cityflow.llm.frames import stored, unit_hash
 
 # Blocks per source: bounds the error of a source's rest to the smallest block left out.
 BLOCKS = 4096
@@ -176,9 +176,11 @@ def mix_sources(
     rows = docs.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("source"), F.col(key).alias("key"), size.alias("size"), block.alias("block"))
     blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("words"))
     order = F.xxhash64(F.lit(seed), F.lit("order"), "block", "source")
-    sources = blocks.groupBy("source").agg(
+    by_source = blocks.groupBy("source").agg(
         F.sum("words").alias("source_size"), F.array_sort(F.collect_list(F.struct(order.alias("order"), "block", "words"))).alias("blocks")
     )
+    # Stored, so that the texts are counted once for all that follows from the sources' sizes.
+    sources = stored(by_source, "source-blocks")
     targets = source_targets(sources.select("source", "source_size"), weights, most)
 
     def fits(at: Column, b: Column) -> Column:
@@ -210,6 +212,7 @@ def mix_sources(
             F.transform(spots, lambda i: F.size(F.filter("ends", lambda end: end <= i))).alias("shards"),
         )
     )
+    drawn = stored(drawn, "drawn-blocks")
     tickets = F.transform("shards", lambda s, i: F.struct(s.alias("shard"), F.xxhash64(F.lit(seed), "key", i).alias("ticket")))
     return rows.join(drawn, F.col("source").eqNullSafe(F.col("named")) & (F.col("block") == F.col("drawn_block"))).select(
         "row", "size", "source_size", "target", tickets.alias("places")

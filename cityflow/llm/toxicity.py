@@ -11,7 +11,6 @@ table of character subsequences, with which a word costs a few lookups.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,7 @@ OFFSETS = [(a, b, c) for c in range(3, REACH) for b in range(2, c) for a in rang
 # Character codes: 0 parts words, 1 begins one, letters a to z, digits, then letters beyond ASCII and marks by remainder.
 CODES = 48
 LANDMARKS = 300
-ROUNDS = 4
+ROUNDS = 7
 # Price of a word on the wrong side, once for each text that it stands for up to a limit: words of one text alone bend little.
 COST, MOST_OFTEN = 5.0, 20
 # Bounds of the training sample, in labelled texts and in characters of a text that may be in it.
@@ -66,6 +65,11 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, key, weight / size[word]
 
 
+def runs(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``first``, ``first + 1`` and so on, ``count`` of them, for each pair in turn."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
 def margins(words: list[str], table: np.ndarray) -> np.ndarray:
     """The machine's output for each word, without its threshold; 0 for words of fewer than three characters."""
     if not words:
@@ -75,17 +79,20 @@ def margins(words: list[str], table: np.ndarray) -> np.ndarray:
 
 
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Likeness of every word to every landmark, worked out for some thousand words at a time."""
-    out, table = np.empty((len(words), len(landmarks))), np.zeros(CODES**4)
+    """Likeness of every word to every landmark, through an index of the landmarks' subsequences."""
+    out = np.empty((len(words), len(landmarks)))
     owner, own_key, own_weight = subsequences(landmarks)
-    for i in range(0, len(words), 4000):
-        part = words[i : i + 4000]
+    order = np.argsort(own_key, kind="stable")
+    owner, own_weight = owner[order], own_weight[order]
+    count = np.bincount(own_key, minlength=CODES**4)
+    first = np.cumsum(count) - count
+    for i in range(0, len(words), 1000):
+        part = words[i : i + 1000]
         word, key, weight = subsequences(part)
-        for k in range(len(landmarks)):
-            mine = owner == k
-            np.add.at(table, own_key[mine], own_weight[mine])
-            out[i : i + len(part), k] = np.bincount(word, table[key] * weight, len(part))
-            table[own_key[mine]] = 0
+        at = runs(first[key], count[key])
+        shared = np.repeat(word, count[key]) * len(landmarks) + owner[at]
+        likeness = np.bincount(shared, np.repeat(weight, count[key]) * own_weight[at], len(part) * len(landmarks))
+        out[i : i + len(part)] = likeness.reshape(len(part), -1)
     return out
 
 
@@ -108,6 +115,12 @@ def bare_words(text: str | None) -> set[str]:
     return {w for w in (raw.strip(".,;:!?\"'()[]{}#$%*|-") for raw in set((text or "").lower().split())) if w}
 
 
+def worst_margins(all_margins: np.ndarray) -> np.ndarray:
+    """A text's highest margins, falling, and the logarithm of the share of words above 0."""
+    top = np.sort(np.partition(np.r_[all_margins, [-2.0] * WORST], -WORST)[-WORST:])[::-1]
+    return np.r_[top, np.log((np.count_nonzero(all_margins > 0) + 0.1) / (len(all_margins) + 10))]
+
+
 class ToxicWords:
     """A table of subsequence weights with its threshold, and the weights of a text's worst words in its score."""
 
@@ -121,16 +134,13 @@ class ToxicWords:
         new = list(set().union(*texts) - self.known.keys())
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, list(set().union(*texts))
-        for i in range(0, len(new), 5000):
-            part = new[i : i + 5000]
-            self.known.update(zip(part, np.clip(margins(part, self.table) + self.threshold, -2, 1.5)))
-        out = np.full((len(texts), WORST + 1), -2.0)
-        for row, text in zip(out, texts):
-            all_margins = sorted(map(self.known.__getitem__, text), reverse=True)
-            top = all_margins[:WORST]
-            row[: len(top)] = top
-            row[WORST] = np.log((sum(m > 0 for m in all_margins) + 0.1) / (len(all_margins) + 10))
-        return out
+        self.known.update(zip(new, np.clip(self.judge(new), -2, 1.5).tolist()))
+        return np.array([worst_margins(np.fromiter(map(self.known.__getitem__, t), float, len(t))) for t in texts]).reshape(-1, WORST + 1)
+
+    def judge(self, words: list[str]) -> np.ndarray:
+        """The margin of each word, above 0 for toxic ones."""
+        parts = [margins(words[i : i + 5000], self.table) for i in range(0, len(words), 5000)]
+        return np.concatenate([*parts, np.zeros(0)]) + self.threshold
 
     def score(self, texts: list[set[str]]) -> np.ndarray:
         """Scores of texts from 0 to 1; texts without words get the share of toxic texts."""
@@ -149,13 +159,39 @@ def fit_blend(x: np.ndarray, y: np.ndarray, turns: int = 30) -> np.ndarray:
     return w
 
 
-def _witnesses(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
-    """From each toxic text the word whose beginning is the most typical of toxic texts."""
-    stems = lambda ws: {w[:n] for w in ws for n in (4, 5, 6) if len(w) >= n}
-    bad, good = Counter(s for t in toxic for s in stems(t)), Counter(s for t in clean for s in stems(t))
-    odds = {s: np.log((n + 0.1) / (len(toxic) + 1)) - np.log((good[s] + 0.5) / (len(clean) + 1)) for s, n in bad.items()}
-    worst = lambda w: max((odds.get(w[:n], -9.0) for n in (4, 5, 6) if len(w) >= n), default=-9.0)
-    return [max(sorted(t), key=worst) for t in toxic if t]
+class WordSets:
+    """Sets of words, none empty, as places in the sorted list of all their words."""
+
+    def __init__(self, sets: list[set[str]], place: dict[str, int]):
+        self.sizes = np.array([len(t) for t in sets])
+        self.owner = np.repeat(np.arange(len(sets)), self.sizes)
+        words = np.fromiter((place[w] for t in sets for w in t), np.int64, self.sizes.sum())
+        self.words = words[np.lexsort((words, self.owner))]
+
+    def highest(self, values: np.ndarray) -> np.ndarray:
+        """Each set's word with the highest of the words' ``values``, the first of equals."""
+        ours = values[self.words]
+        top = np.maximum.reduceat(ours, np.cumsum(self.sizes) - self.sizes)
+        at = np.flatnonzero(ours == top[self.owner])
+        return self.words[at[np.unique(self.owner[at], return_index=True)[1]]]
+
+    def having(self, feature: np.ndarray, features: int) -> np.ndarray:
+        """In how many sets each feature is, given every word's feature or -1."""
+        pairs = self.owner * features + feature[self.words]
+        return np.bincount(np.unique(pairs[feature[self.words] >= 0]) % features, minlength=features)
+
+
+def typical_beginnings(pool: list[str], toxic: WordSets, clean: WordSets) -> np.ndarray:
+    """For each word of ``pool`` how typical of toxic texts its most typical beginning is."""
+    odds = np.full(len(pool), -9.0)
+    for n in (4, 5, 6):
+        stems: dict[str, int] = {}
+        stem = np.array([stems.setdefault(w[:n], len(stems)) if len(w) >= n else -1 for w in pool])
+        if stems:
+            bad, good = toxic.having(stem, len(stems)), clean.having(stem, len(stems))
+            log_odds = np.log((bad + 0.1) / (len(toxic.sizes) + 1)) - np.log((good + 0.5) / (len(clean.sizes) + 1))
+            odds = np.where(stem >= 0, np.maximum(odds, log_odds[stem]), odds)
+    return odds
 
 
 def learn(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicWords:
@@ -168,26 +204,28 @@ def learn(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicWord
         only.blend[-1] = np.log(base / (1 - base))
         return only
     rng = np.random.default_rng(seed)
-    pool = sorted(set().union(*good))
-    clean = set(rng.choice(pool, min(len(pool), 8000), replace=False).tolist())
-    witness = _witnesses(bad, good)
+    pool = sorted(set().union(*bad, *good))
+    place = {w: i for i, w in enumerate(pool)}
+    toxic_sets, clean_sets = WordSets(bad, place), WordSets(good, place)
+    harmless = np.unique(clean_sets.words)
+    clean = rng.choice(harmless, min(len(harmless), 8000), replace=False)
+    witness = toxic_sets.highest(typical_beginnings(pool, toxic_sets, clean_sets))
     for _ in range(ROUNDS):
-        ours = sorted(set(witness))
-        others = sorted(clean - set(ours))
+        seen, often = np.unique(witness, return_counts=True)
+        ours, others = ([pool[i] for i in ws] for ws in (seen, np.setdiff1d(clean, seen)))
         some = lambda ws, n: rng.choice(ws, min(len(ws), n), replace=False).tolist()
         landmarks = some(ours, LANDMARKS // 2) + some(others, LANDMARKS // 2)
         values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
         root = (vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
         x = kernel(ours + others, landmarks) @ root
         y = np.r_[np.ones(len(ours)), -np.ones(len(others))]
-        often = Counter(witness)
-        w = fit_machine(x, y, np.array([COST * min(often[u], MOST_OFTEN) for u in ours] + [COST] * len(others)))
+        w = fit_machine(x, y, COST * np.r_[np.minimum(often, MOST_OFTEN), np.ones(len(others))])
         owner, key, weight = subsequences(landmarks)
         table = np.bincount(key, weight * (root @ w[:-1])[owner], CODES**4).astype(np.float32)
         model = ToxicWords(table, float(w[-1]), base)
-        model.worst(words)
-        witness = [max(sorted(t), key=model.known.__getitem__) for t in bad]
-        clean |= {w for t in good for w in sorted(t, key=model.known.__getitem__)[-1:]}
+        judged = model.judge(pool)
+        witness = toxic_sets.highest(judged)
+        clean = np.union1d(clean, clean_sets.highest(judged))
     model.blend = fit_blend(model.worst([*bad, *good]), np.r_[np.ones(len(bad)), np.zeros(len(good))])
     return model
 
