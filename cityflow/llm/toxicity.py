@@ -84,14 +84,15 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     owner, own_key, own_weight = subsequences(landmarks)
     order = np.argsort(own_key, kind="stable")
     owner, own_weight = owner[order], own_weight[order]
-    count = np.bincount(own_key, minlength=CODES**4)
-    first = np.cumsum(count) - count
+    own_key = own_key[order]
     for i in range(0, len(words), 1000):
         part = words[i : i + 1000]
         word, key, weight = subsequences(part)
-        at = runs(first[key], count[key])
-        shared = np.repeat(word, count[key]) * len(landmarks) + owner[at]
-        likeness = np.bincount(shared, np.repeat(weight, count[key]) * own_weight[at], len(part) * len(landmarks))
+        first = np.searchsorted(own_key, key)
+        count = np.searchsorted(own_key, key, "right") - first
+        at = runs(first, count)
+        shared = np.repeat(word, count) * len(landmarks) + owner[at]
+        likeness = np.bincount(shared, np.repeat(weight, count) * own_weight[at], len(part) * len(landmarks))
         out[i : i + len(part)] = likeness.reshape(len(part), -1)
     return out
 
@@ -207,6 +208,7 @@ def learn(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicWord
     pool = sorted(set().union(*bad, *good))
     place = {w: i for i, w in enumerate(pool)}
     toxic_sets, clean_sets = WordSets(bad, place), WordSets(good, place)
+    del words, bad, good, place
     harmless = np.unique(clean_sets.words)
     clean = rng.choice(harmless, min(len(harmless), 8000), replace=False)
     witness = toxic_sets.highest(typical_beginnings(pool, toxic_sets, clean_sets))
@@ -226,7 +228,9 @@ def learn(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicWord
         judged = model.judge(pool)
         witness = toxic_sets.highest(judged)
         clean = np.union1d(clean, clean_sets.highest(judged))
-    model.blend = fit_blend(model.worst([*bad, *good]), np.r_[np.ones(len(bad)), np.zeros(len(good))])
+    bounded = np.clip(judged, -2, 1.5)
+    worst = [worst_margins(bounded[t]) for sets in (toxic_sets, clean_sets) for t in np.split(sets.words, np.cumsum(sets.sizes)[:-1])]
+    model.blend = fit_blend(np.array(worst), np.repeat([1.0, 0.0], [len(toxic_sets.sizes), len(clean_sets.sizes)]))
     return model
 
 
