@@ -4,6 +4,9 @@ Every entity has one surrogate, drawn from a keyed digest: the same in all texts
 that references stay together, and of the same format. Names keep their gender and
 script, card numbers their check digit. Surrogates that meet are drawn again until
 no two entities share one and none is an entity of the corpus itself.
+
+A person is found by a title before the full name. What the same text says of that
+person elsewhere, by full, family or given name, gets the same part of the surrogate.
 """
 
 from __future__ import annotations
@@ -13,15 +16,21 @@ from pyspark.sql import functions as F
 
 from cityflow.llm.frames import stored
 
+TITLES = {"man": r"Mr\.|Mr|Herr|Monsieur|Señor|г-н", "woman": r"Mrs\.|Mrs|Ms\.|Ms|Frau|Madame|Señora|г-жа"}
+# In capitals, MS without a full stop mostly begins the name of a product.
+CAPITALS = {kind: titles.upper().replace("|MS|", "|") for kind, titles in TITLES.items()}
+NAME, NAME_IN_CAPITALS = r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+", r"\p{Lu}{2,} \p{Lu}{2,}"
+PERSON = {kind: rf"(?<=\b(?:{TITLES[kind]}) ){NAME}|(?<=\b(?:{CAPITALS[kind]}) ){NAME_IN_CAPITALS}(?!\p{{L}})" for kind in TITLES}
+TITLED = rf"\b(?:{'|'.join(TITLES.values())}) {NAME}|\b(?:{'|'.join(CAPITALS.values())}) {NAME_IN_CAPITALS}(?!\p{{L}})"
+
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "access": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?<=\b(?:password|token|secret|api_key) {0,1}[=:] {0,1}\"{0,1})[A-Za-z0-9_-]{12,}",
-    "man": r"(?<=\b(?:Mr\.|Mr|Herr|Monsieur|Señor|г-н) )\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+",
-    "woman": r"(?<=\b(?:Mrs\.|Mrs|Ms\.|Ms|Frau|Madame|Señora|г-жа) )\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+",
+    "secret": r"(?<=\b(?i:password|token|secret|api_key) {0,1}[=:] {0,1}[\"']{0,1})[A-Za-z0-9_-]{12,}",
+    **PERSON,
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 
@@ -40,13 +49,55 @@ SYLLABLES = {
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def kind_of(entity: Column, first: Column) -> Column:
-    """Kind of a found entity; ``first`` holds what stands before it, which tells men from women."""
+def kind_of(entity: Column) -> Column:
+    """Kind of a found entity that is no person."""
     kind = F.when(entity.contains("@"), "email")
     kind = kind.when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "address").when(entity.startswith("+"), "phone")
-    kind = kind.when(entity.rlike(r"^\d{4}(?:[ -]?\d{4}){3}$"), "card").when(entity.rlike("^AKIA[0-9A-Z]{16}$"), "access")
-    woman = first.rlike(r"(?:Mrs\.|Mrs|Ms\.|Ms|Frau|Madame|Señora|г-жа) $")
-    return kind.when(entity.contains(" "), F.when(woman, "woman").otherwise("man")).otherwise("secret")
+    return kind.when(entity.rlike(r"^\d{4}(?:[ -]?\d{4}){3}$"), "card").when(entity.rlike("^AKIA[0-9A-Z]{16}$"), "access").otherwise("secret")
+
+
+def _in_title_case(name: Column) -> Column:
+    return F.when(name == F.upper(name), F.initcap(name)).otherwise(name)
+
+
+def title_kind(before: Column) -> Column:
+    """Whether a title at the end of ``before`` is a woman's or a man's; null if there is none."""
+    ends = lambda kind: before.rlike(rf"\b(?:{TITLES[kind]}|{CAPITALS[kind]}) $")
+    return F.when(ends("woman"), "woman").when(ends("man"), "man")
+
+
+def people(text: Column) -> Column:
+    """``kind`` and ``name`` of each person that the text names with a title, in text order."""
+
+    def person(titled: Column) -> Column:
+        name = F.substring_index(titled, " ", -2)
+        return F.struct(title_kind(titled.substr(F.lit(1), F.length(titled) - F.length(name))).alias("kind"), _in_title_case(name).alias("name"))
+
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), person))
+
+
+def entity_pattern(people: Column) -> Column:
+    """The pattern of all personal data in a text that names ``people``: their full names come before their parts."""
+    names = F.transform(people, lambda p: p["name"])
+    parts = F.flatten(F.transform(names, lambda n: F.split(n, " ")))
+    mentions = F.concat(names, parts)
+    mentions = F.array_join(F.array_distinct(F.concat(mentions, F.transform(mentions, F.upper))), "|")
+    return F.when(F.size(people) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), mentions, F.lit(r")(?![\p{L}\p{N}])"))).otherwise(ANY)
+
+
+def person_of(entity: Column, before: Column, people: Column) -> Column:
+    """The one of ``people`` whom a found entity names in full or in part; a title ``before`` it decides between namesakes."""
+    name = _in_title_case(entity)
+    same = F.filter(people, lambda p: (p["name"] == name) | F.array_contains(F.split(p["name"], " "), name))
+    return F.coalesce(F.get(F.filter(same, lambda p: p["kind"] == title_kind(before)), F.lit(0)), F.get(same, F.lit(0)))
+
+
+def as_mentioned(surrogate: Column, name: Column, mention: Column) -> Column:
+    """The part of a person's surrogate that stands for ``mention``, in capitals where the mention is."""
+    part = F.when(mention.contains(" "), surrogate)
+    part = part.when(F.substring_index(name, " ", -1) == _in_title_case(mention), F.substring_index(surrogate, " ", -1))
+    part = part.otherwise(F.substring_index(surrogate, " ", 1))
+    return F.when(mention == F.upper(mention), F.upper(part)).otherwise(part)
 
 
 def _pick(choices: list[str] | str, number: Column) -> Column:
@@ -125,15 +176,21 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     rows.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    found = docs.where(F.col(text).rlike(ANY)).select(
-        F.xxhash64(key, text).alias("of"), F.split(text, ANY).alias("gaps"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found")
-    )
-    found = found.dropDuplicates(["of"]).select("of", F.col("gaps"), F.posexplode("found").alias("at", "entity"))
-    found = stored(found.select("of", "at", "entity", kind_of(F.col("entity"), F.get("gaps", F.col("at"))).alias("kind")), "entities")
+    found = docs.where(F.col(text).rlike(ANY)).select(F.xxhash64(key, text).alias("of"), F.col(text).alias("text"), people(F.col(text)).alias("people"))
+    found = found.dropDuplicates(["of"]).withColumn("pattern", entity_pattern(F.col("people")))
+    found = found.select(
+        "of", "people", F.split("text", F.col("pattern")).alias("gaps"), F.posexplode(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).alias("at", "mention")
+    ).withColumn("person", person_of(F.col("mention"), F.get("gaps", F.col("at")), F.col("people")))
+    entity = F.coalesce("person.name", "mention").alias("entity")
+    found = stored(found.select("of", "people", "at", "mention", entity, F.coalesce("person.kind", kind_of(F.col("mention"))).alias("kind")), "entities")
     surrogates = distinct_surrogates(found.select("kind", "entity").distinct(), secret)
-    replaced = found.join(surrogates, ["kind", "entity"]).groupBy("of").agg(F.array_sort(F.collect_list(F.struct("at", "kind", "surrogate"))).alias("replaced"))
+    shown = F.when(F.col("kind").isin(*TITLES), as_mentioned(F.col("surrogate"), F.col("entity"), F.col("mention"))).otherwise(F.col("surrogate"))
+    replaced = found.join(surrogates, ["kind", "entity"]).groupBy("of").agg(
+        F.first("people").alias("people"), F.array_sort(F.collect_list(F.struct("at", "kind", shown.alias("surrogate")))).alias("replaced")
+    )
     joined = rows.withColumn("id", F.xxhash64("key", "text")).join(replaced, F.col("id") == F.col("of"), "left")
-    pieces = F.zip_with(F.split("text", ANY), "replaced", lambda gap, r: F.concat(gap, F.coalesce(r["surrogate"], F.lit(""))))
+    gaps = F.split("text", entity_pattern(F.col("people")))
+    pieces = F.zip_with(gaps, "replaced", lambda gap, r: F.concat(gap, F.coalesce(r["surrogate"], F.lit(""))))
     none = F.array().cast("array<struct<at:int,kind:string,surrogate:string>>")
     return joined.select(
         "row",

@@ -193,6 +193,22 @@ def test_surrogates_keep_kind_and_references(spark, empty):
     assert replace_personal_data(empty, "made-up key").count() == 0
 
 
+def test_secrets_in_capitals_and_further_mentions_of_a_person_are_replaced(spark):
+    """The credentials and people are made up."""
+    texts = [
+        'TOKEN = "9233A8EC00FF11AA" and Api_Key: zz11yy22xx33ww44',
+        "Frau Erika Beispiel and Herr Adam Beispiel came. Erika Beispiel spoke; Beispiel, Erika. Herr Beispiel left Beispielstadt.",
+        "HERR ADAM BEISPIEL CAME. MS WORD FILES",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.row.doc_id: r for r in replace_personal_data(df, "made-up key").collect()}
+    assert re.fullmatch(r'TOKEN = "(?!9233A8EC)[0-9A-Z]{16}" and Api_Key: (?!zz11)[0-9a-z]{16}', rows[0].clean)
+    her, him = (next(r.surrogate for r in rows[1].replaced if r.kind == kind) for kind in ("woman", "man"))
+    given, family = her.split()
+    assert rows[1].clean == f"Frau {her} and Herr {him} came. {her} spoke; {family}, {given}. Herr {him.split()[1]} left Beispielstadt."
+    assert rows[2].clean == f"HERR {him.upper()} CAME. MS WORD FILES"
+
+
 def test_toxic_words_are_learnt_through_gaps():
     rng = random.Random(3)
     make = lambda i, bad: prose(i, 40) + (" " + rng.choice(["blorgface", "snarfwit"]) if bad else "")
