@@ -1,9 +1,11 @@
 """Remove passages that repeat across a corpus, keeping the earliest occurrence.
 
-Lines are cut into passages of whole sentences, so that a repeated paragraph is
-found within lines that differ otherwise. Passages are normalised (case, white
-space) and hashed. The digests are grouped over the whole corpus with a running
-minimum in every task, so a passage that every document has costs one row per task.
+Passages are runs of whole sentences, one from and one up to each sentence, so that a
+repeated paragraph is found whatever stands around it in its line. Where sentences
+aren't marked, runs of words take their place. Short lines count as a whole. Passages
+are normalised (case, white space) and hashed. The digests are grouped over the whole
+corpus with a running minimum in every task, so a passage that every document has costs
+one row per task.
 """
 
 from __future__ import annotations
@@ -19,11 +21,16 @@ from pyspark.sql.types import StringType
 
 from cityflow.llm.frames import stored
 
-# Lines of fewer words (list marks, brackets, short headings) are never removed.
+# Lines of fewer words are never removed, nor are lines without letters and digits (rules, brackets).
 LEAST_WORDS = 5
-# A passage ends with the first sentence that brings it to this many words.
-PASSAGE_WORDS = 12
-SENTENCE_END = re.compile(r"(?<![.!?…。！？])[.!?…。！？]++[\"'”’»)\]]*+(?:\s+|$)|$")
+# Words of a passage within a longer line, and of a sentence that is also compared in parts.
+PASSAGE_WORDS, LONG_SENTENCE = 12, 40
+SENTENCE_END = re.compile(
+    r"(?<![.!?…。！？])[.!?…。！？]++[\"'”’»)\]」』]*+(?:\s+|$)|(?<![。！？])[。！？]++[\"'”’»)\]」』]*+|$"
+)
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: so many characters count as a word.
+UNSPACED, WORD_CHARACTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff", 3
+UNSPACED_CHARACTER, PIECE = re.compile(f"[{UNSPACED}]"), re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 # The most frequent passages are spread over many tasks; any other has less than a thousandth of all rows.
 COMMON, SPREAD = 1000, 200
 
@@ -37,37 +44,71 @@ def line_places(text: str | None) -> Iterator[tuple[int, str]]:
 
 
 def passages(line: str) -> list[tuple[int, int, list[str]]]:
-    """Start, end and words of each passage of a line; together they are the line. A short rest belongs to the last one."""
+    """Start, end and words of each sentence of a line; together they are the line."""
     found: list[tuple[int, int, list[str]]] = []
-    start = at = 0
-    words: list[str] = []
+    at = 0
     for mark in SENTENCE_END.finditer(line):
-        words += line[at : mark.end()].lower().split()
-        at = mark.end()
-        if len(words) >= PASSAGE_WORDS:
-            found.append((start, at, words))
-            start, words = at, []
-    if start < len(line):
-        if found:
-            first, _, before = found.pop()
-            found.append((first, len(line), before + words))
-        else:
-            found.append((start, len(line), words))
+        if mark.end() > at:
+            found.append((at, mark.end(), line[at : mark.end()].lower().split()))
+            at = mark.end()
+    return found
+
+
+def size_in_words(text: str, words: list[str]) -> int:
+    """Number of words, those of scripts without spaces estimated from their characters."""
+    characters = 0 if text.isascii() else len(UNSPACED_CHARACTER.findall(text))
+    return max(len(words), characters // WORD_CHARACTERS)
+
+
+def word_runs(sentence: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and words of the run of ``PASSAGE_WORDS`` words from each word on."""
+    pieces = [(m.start(), m.end(), m[0].lower()) for m in PIECE.finditer(sentence)]
+    sizes = [1 if UNSPACED_CHARACTER.match(word) else WORD_CHARACTERS for _, _, word in pieces]
+    last = size = 0
+    for first, (start, _, _) in enumerate(pieces):
+        while size < PASSAGE_WORDS * WORD_CHARACTERS:
+            if last == len(pieces):
+                return
+            size += sizes[last]
+            last += 1
+        yield start, pieces[last - 1][1], [word for _, _, word in pieces[first:last]]
+        size -= sizes[first]
+
+
+def line_passages(line: str, least_words: int) -> dict[tuple[int, int], list[str]]:
+    """Words of each passage of a line by its start and end. What a passage is depends on nothing around it."""
+    sentences = passages(line)
+    sizes = [size_in_words(line[start:end], words) for start, end, words in sentences]
+    if sum(sizes) < PASSAGE_WORDS:
+        whole = [word for _, _, words in sentences for word in words]
+        return {(0, len(line)): whole} if sum(sizes) >= least_words and re.search(r"[^\W_]", line) else {}
+    found: dict[tuple[int, int], list[str]] = {}
+    for i in range(len(sentences)):
+        for step in (1, -1):
+            j, size = i, sizes[i]
+            while size < PASSAGE_WORDS and 0 <= j + step < len(sentences):
+                j += step
+                size += sizes[j]
+            if size >= PASSAGE_WORDS:
+                first, last = min(i, j), max(i, j)
+                found[sentences[first][0], sentences[last][1]] = [word for _, _, words in sentences[first : last + 1] for word in words]
+        if sizes[i] > LONG_SENTENCE:
+            start, end, _ = sentences[i]
+            found |= {(start + a, start + b): words for a, b, words in word_runs(line[start:end])}
     return found
 
 
 def passage_digests(text: str | None, least_words: int) -> list[tuple[bytes, int, int]]:
-    """Digest, start and end of each passage of at least ``least_words`` words; case and spacing don't matter."""
+    """Digest, start and end of each passage, in text order; case and spacing don't matter."""
     return [
         (hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest(), at + start, at + end)
         for at, line in line_places(text)
-        for start, end, words in passages(line)
-        if len(words) >= least_words
+        for (start, end), words in sorted(line_passages(line, least_words).items())
     ]
 
 
 def cut_out(text: str | None, spans: list[tuple[int, int]]) -> str | None:
-    """The text without ``spans`` (sorted, each within a line). A line of which nothing is left goes with its line break."""
+    """The text without ``spans`` (sorted, each within a line; they may overlap). A line of which nothing is left goes with its line break."""
     if text is None or not spans:
         return text
     lines, k = [], 0
@@ -75,7 +116,7 @@ def cut_out(text: str | None, spans: list[tuple[int, int]]) -> str | None:
         end, kept, touched = at + len(line), [], False
         while k < len(spans) and spans[k][0] < end:
             kept.append(text[at : spans[k][0]])
-            at, touched, k = spans[k][1], True, k + 1
+            at, touched, k = max(at, spans[k][1]), True, k + 1
         rest = "".join(kept) + text[at:end]
         if rest or not touched:
             lines.append(rest)
@@ -95,7 +136,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     then the first in the text. Returns ``row`` (the whole input row), ``kept`` (the
     remaining text) and ``removed``: for each passage taken out its ``start``
     and ``end`` in characters of the original text and ``kept_by``, the key of the
-    document that keeps it. A null text stays null, and a document whose passages all
+    document that keeps it; they may overlap. A passage that overlaps its own first
+    occurrence stays. A null text stays null, and a document whose passages all
     went has an empty text. Rows that share a key count as one document; an empty
     table gives no rows.
     """
@@ -104,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def digests_of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: passage_digests(t, least_words))
 
-    place = F.struct(F.col("key").isNull().alias("last"), "key", "start")
+    place = F.struct(F.col("key").isNull().alias("last"), "key", "start", "end")
     units = docs.select(F.col(key).alias("key"), F.inline(digests_of(F.col(text))))
     counted = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     repeated = stored(counted.where("n > 1"), "repeated-passages")
@@ -115,7 +157,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         units.join(common, "digest", "left")
         .withColumn("part", part)
         .join(repeated.join(common, "digest", "left").select("digest", "first", F.explode(parts).alias("part")), ["digest", "part"])
-        .where(~place.eqNullSafe(F.col("first")))
+        .where(~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("start") < F.col("first.end"))))
         .groupBy(F.col("key").alias("of"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.key").alias("kept_by")))).alias("removed"))
     )

@@ -150,6 +150,18 @@ def test_repeated_passages_go_from_lines_that_differ(spark):
     assert rows[0].kept == texts[0] and all(shared not in rows[i].kept and len(rows[i].kept) > 200 for i in range(1, 12))
 
 
+def test_passages_are_found_whatever_stands_before_them(spark):
+    """Sentences of seven words after one and after two others, unmarked words and unspaced scripts."""
+    sentences = " ".join(f"{prose(400 + i, 7)}." for i in range(6))
+    unmarked, chinese = prose(500, 60), "河边的石头很多而且每一块都有自己的颜色和形状。我们在花园里看见了许多云和窗户还有一封很长的信。"
+    first = f"{prose(1, 7)}. {sentences}\n{prose(2, 9)} {unmarked}\n}}\n云很多。{chinese}"
+    second = f"{prose(3, 7)}. {prose(4, 7)}. {sentences}\n{prose(5, 14)} {unmarked} {prose(6, 5)}\n}}\n窗户。{chinese}"
+    df = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
+    rows = {r.row.doc_id: r.kept for r in remove_repeated_passages(df).collect()}
+    assert rows[1] == first
+    assert rows[2] == f"{prose(3, 7)}. {prose(4, 7)}. \n{prose(5, 14)}  {prose(6, 5)}\n}}\n窗户。"
+
+
 def test_passages_make_up_their_line():
     for line in ("", " ", "...", "a. b", f"{prose(1, 30)}. {prose(2, 3)}", "." * 200_000 + "x", f"{prose(3, 13)}.\r"):
         assert "".join(line[a:b] for a, b, _ in passages(line)) == line
