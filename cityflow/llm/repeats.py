@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 from cityflow.llm.frames import stored
 
 # Lines of fewer words are never removed, nor are lines without letters and digits (rules, brackets).
-LEAST_WORDS = 5
+LEAST_WORDS = 1
 # Words of a passage within a longer line, and of a sentence that is also compared in parts.
 PASSAGE_WORDS, LONG_SENTENCE = 12, 40
 SENTENCE_END = re.compile(

@@ -151,11 +151,11 @@ def test_repeated_passages_go_from_lines_that_differ(spark):
 
 
 def test_passages_are_found_whatever_stands_before_them(spark):
-    """Sentences of seven words after one and after two others, unmarked words and unspaced scripts."""
+    """Sentences of seven words after one and after two others, unmarked words, short lines and unspaced scripts."""
     sentences = " ".join(f"{prose(400 + i, 7)}." for i in range(6))
     unmarked, chinese = prose(500, 60), "河边的石头很多而且每一块都有自己的颜色和形状。我们在花园里看见了许多云和窗户还有一封很长的信。"
-    first = f"{prose(1, 7)}. {sentences}\n{prose(2, 9)} {unmarked}\n}}\n云很多。{chinese}"
-    second = f"{prose(3, 7)}. {prose(4, 7)}. {sentences}\n{prose(5, 14)} {unmarked} {prose(6, 5)}\n}}\n窗户。{chinese}"
+    first = f"{prose(1, 7)}. {sentences}\n{prose(2, 9)} {unmarked}\nAll rights reserved.\n}}\n云很多。{chinese}"
+    second = f"{prose(3, 7)}. {prose(4, 7)}. {sentences}\n{prose(5, 14)} {unmarked} {prose(6, 5)}\nAll rights reserved.\n}}\n窗户。{chinese}"
     df = spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")
     rows = {r.row.doc_id: r.kept for r in remove_repeated_passages(df).collect()}
     assert rows[1] == first
