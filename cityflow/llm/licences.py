@@ -1,12 +1,14 @@
 """Recognise licence texts and notices by canonical digests.
 
 Whole texts are compared, never parts of them: a document as such, and each of its
-lines, since a notice usually stands on a line of its own. Case, punctuation,
+lines and paragraphs, since a notice usually stands on its own. Case, punctuation,
 copyright lines and equivalent spellings don't matter.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,26 @@ NOTICES = {
     "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.", "SPDX-License-Identifier: MPL-2.0"],
 }
 
-# Whole licences, without their copyright lines.
+# What the licences tell authors to put at the head of each file: first lines and paragraphs.
+_GNU = (
+    "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+HEADERS = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+        " You may obtain a copy of the License at",
+    ],
+    "GPL-2.0": [_GNU.format(";", 2)],
+    "GPL-3.0": [_GNU.format(":", 3)],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed"
+        " with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ],
+}
+
+# Short whole licences, without their copyright lines. Longer ones are files in licence_texts, named by their identifiers.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -70,6 +91,9 @@ SPELLINGS = {
     "whilst": "while",
 }
 
+TERMS_END = "END OF TERMS AND CONDITIONS"
+# Between paragraphs stands a line without words, which may hold comment marks.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?:\n|$)"
 COPYRIGHT_LINE = r"(?mi)^[^\p{L}\p{N}\n(©]*(copyright|©|\(c\))[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved[^\n]*$"
 
 
@@ -87,24 +111,32 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.nullif(canonical(text), F.lit("  ")), 256)
 
 
+def whole_licences() -> list[tuple[str, str]]:
+    """Identifier and text of each whole licence, also without the advice that follows its terms."""
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("cityflow.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    terms = [(name, text[: text.index(TERMS_END) + n]) for name, text in stored if TERMS_END in text for n in (0, len(TERMS_END))]
+    return [*TEXTS.items(), *stored, *terms]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, text)``: the licences and notices that this module knows."""
-    rows = [(name, t) for name, texts in NOTICES.items() for t in texts] + list(TEXTS.items())
-    return spark.createDataFrame(rows, "licence string, text string")
+    rows = [(name, t) for notices in (NOTICES, HEADERS) for name, texts in notices.items() for t in texts]
+    return spark.createDataFrame(rows + whole_licences(), "licence string, text string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Which known licence each document is, and which it names on a line.
+    """Which known licence each document is, and which it names on a line or in a paragraph.
 
     ``known`` has ``licence`` and ``text``. Returns one row per ``key`` with
     ``text_digest``, ``licence`` (the document is this licence as a whole; null if
-    none) and ``notices`` (licences found on single lines, sorted). Null, empty and
+    none) and ``notices`` (licences found on single lines and paragraphs, sorted). Null, empty and
     wordless texts match nothing. Rows that share a key count as one document; an
     empty table gives no rows.
     """
     names = known.select("licence", text_digest(F.col("text")).alias("digest")).where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
     whole = docs.select(F.col(key).alias("key"), text_digest(F.col(text)).alias("digest"), F.lit(True).alias("whole"))
-    lines = docs.select(F.col(key).alias("key"), F.explode(F.split(text, "\n")).alias("line"))
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p.contains("\n"))
+    lines = docs.select(F.col(key).alias("key"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("line"))
     lines = lines.select("key", text_digest(F.col("line")).alias("digest"), F.lit(False).alias("whole"))
     named = lines.join(F.broadcast(names), "digest").select("key", "digest", "whole", "licence")
     return (

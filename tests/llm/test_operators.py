@@ -16,7 +16,7 @@ from cityflow.llm.decontamination import find_contamination
 from cityflow.llm.extraction import extract_main_text
 from cityflow.llm.fingerprints import chunks, edited, fingerprint_neighbours
 from cityflow.llm.frames import word_count
-from cityflow.llm.licences import TEXTS, known_licences, scan_licences
+from cityflow.llm.licences import TEXTS, known_licences, scan_licences, whole_licences
 from cityflow.llm.mixing import mix_sources
 from cityflow.llm.near_duplicates import near_duplicate_groups
 from cityflow.llm.repeats import cut_out, passage_digests, passages, remove_repeated_passages
@@ -176,6 +176,18 @@ def test_licences_by_whole_text_and_by_line(spark, empty):
     assert scan_licences(empty, known_licences(spark)).count() == 0
 
 
+def test_long_licences_headers_and_wrapped_notices(spark):
+    whole = whole_licences()
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+    wrapped = "/*\n * This work is licensed under the GNU General\n * Public License, version 3.\n *\n * More text.\n */"
+    texts = [t.upper() for _, t in whole] + [header, wrapped]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in scan_licences(df, known_licences(spark)).collect()}
+    assert [rows[i].licence for i in range(len(whole))] == [name for name, _ in whole]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0"} <= {name for name, _ in whole}
+    assert rows[len(whole)].notices == ["Apache-2.0"] and rows[len(whole) + 1].notices == ["GPL-3.0"]
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
