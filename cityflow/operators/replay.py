@@ -121,7 +121,7 @@ def top_history(
     )
 
 
-def latest_at_instants(
+def latest_intervals(
     records: DataFrame,
     key: str,
     columns: list[str],
@@ -132,15 +132,14 @@ def latest_at_instants(
     ts: str = "timestamp",
     tie: str = "seq",
 ) -> DataFrame:
-    """The newest record of every entity at every refresh instant: ``k, as_of, key, tie, ts, *columns``.
+    """Each state of every entity with the refresh instants at which it is the newest: ``first_k, last_k, shown_from, shown_until, key, tie, ts, *columns``.
 
     A record is the entity's state from the first instant at or after its
     time until the entity's next record, while it stays within ``span`` of
     the instant. Records are first reduced to the newest one per entity and
     instant bucket (a partial aggregate, so a hot entity is pre-reduced in
-    every task); the state is then carried forward over each entity's at most
-    ``K + 1`` bucket rows. Output rows are entities x instants at most, and
-    no instant-by-record product is formed.
+    every task); each of these then lasts until the entity's next one. There is
+    one row per state, however many refreshes show it.
     """
     n = refresh_count(t0, t1, step_seconds)
     step = float(int(round(step_seconds * MICROS_PER_SECOND)))
@@ -156,9 +155,37 @@ def latest_at_instants(
         .agg(F.max(F.struct(F.col(ts).alias(ts), F.col(tie).alias(tie), *[F.col(c) for c in carried])).alias("_r"))
     )
     following = F.lead("_b").over(Window.partitionBy(key).orderBy("_b"))
-    spans = newest.withColumn("_next", F.coalesce(following, F.lit(n)))
-    expanded = spans.withColumn("k", F.explode(F.sequence(F.col("_b"), F.col("_next") - 1)))
-    as_of = _instant_of(F.col("k"), t0, step_seconds)
-    return expanded.where(in_range(F.col(f"_r.{ts}"), as_of, span)).select(
-        "k", as_of.alias("as_of"), key, *[F.col(f"_r.{c}").alias(c) for c in (tie, ts, *carried)]
+    spans = newest.withColumn("_end", F.coalesce(following, F.lit(n)) - 1)
+    shown = lambda k: in_range(F.col(f"_r.{ts}"), _instant_of(k, t0, step_seconds), span)
+
+    def further(k: Column, jump: Column) -> Column:
+        return F.when((k + jump <= F.col("_end")) & shown(k + jump), k + jump).otherwise(k)
+
+    # A state that leaves the range before the next one comes: its last instant is found by halving the jumps.
+    jumps = F.array(*[F.lit(1 << bit).cast("bigint") for bit in reversed(range(n.bit_length()))])
+    last = F.when(shown(F.col("_end")), F.col("_end")).otherwise(F.aggregate(jumps, F.col("_b"), further))
+    return spans.where(shown(F.col("_b"))).withColumn("last_k", last).select(
+        F.col("_b").alias("first_k"),
+        "last_k",
+        _instant_of(F.col("_b"), t0, step_seconds).alias("shown_from"),
+        _instant_of(F.col("last_k"), t0, step_seconds).alias("shown_until"),
+        key,
+        *[F.col(f"_r.{c}").alias(c) for c in (tie, ts, *carried)],
     )
+
+
+def latest_at_instants(
+    records: DataFrame,
+    key: str,
+    columns: list[str],
+    t0: dt.datetime,
+    t1: dt.datetime,
+    step_seconds: float,
+    span: Span,
+    ts: str = "timestamp",
+    tie: str = "seq",
+) -> DataFrame:
+    """The newest record of every entity at every refresh instant: ``k, as_of, key, tie, ts, *columns``."""
+    states = latest_intervals(records, key, columns, t0, t1, step_seconds, span, ts, tie)
+    at = states.withColumn("k", F.explode(F.sequence("first_k", "last_k"))).withColumn("as_of", _instant_of(F.col("k"), t0, step_seconds))
+    return at.select("k", "as_of", *states.columns[4:])

@@ -18,7 +18,7 @@ from cityflow.functions.time import Span, in_range, instant, minutes, months
 from cityflow.operators import aggregates as agg
 from cityflow.operators.aggregates import in_window
 from cityflow.operators.layers import latest_counters, latest_parking, latest_stations, latest_traffic
-from cityflow.operators.replay import gauge_history, latest_at_instants, top_history
+from cityflow.operators.replay import gauge_history, latest_intervals, top_history
 
 PANEL_COLUMNS = ("panel", "rank", "name", "value", "band")
 
@@ -155,10 +155,14 @@ def map_history(
     span: Span = months(7),
     show_hidden: bool = False,
 ) -> DataFrame:
-    """The map at every map refresh in ``[t0, t1]``: ``as_of`` plus the columns of :func:`map_overlay`."""
+    """The map at every map refresh in ``[t0, t1]``, one row per entity state.
+
+    ``shown_from`` and ``shown_until`` are the first and last refresh that show it; the
+    columns of :func:`map_overlay` follow.
+    """
     def layer(records, key, value, geometry, cols):
-        at = latest_at_instants(records, key, cols, t0, t1, step_seconds, span)
-        return at.select("as_of", F.col(key).cast("string").alias("entity"), "timestamp", F.col(value).alias("value"), geometry)
+        at = latest_intervals(records, key, cols, t0, t1, step_seconds, span)
+        return at.select("shown_from", "shown_until", F.col(key).cast("string").alias("entity"), "timestamp", F.col(value).alias("value"), geometry)
 
     point = F.array(F.array(F.col("location.lon"), F.col("location.lat"))).alias("coordinates")
     parts = [
@@ -171,7 +175,7 @@ def map_history(
     out = None
     for (number, label, _visible), df in zip(MAP_LAYERS, parts):
         part = df.select(
-            "as_of", F.lit(number).alias("layer"), F.lit(label).alias("label"), "entity", "timestamp",
+            "shown_from", "shown_until", F.lit(number).alias("layer"), F.lit(label).alias("label"), "entity", "timestamp",
             F.col("value").cast("bigint").alias("value"), "coordinates",
         )
         out = part if out is None else out.unionByName(part)

@@ -23,7 +23,7 @@ from cityflow.plans import dashboard as dash
 from cityflow.plans.backfill import store_feed
 from cityflow.plans.feeds import FEEDS
 from cityflow.session import run_folder
-from cityflow.sources.messages import FEED_TABLES, read_messages, table_path
+from cityflow.sources.messages import FEED_TABLES, ingest_span, read_messages, table_path
 from cityflow.sources.tables import read_or_empty
 from cityflow.streaming import feeds as sfeeds
 from cityflow.streaming import latest as slatest
@@ -206,12 +206,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | N
     return refresh_once(spark, load, os.path.join(root, "published"), os.path.join(root, "checkpoint"), now)
 
 
-def map_refresh_history(spark: SparkSession, data_dir: str, hours: float = 1.0, step_seconds: int = 180) -> DataFrame:
-    """The dashboard map at every 180 s refresh over the last ``hours`` of data, one feature set per refresh."""
-    t1 = catalog.latest_ingest_instant(spark, data_dir, "stations", "traffic", "counters", "parking")
-    if t1 is None:
-        t1 = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    t0 = t1 - dt.timedelta(hours=hours)
+def map_refresh_history(spark: SparkSession, data_dir: str, hours: float | None = None, step_seconds: int = 180) -> DataFrame:
+    """The dashboard map at every 180 s refresh since the first ingest, or over the last ``hours``: each entity state with the refreshes that show it."""
+    spans = [s for s in (ingest_span(spark, data_dir, f) for f in FEEDS) if s]
+    first, t1 = (min(lo for lo, _ in spans), max(hi for _, hi in spans)) if spans else (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc),) * 2
+    t0 = first if hours is None else t1 - dt.timedelta(hours=hours)
     span = catalog.MAP_RANGE
-    tables = {f: catalog.records(spark, data_dir, f, t1, catalog.Span(months=span.months, seconds=hours * 3600)) for f in FEEDS}
+    reach = catalog.Span(months=span.months, seconds=(t1 - t0).total_seconds())
+    tables = {f: catalog.records(spark, data_dir, f, t1, reach) for f in FEEDS}
     return dash.map_history(tables["stations"], tables["traffic"], tables["counters"], tables["parking"], t0, t1, step_seconds, span)

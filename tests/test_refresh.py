@@ -8,6 +8,9 @@ import time
 
 from cityflow.plans import catalog
 from cityflow.plans import dashboard as dash
+from cityflow.plans.feeds import FEEDS
+from cityflow.plans.stream_catalog import map_refresh_history
+from cityflow.sources.messages import ingest_span
 from cityflow.streaming.refresh import start_refresh
 from tests.conftest import data_dir
 
@@ -34,3 +37,12 @@ def test_refresh_publishes_panels_and_map(spark, scratch):
     want = dash.panels(tables["stations"], AS_OF)
     assert one.exceptAll(want).count() == 0 and want.exceptAll(one).count() == 0
     assert spark.read.parquet(os.path.join(scratch, "out", "map")).count() > 0
+
+
+def test_map_history_covers_all_data_with_one_row_per_state(spark):
+    data = data_dir("sf0.001")
+    rows = map_refresh_history(spark, data).collect()
+    first = min(ingest_span(spark, data, feed)[0] for feed in FEEDS)
+    assert 0 <= (min(r.shown_from for r in rows).astimezone(dt.timezone.utc) - first).total_seconds() <= 180
+    states = sorted((r.layer, r.entity, r.shown_from, r.shown_until) for r in rows)
+    assert all(a[:2] != b[:2] or a[3] < b[2] for a, b in zip(states, states[1:]))
