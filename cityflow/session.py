@@ -67,3 +67,9 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the work root."""
     return os.path.join(work_root(spark), "cityflow-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself, in whatever file system it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.operators.layers import latest_counters, latest_parking, latest_stations, latest_traffic
 from cityflow.operators.normalise import FeedSpec, accepted
+from cityflow.session import drop_folder
 from cityflow.sources.tables import read_or_empty
 
 LATEST = {
@@ -30,12 +31,6 @@ LATEST = {
 }
 
 
-def _drop_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def start_latest_stream(
     messages: DataFrame,
     spec: FeedSpec,
@@ -66,7 +61,7 @@ def start_latest_stream(
         if batch_id not in written:
             written.append(batch_id)
         while len(written) > max(keep_versions, 1):
-            _drop_folder(spark, os.path.join(table, f"version={written.pop(0)}"))
+            drop_folder(spark, os.path.join(table, f"version={written.pop(0)}"))
 
     return (
         state.writeStream.outputMode("complete")
