@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityflow.session import run_folder
+from cityflow.session import drop_folder, run_folder
 
 # Runs of anything but white space (space, tab, line feed, vertical tab, form feed, carriage return).
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,6 +32,27 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Stored steps of one operator, each deleted once nothing reads it any more.
+
+    ``keep`` stores a step like :func:`stored`. ``drop`` deletes steps by name, and must follow the job
+    that wrote what was computed from them.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folders: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, step: str) -> DataFrame:
+        self.folders[step] = run_folder(self.spark, step)
+        df.write.parquet(self.folders[step])
+        return self.spark.read.schema(df.schema).parquet(self.folders[step])
+
+    def drop(self, *steps: str) -> None:
+        for step in steps:
+            drop_folder(self.spark, self.folders.pop(step))
+
+
 def numbered(rows: DataFrame, group: str, order: list[str], into: str, parts: int = 1024) -> DataFrame:
     """Add ``into``: gapless numbers from 0 within each value of ``group``.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.llm.components import components
-from cityflow.llm.frames import stored
+from cityflow.llm.frames import Steps
 
 # Tokens in the leads of more texts than this are frequent.
 FREQUENT = 32
@@ -133,11 +133,11 @@ def _shared_least(n: Column, percent: int) -> Column:
     return F.least(F.floor((n - least + 1) / 2) + 8, least)
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)``: edges that connect every two sets which may be alike enough."""
+def _candidates(classes: DataFrame, percent: int, steps: Steps) -> DataFrame:
+    """``(a, b)``: edges that connect every two sets which may be alike enough. Keeps the step ``shared-tokens``."""
     tokens = classes.select("id", "n", F.explode("lead").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = stored(tokens.join(counts, "token"), "shared-tokens")
+    shared = steps.keep(tokens.join(counts, "token"), "shared-tokens")
     frequent = shared.where(F.col("texts") > FREQUENT)
     often = frequent.groupBy("id", "n").agg(F.count(F.lit(1)).alias("often"))
 
@@ -213,13 +213,15 @@ def near_duplicate_groups(
     no rows.
     """
     bodies = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("body"))
-    sets = stored(_set_table(bodies, length, percent), "sets")
+    steps = Steps(docs.sparkSession)
+    sets = steps.keep(_set_table(bodies, length, percent), "sets")
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("first"))
     members = sets.select("id", "n", "digest").join(classes.select("digest", "first"), "digest", "left")
-    members = stored(members.select("id", F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("first")), "members")
+    members = steps.keep(members.select("id", F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("first")), "members")
     ours = members.where("id = first and n_shingles > 0").select("id")
-    candidates = components(_candidates(sets.select("id", "n", "lead").join(ours, "id", "left_semi"), percent))
-    found = components(stored(_compare(bodies, candidates, length, percent), "links"))
+    candidates = components(_candidates(sets.select("id", "n", "lead").join(ours, "id", "left_semi"), percent, steps))
+    steps.drop("sets", "shared-tokens")
+    found = components(_compare(bodies, candidates, length, percent))
     return (
         members.join(found, F.col("first") == F.col("node"), "left")
         .select("id", "n_shingles", F.coalesce("component", "first").alias("component_id"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityflow.llm.alignment import align_tokens
 from cityflow.llm.decontamination import find_contamination
 from cityflow.llm.extraction import extract_main_text
 from cityflow.llm.fingerprints import fingerprint_neighbours
@@ -14,6 +17,7 @@ from cityflow.llm.mixing import mix_sources
 from cityflow.llm.near_duplicates import near_duplicate_groups
 from cityflow.llm.repeats import remove_repeated_passages
 from cityflow.llm.sharding import shard_documents
+from cityflow.llm.simhash import simhash_groups
 from cityflow.llm.surrogates import replace_personal_data
 from cityflow.llm.toxicity import score_toxicity
 
@@ -91,3 +95,20 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str, secret:
     """Every document with its personal data replaced by surrogates."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_personal_data(docs, secret).select("row.doc_id", "clean", "replaced")
+
+
+def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every document's three-word runs, and its group among those that differ in at most three bits."""
+    return simhash_groups(_table(spark, data_dir, "documents").select("doc_id", "text")).withColumnRenamed("id", "doc_id")
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document.
+
+    ``tokenizers`` is the folder of their files, by default the one that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    # The rank file holds the same vocabulary as byte_bpe_50k.json and is read by a faster library.
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return align_tokens(docs, *files).withColumnRenamed("id", "doc_id")
