@@ -24,15 +24,24 @@ ISO_INSTANT_TEXT = (
 )
 
 
+def sole_json(text: Column, element: str) -> Column:
+    """Parse text that is one JSON object and nothing else into the map or struct type ``element``; null for anything else.
+
+    The text is parsed as the first of two array elements. The second holds the text's own hash under the
+    key ``own``, which a struct type must have as a string, so text that closes the array early or adds elements is bad JSON.
+    """
+    own = F.xxhash64(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"own":"'), own, F.lit('"}]')), f"array<{element}>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(both) == 2) & (F.get(both, 1)["own"] == own), F.get(both, 0))
+
+
 def json_object(text: Column) -> Column:
     """Parse JSON object text into ``map<string,string>``; null for bad JSON or a non-object.
 
     Nested objects and arrays are kept as their JSON text, strings unquoted,
-    numbers and booleans as written. The text is parsed as the only element of an
-    array, so that anything before or after the object makes it bad JSON.
+    numbers and booleans as written. Anything before or after the object makes it bad JSON.
     """
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(alone) == 1, F.get(alone, 0))
+    return sole_json(text, "map<string,string>")
 
 
 def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:

@@ -67,11 +67,6 @@ def both_outputs(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def with_date(records: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Add ``date``, the UTC calendar date used to partition stored tables."""
-    return records.withColumn("date", utc_date(F.col(ts)))
-
-
 def envelope(messages: DataFrame) -> DataFrame:
     """Project any message source to the ``(seq, ingest_ts, value)`` envelope."""
     return messages.select(

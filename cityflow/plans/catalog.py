@@ -34,6 +34,7 @@ from cityflow.operators.normalise import FeedSpec, accepted, both_outputs, rejec
 from cityflow.plans import backfill as bf
 from cityflow.plans import dashboard as dash
 from cityflow.plans.feeds import ALL_SPECS, FEEDS
+from cityflow.plans.store import stored_records as records
 from cityflow.session import run_folder
 from cityflow.sources import inference, snapshots
 from cityflow.sources.messages import (
@@ -41,7 +42,6 @@ from cityflow.sources.messages import (
     from_micros,
     ingest_span,
     latest_ingest_instant,
-    read_feed_window,
     read_messages,
     read_table,
 )
@@ -69,13 +69,6 @@ def _as_of(spark: SparkSession, data_dir: str, as_of, *feeds: str) -> dt.datetim
     return found or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def records(spark: SparkSession, data_dir: str, feed: str, as_of: dt.datetime | None = None, span: Span | None = None) -> DataFrame:
-    """Accepted records of ``feed`` (with kept raw texts), optionally only those that can fall in range."""
-    spec = FEEDS[feed]
-    msgs = read_feed_window(spark, data_dir, feed, as_of, span) if span is not None else read_messages(spark, data_dir, feed)
-    return accepted(spec.parse(msgs), spec.stored_columns)
-
-
 def _window(spark, data_dir, feed, as_of, span) -> DataFrame:
     return agg.in_window(records(spark, data_dir, feed, as_of, span), as_of, span)
 
@@ -183,8 +176,8 @@ def split_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     published = os.path.join(root, "messages")
     snapshots.as_messages(split).write.parquet(published)
     snapshots.unsplittable_snapshots(snaps).write.parquet(os.path.join(root, "quarantine"))
-    return read_or_empty(spark, published, "snapshot_id bigint, seq bigint, ingest_ts timestamp, value string").select(
-        "snapshot_id", F.col("seq").cast("int").alias("pos"), F.col("ingest_ts").alias("fetched_at"), "value"
+    return read_or_empty(spark, published, "snapshot_id bigint, pos int, seq bigint, ingest_ts timestamp, value string").select(
+        "snapshot_id", "pos", F.col("ingest_ts").alias("fetched_at"), "value"
     )
 
 

@@ -208,14 +208,6 @@ class DashboardResult:
     maps: dict[str, DataFrame]
 
 
-def evaluate_current(stations, traffic, counters, parking, as_of, show_hidden: bool = False, where: Column | None = None) -> DashboardResult:
-    """The current dashboard at ``as_of``: per-panel ranges, latest-per-entity map, optional global filter."""
-    return DashboardResult(
-        panels=panels(stations, as_of, CURRENT, where),
-        maps={"map": map_overlay(stations, traffic, counters, parking, as_of, CURRENT.map, show_hidden, where)},
-    )
-
-
 def evaluate_first(stations, traffic, as_of, span: Span = minutes(9), where: Column | None = None) -> DashboardResult:
     """The earlier dashboard at ``as_of``: one range for all panels, every record on the map."""
     ranges = PanelRanges(gauges=span, percents=span, tables=span, map=span)

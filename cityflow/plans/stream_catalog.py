@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from cityflow.operators.normalise import accepted
 from cityflow.plans import catalog
 from cityflow.plans import dashboard as dash
-from cityflow.plans.backfill import store_feed
 from cityflow.plans.feeds import FEEDS
 from cityflow.session import run_folder
 from cityflow.sources.messages import FEED_TABLES, ingest_span, read_messages, table_path
@@ -187,21 +186,15 @@ def stream_snapshot_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """One refresh of the dashboard from the stored feed tables: the published panel set.
 
-    Stores the feeds, starts the timer-driven refresh on them at ``as_of`` (the
+    Starts the timer-driven refresh on the lasting feed tables at ``as_of`` (the
     newest ingest time by default), and stops it once the panels and the map are
     published. Returns ``as_of`` and the panel columns.
     """
     root = run_folder(spark, "dashboard-refresh")
-    tables = os.path.join(root, "tables")
-    schemas = {}
-    for feed, spec in FEEDS.items():
-        messages = read_messages(spark, data_dir, feed)
-        store_feed(spec, messages, tables)
-        schemas[feed] = accepted(spec.parse(messages), spec.stored_columns).schema
     now = as_of or catalog.latest_ingest_instant(spark, data_dir, *FEEDS) or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
     def load() -> dict[str, DataFrame]:
-        return {f: read_or_empty(spark, sfeeds.stored_path(tables, spec.name), schemas[f]) for f, spec in FEEDS.items()}
+        return {feed: catalog.records(spark, data_dir, feed) for feed in FEEDS}
 
     return refresh_once(spark, load, os.path.join(root, "published"), os.path.join(root, "checkpoint"), now)
 

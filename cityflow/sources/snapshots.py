@@ -15,31 +15,29 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityflow.functions.parsing import parse_once
+from cityflow.functions.parsing import parse_once, sole_json
 from cityflow.functions.time import epoch_micros
 
-_BODY_SCHEMA = "network struct<stations:array<string>>, _corrupt_record string"
+_BODY = "struct<network:struct<stations:array<string>>,own:string>"
 
 SPLIT_COLUMNS = ("snapshot_id", "pos", "fetched_at", "value")
 QUARANTINE_COLUMNS = ("snapshot_id", "target_id", "url", "fetched_at", "status", "reason")
 
 
 def _parsed(snapshots: DataFrame) -> DataFrame:
-    body = F.from_json(F.col("body"), _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return parse_once(snapshots, "_b", body)
+    return parse_once(snapshots, "_b", sole_json(F.col("body"), _BODY))
 
 
 def _split_reason() -> Column:
-    stations = F.col("_b.network.stations")
     ok_status = F.col("status").between(200, 299)
     return (
         F.when(~F.coalesce(ok_status, F.lit(False)), F.lit("status is not 2xx"))
         .when(F.col("body").isNull(), F.lit("null body"))
-        .when(F.col("_b").isNull() | F.col("_b._corrupt_record").isNotNull(), F.lit("body is not a JSON object"))
-        .when(stations.isNull(), F.lit("no network.stations array"))
+        .when(F.col("_b").isNull(), F.lit("body is not a JSON object"))
+        .when(F.col("_b.network.stations").isNull(), F.lit("no network.stations array"))
     )
 
 
@@ -48,13 +46,16 @@ def split_snapshots(snapshots: DataFrame) -> DataFrame:
 
     A snapshot is used when its status is 2xx and its body is a JSON object
     whose ``network.stations`` is an array. A null element becomes ``''``;
-    other elements keep their JSON text. Repeated bodies are all split.
+    other elements keep their JSON text, texts in quotes. Repeated bodies are all split.
     """
-    parsed = _parsed(snapshots).withColumn("_reason", _split_reason())
+    parsed = _parsed(snapshots).withColumn("_reason", _split_reason()).where(F.col("_reason").isNull())
+    # The parsed elements have lost the quotes of those that are texts.
+    elements = F.try_variant_get(F.try_parse_json("body"), "$.network.stations", "array<variant>")
+    texts = F.transform(elements, lambda v: F.when(F.schema_of_variant(v) == "STRING", F.to_json(v)))
     return (
-        parsed.where(F.col("_reason").isNull())
-        .select("snapshot_id", "fetched_at", F.posexplode(F.col("_b.network.stations")).alias("pos", "_elem"))
-        .select("snapshot_id", F.col("pos").cast("int"), "fetched_at", F.coalesce(F.col("_elem"), F.lit("")).alias("value"))
+        parse_once(parsed, "_texts", texts)
+        .select("snapshot_id", "fetched_at", "_texts", F.posexplode(F.col("_b.network.stations")).alias("pos", "_elem"))
+        .select("snapshot_id", F.col("pos").cast("int"), "fetched_at", F.coalesce(F.get("_texts", "pos"), "_elem", F.lit("")).alias("value"))
     )
 
 
@@ -66,14 +67,24 @@ def unsplittable_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def as_messages(split: DataFrame) -> DataFrame:
-    """Split elements as message envelopes: ``snapshot_id, seq, ingest_ts, value``.
+def as_messages(split: DataFrame, first: int = 0) -> DataFrame:
+    """Split elements as message envelopes: ``snapshot_id, pos, seq, ingest_ts, value``.
 
-    ``seq`` is the element's place in its snapshot, so that both together name a
-    message and a replayed split publishes the same messages again. Null elements
-    are published as ``''``, which the normalisers quarantine.
+    ``seq`` numbers the messages from ``first`` without gaps, by day, snapshot and place, so that
+    splitting the same snapshots again publishes the same messages. Days are numbered side by side: no task orders more
+    than the snapshots of one day. Null elements are published as ``''``, which the normalisers quarantine.
     """
-    return split.select("snapshot_id", F.col("pos").cast("bigint").alias("seq"), F.col("fetched_at").alias("ingest_ts"), "value")
+    day = F.floor(F.unix_seconds("fetched_at") / 86_400)
+    before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = split.groupBy(day.alias("day"), F.col("snapshot_id").alias("of"), F.col("fetched_at").alias("at")).agg((F.max("pos") + 1).alias("n"))
+    days = sizes.groupBy(F.col("day").alias("on")).agg(F.sum("n").alias("n"))
+    days = days.select("on", F.coalesce(F.sum("n").over(before(F.lit(0)).orderBy("on")), F.lit(0)).alias("earlier_days"))
+    starts = sizes.select("of", "at", "day", F.coalesce(F.sum("n").over(before("day").orderBy("of", "at")), F.lit(0)).alias("start")).join(
+        days, F.col("day") == F.col("on")
+    )
+    return split.join(starts, (F.col("snapshot_id") == F.col("of")) & (F.col("fetched_at") == F.col("at"))).select(
+        "snapshot_id", "pos", (F.col("earlier_days") + F.col("start") + F.col("pos") + first).alias("seq"), F.col("fetched_at").alias("ingest_ts"), "value"
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -4,8 +4,8 @@ Each micro-batch of new snapshot files is split (a narrow ``posexplode``) and
 written to ``<root>/split`` and the quarantine of unsplittable 2xx snapshots
 to ``<root>/split_quarantine``, partitioned by ``batch_id`` with dynamic
 overwrite, so a restart from the checkpoint neither loses nor repeats rows.
-The published messages under ``<root>/messages`` are numbered by their place in
-the snapshot and feed the station normalisers.
+The published messages under ``<root>/messages`` feed the station normalisers. Each has its own
+number, and those of later micro-batches are higher.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ from cityflow.sources.snapshots import (
 from cityflow.sources.tables import read_or_empty
 
 
+# A micro-batch numbers its messages from its id times two to this power.
+BATCH_BITS = 36
+
+
 def _replace(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -47,7 +51,7 @@ def start_snapshot_split(snapshots: DataFrame, root: str, checkpoint: str, trigg
         split = split_snapshots(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _replace(split, os.path.join(root, "split"), batch_id)
-            _replace(as_messages(split), os.path.join(root, "messages"), batch_id)
+            _replace(as_messages(split, batch_id << BATCH_BITS), os.path.join(root, "messages"), batch_id)
             _replace(unsplittable_snapshots(batch), os.path.join(root, "split_quarantine"), batch_id)
         finally:
             split.unpersist()

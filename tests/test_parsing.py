@@ -57,6 +57,13 @@ def test_json_object_tells_missing_from_null(spark):
     assert [tuple(r) for r in rows] == [(True, False, "12", False), (False, False, None, True), (False, False, None, True), (False, False, None, True)]
 
 
+def test_json_object_takes_nothing_around_the_object(spark):
+    good = ['{"a": 1}', '  {"a": 1} ', '{"a": {"b": [1, 2.0]}}']
+    bad = ['{"a": 1}] junk', '{"a": 1}]', '{"a": 1},{"b": 2}', '{"a": 1},{"own": "x"}]', '{"a": 1} x', "{'a': 1}", "null", "1", "[]", None]
+    rows = _one_column(spark, good + bad).select("t", json_object(F.col("t")).isNull().alias("bad")).collect()
+    assert {r.t for r in rows if r.bad} == set(bad)
+
+
 def test_month_ranges_do_not_depend_on_the_session_time_zone(spark):
     from cityflow.functions.time import instant, range_start, Span
 

@@ -53,6 +53,15 @@ def test_time_window_is_pushed_to_the_scan(spark):
     assert "LessThan(ingest_ts," in text
 
 
+def test_panels_and_layers_read_the_dates_they_need_from_stored_tables(spark):
+    d = data_dir("sf0.01")
+    for df in (catalog.top_free_bikes(spark, d, AS_OF), catalog.latest_stations(spark, d, AS_OF), catalog.gauge_history(spark, d, AS_OF, AS_OF)):
+        text = plan(df)
+        filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+        assert filters and all("(date#" in line for line in filters)
+        assert "from_json" not in text
+
+
 def test_aggregates_combine_before_the_shuffle(spark):
     recs = catalog.records(spark, data_dir("sf0.01"), "stations")
     for df in (layers.latest_stations(recs), agg.sum_by_name(recs, AS_OF, minutes(7))):

@@ -47,10 +47,23 @@ def test_split_counts_statuses_and_null_elements(spark):
     assert quarantined == {8, 9}
 
 
-def test_messages_are_numbered_deterministically(spark):
-    df = _snapshots(spark, [(200, _body([{"id": "a"}, None, {"id": "b"}]))])
-    msgs = snapshots.as_messages(snapshots.split_snapshots(df)).collect()
-    assert sorted((m.snapshot_id, m.seq, m.value == "") for m in msgs) == [(1, 0, False), (1, 1, True), (1, 2, False)]
+def test_elements_keep_their_json_and_bodies_are_whole(spark):
+    elements = [{"a": 12.0}, "x", "", None, 5, '{"a":1}', [1]]
+    rows = [(200, _body(elements)), (200, _body(elements) + "] junk"), (200, _body(elements).replace('"', "'")), (200, "[" + _body(elements) + "]")]
+    df = _snapshots(spark, rows)
+    split = snapshots.split_snapshots(df).collect()
+    values = [r.value for r in sorted(split, key=lambda r: r.pos)]
+    assert {r.snapshot_id for r in split} == {1} and values[3] == "" and "12.0" in values[0]
+    assert [json.loads(v or "null") for v in values] == elements
+    assert {r.snapshot_id for r in snapshots.unsplittable_snapshots(df).collect()} == {2, 3, 4}
+
+
+def test_every_message_has_its_own_number(spark):
+    df = _snapshots(spark, [(200, _body([{"id": "a"}, None, {"id": "b"}])), (200, _body([])), *[(200, _body([{"id": "c"}]))] * 400])
+    split = snapshots.split_snapshots(df)
+    msgs = snapshots.as_messages(split, 100).collect()
+    assert [m.seq for m in sorted(msgs, key=lambda m: (m.snapshot_id, m.pos))] == list(range(100, 503))
+    assert sorted(snapshots.as_messages(split.orderBy(F.rand(3)), 100).collect()) == sorted(msgs)
 
 
 def test_due_polls_and_fetch_with_stub(spark):
