@@ -18,6 +18,9 @@ UTM_K0 = 0.9996
 UTM_FALSE_EASTING = 500000.0
 UTM_FALSE_NORTHING_SOUTH = 10000000.0
 
+# Radius in metres of the sphere that distances are measured on.
+EARTH_RADIUS = 6_371_000.0
+
 # Valid UTM ranges: easting in [100000, 1000000), northing in [0, 10000000].
 EASTING_MIN, EASTING_MAX = 100000.0, 1000000.0
 NORTHING_MIN, NORTHING_MAX = 0.0, 10000000.0
@@ -132,6 +135,33 @@ def parse_first_two(text: Column) -> tuple[Column, Column]:
     return tuple(F.regexp_extract(text, pattern, i).try_cast("double") for i in (1, 2))
 
 
+def line_touches_box(line: Column, min_lon: float, max_lon: float, min_lat: float, max_lat: float) -> Column:
+    """True when a polyline ``[[x, y], ...]`` shares a point with the box, edges included; false for an empty or null line.
+
+    A segment touches the box if their extents overlap in both directions and the box's
+    corners don't all lie on one side of the segment's line.
+    """
+
+    def touches(p: Column, q: Column) -> Column:
+        (x, y), (u, v) = (F.get(p, 0), F.get(p, 1)), (F.get(q, 0), F.get(q, 1))
+        sides = [(u - x) * (b - y) - (v - y) * (a - x) for a in (min_lon, max_lon) for b in (min_lat, max_lat)]
+        return (
+            (F.greatest(x, u) >= min_lon) & (F.least(x, u) <= max_lon) & (F.greatest(y, v) >= min_lat) & (F.least(y, v) <= max_lat)
+            & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
+        )
+
+    # The first vertex is joined to itself, so that a line of one vertex counts as a point.
+    segments = F.transform(line, lambda q, i: touches(F.get(line, F.greatest(i - 1, F.lit(0))), q))
+    return F.coalesce(F.exists(segments, lambda t: t), F.lit(False))
+
+
+def metres_between(lon: Column, lat: Column, other_lon: Column, other_lat: Column) -> Column:
+    """Great-circle distance in metres on a sphere of radius 6,371 km."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    h = half(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half(lon, other_lon)
+    return 2 * EARTH_RADIUS * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
+
+
 def point_text(lat: Column, lon: Column) -> Column:
     """The index's geo-point text ``"lat,lon"``, each a round-tripping decimal rendering."""
     return F.concat(lat.cast("string"), F.lit(","), lon.cast("string"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.functions.geo import line_touches_box
 from cityflow.functions.time import Span
 from cityflow.operators.aggregates import in_window
 from cityflow.operators.latest import latest_per_key
@@ -97,3 +98,10 @@ def traffic_state_layer(layer: DataFrame) -> DataFrame:
 def in_viewport(layer: DataFrame, min_lon: float, max_lon: float, min_lat: float, max_lat: float) -> DataFrame:
     """Rows of a point layer whose ``lon``/``lat`` lie in the box, bounds inclusive."""
     return layer.where(F.col("lon").between(min_lon, max_lon) & F.col("lat").between(min_lat, max_lat))
+
+
+def in_area(records: DataFrame, min_lon: float, max_lon: float, min_lat: float, max_lat: float) -> DataFrame:
+    """Stored records whose point lies in the box, or whose polyline shares a point with it, bounds inclusive."""
+    if "coordinates" in records.schema["location"].dataType.names:
+        return records.where(line_touches_box(F.col("location.coordinates"), min_lon, max_lon, min_lat, max_lat))
+    return records.where(F.col("location.lon").between(min_lon, max_lon) & F.col("location.lat").between(min_lat, max_lat))

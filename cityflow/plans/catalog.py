@@ -54,6 +54,8 @@ FIRST_DASHBOARD_RANGE = minutes(9)
 REFRESH_SECONDS = 300
 # Default viewport: the saved map's centre (-0.32358, 39.47452) +/- 0.1 deg lon, +/- 0.05 deg lat.
 VIEWPORT = (-0.42358, -0.22358, 39.42452, 39.52452)
+# Default area filter: the part of the city that the saved map shows, as minimum and maximum longitude, then latitude.
+AREA = (-0.44458, -0.20258, 39.42956, 39.51945)
 RATE_LIMIT_ROWS = 10_000
 
 
@@ -429,6 +431,18 @@ def map_overlay(spark: SparkSession, data_dir: str, as_of=None, span: Span = MAP
     )
 
 
+def filtered_dashboard(spark: SparkSession, data_dir: str, as_of=None, box=AREA) -> DataFrame:
+    """The whole dashboard with one map-area filter: panels and layers count only records inside the area.
+
+    ``as_of`` defaults to the newest stored time stamp of any feed.
+    """
+    if as_of is None:
+        newest = [records(spark, data_dir, f).agg(F.max(F.unix_micros("timestamp"))).first()[0] for f in FEEDS]
+        as_of = from_micros(max((t for t in newest if t is not None), default=0))
+    as_of = to_datetime(as_of)
+    return dash.dashboard_in_area({f: records(spark, data_dir, f, as_of, MAP_RANGE) for f in FEEDS}, as_of, box)
+
+
 # ---------------------------------------------------------------------------
 # exports
 # ---------------------------------------------------------------------------

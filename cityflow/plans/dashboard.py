@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cityflow.functions.time import Span, in_range, instant, minutes, months
 from cityflow.operators import aggregates as agg
 from cityflow.operators.aggregates import in_window
-from cityflow.operators.layers import latest_counters, latest_parking, latest_stations, latest_traffic
+from cityflow.operators.layers import in_area, latest_counters, latest_parking, latest_stations, latest_traffic
 from cityflow.operators.replay import gauge_history, latest_intervals, top_history
 
 PANEL_COLUMNS = ("panel", "rank", "name", "value", "band")
@@ -144,6 +144,21 @@ def map_overlay(
     return out
 
 
+def dashboard_in_area(tables: dict[str, DataFrame], as_of, box: tuple[float, float, float, float], ranges: PanelRanges = CURRENT) -> DataFrame:
+    """All panels and map features that the records of an area give, as one result set.
+
+    The area filter comes first, so an entity that left the area shows its newest record inside. Map features have their
+    layer's label as ``panel`` and their entity as ``name``; panels have no ``timestamp`` and ``coordinates``.
+    """
+    inside = {feed: in_area(records, *box) for feed, records in tables.items()}
+    features = map_overlay(inside["stations"], inside["traffic"], inside["counters"], inside["parking"], as_of, ranges.map)
+    shown = panels(inside["stations"], as_of, ranges)
+    return features.select(
+        F.col("label").alias("panel"), F.lit(None).cast("int").alias("rank"), F.col("entity").alias("name"),
+        F.col("value").cast("double").alias("value"), F.lit(None).cast("int").alias("band"), "timestamp", "coordinates",
+    ).unionByName(shown, allowMissingColumns=True)
+
+
 def map_history(
     stations: DataFrame,
     traffic: DataFrame,
