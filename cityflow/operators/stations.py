@@ -92,6 +92,7 @@ def parse_stations(messages: DataFrame, stamp: str = "ingest") -> DataFrame:
         strict_integer(raw(extra, "uid")).alias("uid"),
         F.struct(lon.alias("lon"), lat.alias("lat")).alias("location"),
         raw(obj, "timestamp").alias("modified_text"),
+        strict_integer(raw(extra, "slots")).alias("slots"),
     )
 
 
@@ -99,7 +100,7 @@ STATIONS = FeedSpec(
     name="stations",
     parse=lambda df: parse_stations(df, "ingest"),
     record_columns=INGEST_TIME_COLUMNS,
-    kept_texts=("modified_text",),
+    kept_texts=("modified_text", "slots"),
     key="id",
 )
 

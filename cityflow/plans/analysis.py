@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityflow.functions.time import utc_date
+from cityflow.operators.layers import latest_counters, latest_stations
+from cityflow.operators.nearest import nearest_place
 from cityflow.plans.catalog import records
 from cityflow.plans.feeds import FEEDS
 from cityflow.sources.messages import read_messages
@@ -83,3 +85,52 @@ def availability_by_hour(readings: DataFrame) -> DataFrame:
 def station_availability_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each station had no bikes or no free docks, by weekday and hour."""
     return availability_by_hour(records(spark, data_dir, "stations"))
+
+
+def counter_readings(counters: DataFrame) -> DataFrame:
+    """Each counter's readings, by the source's time: of several at one instant the one with the greatest ``seq``."""
+    return counters.groupBy("punto_medida", "modified").agg(F.max(F.struct("seq", "intensidad")).alias("r")).select(
+        "punto_medida", "modified", "r.intensidad"
+    )
+
+
+def new_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each bicycle counter is, and how far away its nearest bike-share station lies, to find places for new stations."""
+    counters = records(spark, data_dir, "counters")
+    places = latest_counters(counters).select("punto_medida", "lon", "lat")
+    busy = counter_readings(counters).groupBy("punto_medida").agg(F.count(F.lit(1)).alias("readings"), F.avg("intensidad").alias("cyclists"))
+    stations = latest_stations(records(spark, data_dir, "stations")).select(F.col("id").alias("station_id"), "lon", "lat")
+    near = nearest_place(places, "punto_medida", stations, "station_id")
+    return places.join(busy, "punto_medida").join(near, "punto_medida", "left").select(
+        "punto_medida", "lon", "lat", "readings", "cyclists", "station_id", "metres"
+    )
+
+
+def outages(readings: DataFrame, shows: Column, docks: Column) -> DataFrame:
+    """``(id, began, ended, docks)``: the longest unbroken runs of each station's readings for which ``shows`` holds.
+
+    A run ends at the first later reading for which it doesn't; ``ended`` is null if there is none. ``docks`` is the greatest in the run.
+    Readings are put in order within each day, and a day's runs join those of the next day that has any readings, so a
+    station's whole history never meets in one task. Readings for which ``shows`` is null are skipped.
+    """
+    known = readings.select("id", F.col("modified").alias("at"), shows.alias("shows"), docks.alias("docks")).where("shows IS NOT NULL")
+    known = known.withColumn("day", utc_date(F.col("at")))
+    in_day = Window.partitionBy("id", "day").orderBy("at")
+    changed = known.withColumn("new", F.coalesce(F.col("shows") != F.lag("shows").over(in_day), F.lit(True)).cast("int"))
+    runs = changed.withColumn("run", F.sum("new").over(in_day)).groupBy("id", "day", "run", "shows").agg(F.min("at").alias("began"), F.max("docks").alias("docks"))
+    # From here on a station has one row per day and change.
+    over_days = Window.partitionBy("id").orderBy("began")
+    joined = runs.withColumn("new", F.coalesce(F.col("shows") != F.lag("shows").over(over_days), F.lit(True)).cast("int"))
+    whole = joined.withColumn("run", F.sum("new").over(over_days)).groupBy("id", "run", "shows").agg(F.min("began").alias("began"), F.max("docks").alias("docks"))
+    return whole.withColumn("ended", F.lead("began").over(over_days)).where("shows").select("id", "began", "ended", "docks")
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a station was closed, or had fewer bikes and free docks than it has docks."""
+    stations = records(spark, data_dir, "stations").where("id IS NOT NULL AND modified IS NOT NULL")
+    fields = ["empty_slots", "free_bikes", "status", "slots"]
+    readings = stations.groupBy("id", "modified").agg(F.max(F.struct("seq", *fields)).alias("r")).select("id", "modified", "r.*")
+    missing = F.col("slots") - F.col("empty_slots") - F.col("free_bikes")
+    closed = outages(readings, F.col("status") == "CLOSED", F.lit(None).cast("long"))
+    broken = outages(readings, missing > 0, missing)
+    return closed.withColumn("fault", F.lit("closed")).unionByName(broken.withColumn("fault", F.lit("docks"))).select("id", "fault", "began", "ended", "docks")
