@@ -183,31 +183,46 @@ def split_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_snapshots_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots straight to stored station records: split and normalise in one job.
+def store_snapshots(spark: SparkSession, snaps: DataFrame, root: str) -> DataFrame:
+    """Split snapshots, store their accepted station records under ``root`` and return them.
 
-    Elements are normalised like station messages with ``fetched_at`` as the
-    ingest time and are identified by ``snapshot_id, pos``. Accepted records
-    are stored by date; rejected elements and unsplittable 2xx snapshots are
-    quarantined.
+    Rejected elements and unsplittable 2xx snapshots are quarantined there, too.
     """
-    snaps = read_table(spark, data_dir, "station_snapshots")
-    root = run_folder(spark, "ingest-snapshots")
     spec = ALL_SPECS["stations"]
     # The element's own place serves as its message number, so that ids of any size come back unchanged.
     elements = snapshots.split_snapshots(snaps).where("value != ''")
     parsed = spec.parse(elements.select(F.struct("snapshot_id", "pos").alias("seq"), F.col("fetched_at").alias("ingest_ts"), "value"))
-    fields = [c for c in spec.record_columns if c != "seq"]
-    both = both_outputs(parsed, spec).select(
-        F.col("seq.snapshot_id").alias("snapshot_id"),
-        F.col("seq.pos").alias("pos"),
-        "*",
-    )
+    both = both_outputs(parsed, spec).select(F.col("seq.snapshot_id").alias("snapshot_id"), F.col("seq.pos").alias("pos"), "*")
     bf.write_partitioned(both, os.path.join(root, "stations"), ("kind", "date"))
     snapshots.unsplittable_snapshots(snaps).write.parquet(os.path.join(root, "snapshot_quarantine"))
-    stations_path = bf.stored_path(root, "stations")
-    out = both.drop("kind", "date")
-    return read_or_empty(spark, stations_path, out.schema).select("snapshot_id", "pos", *fields)
+    fields = [c for c in spec.record_columns if c != "seq"]
+    return read_or_empty(spark, bf.stored_path(root, "stations"), both.drop("kind", "date").schema).select("snapshot_id", "pos", *fields)
+
+
+def ingest_snapshots_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots straight to stored station records: split and normalise in one job.
+
+    Elements are normalised like station messages with ``fetched_at`` as the
+    ingest time and are identified by ``snapshot_id, pos``.
+    """
+    return store_snapshots(spark, read_table(spark, data_dir, "station_snapshots"), run_folder(spark, "ingest-snapshots"))
+
+
+def ingest_recorded_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The poller run on recorded answers, and the station records stored from what it lands, one row per exchange."""
+    root = run_folder(spark, "recorded-polls")
+    polled = os.path.join(root, "polls")
+    snapshots.poll_recorded(read_table(spark, data_dir, "http_exchanges"), read_table(spark, data_dir, "poll_targets")).write.parquet(polled)
+    polls = spark.read.parquet(polled)
+    landed = os.path.join(root, "snapshots")
+    polls.where("outcome = 'landed'").select(
+        F.col("exchange_id").alias("snapshot_id"), "target_id", "url", "fetched_at", "status", "body"
+    ).write.parquet(landed)
+    stored = store_snapshots(spark, spark.read.parquet(landed), root).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = F.when(F.col("outcome") == "landed", F.coalesce("n", F.lit(0)).cast("bigint"))
+    return polls.join(stored, F.col("exchange_id") == F.col("snapshot_id"), "left").select(
+        "exchange_id", "outcome", "status", "fetched_at", "body", counts.alias("stored")
+    )
 
 
 def fetch_station_snapshots(spark: SparkSession, data_dir: str, at: dt.datetime | None = None, network: str = "city") -> DataFrame:

@@ -17,13 +17,14 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cityflow.functions.time import Span, epoch_micros, range_start_py
 from cityflow.operators.normalise import accepted
+from cityflow.plans.compaction import current_rows, finished_dates, merge_finished_dates
 from cityflow.plans.feeds import FEEDS
 from cityflow.session import run_folder
 from cityflow.sources.messages import FEED_TABLES, MESSAGE_SCHEMA, from_micros, table_path
-from cityflow.sources.tables import read_or_empty, stored_path
 from cityflow.streaming.feeds import start_feed_stream
 from cityflow.streaming.sources import message_stream, table_location
 
@@ -61,16 +62,31 @@ def take_in(spark: SparkSession, data_dir: str, feed: str) -> str:
     return root
 
 
+def stored_schema(spark: SparkSession, feed: str) -> StructType:
+    """The columns of a feed's stored table."""
+    spec = FEEDS[feed]
+    return accepted(spec.parse(spark.createDataFrame([], MESSAGE_SCHEMA)), spec.stored_columns).schema
+
+
 def stored_records(spark: SparkSession, data_dir: str, feed: str, as_of=None, span: Span | None = None) -> DataFrame:
     """Accepted records of ``feed`` with the texts kept for exports, up to date with its message table.
 
     With ``as_of`` and ``span``, only the dates that the range ``[as_of - span, as_of]`` touches are read.
     """
     spec = FEEDS[feed]
-    root = take_in(spark, data_dir, feed)
-    schema = accepted(spec.parse(spark.createDataFrame([], MESSAGE_SCHEMA)), spec.stored_columns).schema
-    records = read_or_empty(spark, stored_path(root, spec.name), schema.add("date", "date"))
+    records = current_rows(spark, take_in(spark, data_dir, feed), spec, stored_schema(spark, feed))
     if span is not None:
         first, last = (F.lit(t.date()) for t in (range_start_py(as_of, span), from_micros(epoch_micros(as_of))))
         records = records.where(F.col("date").between(first, last))
     return records.select(*spec.stored_columns)
+
+
+def compact_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of every feed's finished dates; the rows and data files that each such date has afterwards."""
+    out = None
+    for feed, spec in FEEDS.items():
+        root, schema = take_in(spark, data_dir, feed), stored_schema(spark, feed)
+        merge_finished_dates(spark, root, spec, schema)
+        part = finished_dates(spark, root, spec, schema)
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -231,3 +231,51 @@ def land_snapshots(responses: DataFrame) -> DataFrame:
     return responses.select(
         sid.alias("snapshot_id"), "target_id", "url", "fetched_at", "status", "content_type", "headers", "body", "error"
     )
+
+
+# The responses to one request, in order.
+ANSWERS = "array<struct<url:string,connect_ms:int,read_ms:int,status:int,headers:array<struct<name:string,value:string>>,body:string>>"
+
+
+def _answered(answers: Column, connect_s: Column, read_s: Column, follow: Column) -> Column:
+    """Walk along a request's recorded answers as the poller would: ``struct<outcome, status, body, waited_ms, open>``."""
+    start = F.struct(
+        F.lit("connect_timeout").alias("outcome"), F.lit(None).cast("int").alias("status"), F.lit(None).cast("string").alias("body"),
+        F.lit(0).cast("bigint").alias("waited_ms"), F.lit(True).alias("open"),
+    )
+
+    def step(so_far: Column, answer: Column) -> Column:
+        connected = F.coalesce(answer["connect_ms"] <= connect_s * 1000, F.lit(False))
+        answered = F.coalesce((answer["read_ms"] <= read_s * 1000) & answer["status"].isNotNull(), F.lit(False))
+        named = F.exists(answer["headers"], lambda h: F.coalesce((F.lower(h["name"]) == "location") & (h["value"] != ""), F.lit(False)))
+        landed = connected & answered
+        now = F.struct(
+            F.when(~connected, F.lit("connect_timeout")).when(~answered, F.lit("read_timeout")).otherwise(F.lit("landed")).alias("outcome"),
+            F.when(landed, answer["status"]).alias("status"),
+            F.when(landed, answer["body"]).alias("body"),
+            F.when(landed, so_far["waited_ms"] + answer["connect_ms"] + answer["read_ms"]).otherwise(F.lit(0)).cast("bigint").alias("waited_ms"),
+            F.coalesce(landed & follow & answer["status"].between(300, 399) & named, F.lit(False)).alias("open"),
+        )
+        return F.when(so_far["open"], now).otherwise(so_far)
+
+    return F.aggregate(F.coalesce(answers, F.from_json(F.lit("[]"), ANSWERS)), start, step)
+
+
+def poll_recorded(exchanges: DataFrame, targets: DataFrame) -> DataFrame:
+    """What the poller makes of recorded exchanges: ``exchange_id, target_id, url, outcome, status, fetched_at, body``.
+
+    A request is ``not_polled`` if its target is unknown or switched off, or if it isn't due, at a multiple of the target's period. Its
+    answers are taken in order: a connection or a response that is later than the target's limit, or never comes, ends it as
+    ``connect_timeout`` or ``read_timeout``. A redirect that names an address goes on to the next answer where the target
+    follows redirects. The last answer taken has ``landed``, whatever its status, after all waits.
+    """
+    set_up = targets.where("enabled").select(F.col("target_id").alias("of"), "period_s", "connect_timeout_s", "read_timeout_s", "follow_redirects")
+    due = F.coalesce(F.pmod(F.unix_micros("requested_at"), F.col("period_s").cast("bigint") * 1_000_000) == 0, F.lit(False))
+    asked = exchanges.join(set_up, F.col("target_id") == F.col("of"), "left").withColumn("due", due)
+    walked = parse_once(asked, "_a", F.when(F.col("due"), _answered(F.col("answers"), F.col("connect_timeout_s"), F.col("read_timeout_s"), F.col("follow_redirects"))))
+    landed = F.col("_a.outcome") == "landed"
+    fetched = F.timestamp_micros(F.unix_micros("requested_at") + F.col("_a.waited_ms") * 1000)
+    return walked.select(
+        "exchange_id", "target_id", "url", F.coalesce("_a.outcome", F.lit("not_polled")).alias("outcome"),
+        "_a.status", F.when(landed, fetched).alias("fetched_at"), "_a.body",
+    )

@@ -7,7 +7,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from cityflow.plans import catalog
 from cityflow.sources import snapshots
+from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 SCHEMA = "snapshot_id bigint, target_id bigint, url string, fetched_at timestamp, status int, content_type string, body string"
@@ -147,3 +149,49 @@ def test_elements_keep_large_snapshot_ids(spark, scratch):
     spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "station_snapshots.parquet"))
     out = catalog.ingest_snapshots_to_stations(spark, scratch).collect()
     assert sorted((r.snapshot_id, r.pos) for r in out) == [(big, 0), (big, 1)]
+
+
+def test_recorded_answers_are_taken_as_the_poller_would(spark):
+    ok = (10, 20, 200, [], "page")
+
+    def moved(to="https://b", name="Location"):
+        return (10, 20, 301, [(name, to)], "moved")
+
+    cases = {
+        "plain": ([ok], 1, 0, ("landed", 200, "page", 30)),
+        "redirect": ([moved(), moved(name="LOCATION"), ok], 1, 0, ("landed", 200, "page", 90)),
+        "redirect to nowhere": ([moved("")], 1, 0, ("landed", 301, "moved", 30)),
+        "redirect not followed": ([moved(), ok], 2, 0, ("landed", 301, "moved", 30)),
+        "last redirect": ([moved()], 1, 0, ("landed", 301, "moved", 30)),
+        "just in time": ([(5000, 15000, 503, None, None)], 1, 0, ("landed", 503, None, 20000)),
+        "late": ([(5001, 1, 200, [], "x")], 1, 0, ("connect_timeout", None, None, None)),
+        "slow": ([moved(), (1, 15001, 200, [], "x")], 1, 0, ("read_timeout", None, None, None)),
+        "never connects": ([(None, None, None, None, None)], 1, 0, ("connect_timeout", None, None, None)),
+        "never answers": ([(5, None, None, None, None)], 1, 0, ("read_timeout", None, None, None)),
+        "no status": ([(5, 5, None, None, "x")], 1, 0, ("read_timeout", None, None, None)),
+        "no answer": ([], 1, 0, ("connect_timeout", None, None, None)),
+        "null answer": ([moved(), None], 1, 0, ("connect_timeout", None, None, None)),
+        "switched off": ([ok], 3, 0, ("not_polled", None, None, None)),
+        "unknown": ([ok], 9, 0, ("not_polled", None, None, None)),
+        "not due": ([ok], 1, 150, ("not_polled", None, None, None)),
+    }
+    t = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
+    rows = [
+        (i, target, "https://a", t + dt.timedelta(seconds=late), [a and ("https://a", *a) for a in answers])
+        for i, (answers, target, late, _) in enumerate(cases.values())
+    ]
+    exchanges = spark.createDataFrame(rows, f"exchange_id bigint, target_id bigint, url string, requested_at timestamp, answers {snapshots.ANSWERS}")
+    targets = spark.createDataFrame(
+        [(1, 300, 5, 15, True, True), (2, 300, 5, 15, False, True), (3, 300, 5, 15, True, False)],
+        "target_id bigint, period_s int, connect_timeout_s int, read_timeout_s int, follow_redirects boolean, enabled boolean",
+    )
+    got = {r.exchange_id: r for r in snapshots.poll_recorded(exchanges, targets).withColumn("us", F.unix_micros("fetched_at")).collect()}
+    start = int(t.timestamp() * 1000)
+    found = {name: (got[i].outcome, got[i].status, got[i].body, got[i].us and got[i].us // 1000 - start) for i, name in enumerate(cases)}
+    assert found == {name: want for name, (*_, want) in cases.items()}
+
+
+def test_recorded_polls_store_what_their_snapshots_hold(spark):
+    rows = catalog.ingest_recorded_polls(spark, data_dir("sf0.01")).collect()
+    assert {r.outcome for r in rows if r.stored is None} <= {"not_polled", "connect_timeout", "read_timeout"}
+    assert any(r.stored for r in rows) and all(not r.stored for r in rows if r.status != 200)
