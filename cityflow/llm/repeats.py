@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -31,6 +32,8 @@ SENTENCE_END = re.compile(
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: so many characters count as a word.
 UNSPACED, WORD_CHARACTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff", 3
 UNSPACED_CHARACTER, PIECE = re.compile(f"[{UNSPACED}]"), re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+# Texts whose passages a task holds at once.
+PORTION = 100
 # The most frequent passages are spread over many tasks; any other has less than a thousandth of all rows.
 COMMON, SPREAD = 1000, 200
 
@@ -142,12 +145,21 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     table gives no rows.
     """
 
-    @F.pandas_udf("array<struct<digest:binary,start:int,end:int>>")
-    def digests_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: passage_digests(t, least_words))
-
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), PORTION):
+                some = batch.slice(i, PORTION)
+                found = [passage_digests(t, least_words) for t in some.column("text").to_pylist()]
+                owner = [at for at, passages_of in enumerate(found) for _ in passages_of]
+                columns = list(zip(*[p for passages_of in found for p in passages_of])) or [[], [], []]
+                kinds = pa.binary(), pa.int32(), pa.int32()
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("key").take(pa.array(owner, pa.int64())), *map(pa.array, columns, kinds)], ["key", "digest", "start", "end"]
+                )
+
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     place = F.struct(F.col("key").isNull().alias("last"), "key", "start", "end")
-    units = docs.select(F.col(key).alias("key"), F.inline(digests_of(F.col(text))))
+    units = texts.mapInArrow(digests, f"key {texts.schema['key'].dataType.simpleString()}, digest binary, start int, end int")
     counted = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     repeated = stored(counted.where("n > 1"), "repeated-passages")
     common = F.broadcast(repeated.orderBy(F.desc("n"), "digest").limit(COMMON).select("digest", F.lit(True).alias("common")))

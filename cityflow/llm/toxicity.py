@@ -11,7 +11,9 @@ table of character subsequences, with which a word costs a few lookups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,8 @@ LANDMARKS = 300
 ROUNDS = 7
 # Price of a word on the wrong side, once for each text that it stands for up to a limit: words of one text alone bend little.
 COST, MOST_OFTEN = 5.0, 20
-# Bounds of the training sample, in labelled texts and in characters of a text that may be in it.
-SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20_000
+# Labelled texts that the machine is trained on, at most.
+SAMPLE_ROWS = 6000
 # Words of a text whose margins count by themselves.
 WORST = 3
 # Words whose margins a task remembers at once.
@@ -130,6 +132,11 @@ class ToxicWords:
         self.blend = np.zeros(WORST + 2)
         self.known: dict[str, float] = {}
 
+    def trained(self) -> ToxicWords:
+        """The same model without the words that it remembers."""
+        self.known = {}
+        return self
+
     def worst(self, texts: list[set[str]]) -> np.ndarray:
         """For each text the highest margins of its words, falling, and the share of words over the threshold."""
         new = list(set().union(*texts) - self.known.keys())
@@ -195,8 +202,11 @@ def typical_beginnings(pool: list[str], toxic: WordSets, clean: WordSets) -> np.
     return odds
 
 
-def learn(texts: list[str | None], toxic: list[int], seed: int = 7) -> ToxicWords:
-    """Train on whole labelled texts. With one label only, every text gets that label's share as its score."""
+def learn(texts: Iterable[str | None], toxic: list[int], seed: int = 7) -> ToxicWords:
+    """Train on whole labelled texts, which are read once. With one label only, every text gets that label's share as its score.
+
+    ``toxic`` may still grow while the texts are read.
+    """
     words = [bare_words(t) for t in texts]
     bad, good = ([w for w, y in zip(words, toxic) if y == label and w] for label in (1, 0))
     base = (sum(toxic) + 0.5) / (len(toxic) + 2)
@@ -238,23 +248,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """Learn from the labelled documents and score all documents.
 
     ``labels`` holds the rows to learn from. Of these, at most ``SAMPLE_ROWS``
-    documents of up to ``SAMPLE_CHARS`` characters are used, drawn by a hash of the
-    key. Returns ``row`` (the whole input row) and ``score`` (0 to 1), from the text
+    documents are used, drawn by a hash of the
+    key, and one task trains on them. Returns ``row`` (the whole input row) and ``score`` (0 to 1), from the text
     alone. Null and wordless texts get the share of toxic texts in the sample. Without any label, all
     scores are 0.5 at most; an empty table gives no rows.
     """
-    marks = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("marked")).agg(F.max(F.col(label).cast("int")).alias("label"))
-    drawn = marks.orderBy(F.xxhash64("marked"), "marked").limit(SAMPLE_ROWS)
-    sample = (
-        docs.join(F.broadcast(drawn), F.col(key) == F.col("marked"))
-        .where(F.length(text) <= SAMPLE_CHARS)
-        .select(F.col(text).alias("text"), "label", "marked")
-        .collect()
-    )
-    sample.sort(key=lambda r: (r.marked, r.text))
-    model = learn([r.text for r in sample], [int(r.label > 0) for r in sample])
-    del sample
-    model.known = {}
+    known = labels.select(F.col(key).alias("marked"), F.col(label).cast("int").alias("mark")).where("marked IS NOT NULL AND mark IS NOT NULL")
+    drawn = known.groupBy("marked").agg(F.max("mark").alias("mark")).orderBy(F.xxhash64("marked"), "marked").limit(SAMPLE_ROWS)
+    sample = docs.select(F.col(key).alias("of"), F.col(text).alias("text")).join(F.broadcast(drawn), F.col("of") == F.col("marked"))
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        toxic: list[int] = []
+
+        def texts() -> Iterator[str | None]:
+            for batch in batches:
+                toxic.extend((batch["mark"] > 0).astype(int))
+                yield from batch["text"]
+
+        yield pd.DataFrame({"model": [zlib.compress(pickle.dumps(learn(texts(), toxic).trained()), 1)]})
+
+    ordered = sample.select("marked", "text", "mark").repartition(1).sortWithinPartitions("marked", "text").select("text", "mark")
+    trained = ordered.mapInPandas(train, "model binary").collect()
+    model = pickle.loads(zlib.decompress(trained[0].model)) if trained else learn([], [])
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -22,7 +22,7 @@ from cityflow.llm.near_duplicates import near_duplicate_groups
 from cityflow.llm.repeats import cut_out, passage_digests, passages, remove_repeated_passages
 from cityflow.llm.sharding import shard_documents
 from cityflow.llm.surrogates import replace_personal_data
-from cityflow.llm.toxicity import bare_words, learn
+from cityflow.llm.toxicity import bare_words, learn, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, shard string, row string, id long"
 WORDS = "river stone cloud window garden letter market silver winter bridge candle forest harbour island jacket kettle".split()
@@ -244,3 +244,17 @@ def test_toxic_words_are_learnt_through_gaps():
     odd = model.score([bare_words("you blor.gface"), bare_words("a river garden"), bare_words(None)])
     assert odd[0] > odd[1] and 0 <= odd[2] <= 1
     assert learn([], []).score([set()])[0] <= 0.5
+
+
+def test_scores_come_from_texts_alone(spark, empty):
+    """The documents have columns named like those of the labels; some texts are null, empty or very long."""
+    make = lambda i: prose(i, 60) + (" you moronic fool" if i % 3 == 0 else "")
+    rows = [(i, make(i), "a", i % 2, "b") for i in range(300)] + [(900, None, "a", 1, "b"), (901, "", "a", 1, "b"), (902, prose(5, 30_000), "a", 1, "b"), (None, make(0), "a", 0, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, marked string, toxic int, mark string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(902, 0), (None, 1), (5, None)], "doc_id long, toxic int")
+    scores = {r.row.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
+    assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores.values())
+    assert all((scores[i] >= 0.5) == (i % 3 == 0) for i in range(200, 300))
+    assert scores[900] == scores[901] < 0.5 and scores[902] < 0.5 and scores[None] >= 0.5
+    assert score_toxicity(empty, labels).count() == 0
+    assert all(r.score <= 0.5 for r in score_toxicity(docs, labels.limit(0)).collect())
