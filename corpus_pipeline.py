@@ -27,23 +27,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Of each group linked by 80 % of their five-word runs, the document with the lowest id. Rows without an id stay."""
     groups = near_duplicate_groups(docs)
     copies = groups.where("id != component_id").select(F.col("id").alias("copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than 5 % of the words repeat 13-word passages of the ``benchmark`` table."""
+    """Documents of which less than 5 % of the words repeat 13-word passages of the ``benchmark`` table. Texts without words stay."""
     found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as a 5:2:1 mix of the sources takes it."""
+    """Each document as often as a 5:2:1 mix of the sources takes it. Texts without words count as empty, and a null source is one of its own."""
     mixed = mix_sources(docs, word_count(F.col("text")))
     return mixed.select("row", F.explode("places")).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each row with its shard of 16 and its place there, to be written by shard."""
+    """Each row with its shard of 16 and its place there, to be written by shard. Rows without an id or text get a shard, too."""
     others = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     return shard_documents(docs).select(*[F.col("row")[c].alias(c) for c in others], "shard", "slot")
 
