@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cityflow.functions.time import utc_date
 from cityflow.operators.layers import latest_counters, latest_stations
 from cityflow.operators.nearest import nearest_place
+from cityflow.operators.transport import level_out
 from cityflow.plans.catalog import records
 from cityflow.plans.feeds import FEEDS
 from cityflow.sources.messages import read_messages
@@ -134,3 +135,10 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = outages(readings, F.col("status") == "CLOSED", F.lit(None).cast("long"))
     broken = outages(readings, missing > 0, missing)
     return closed.withColumn("fault", F.lit("closed")).unionByName(broken.withColumn("fault", F.lit("docks"))).select("id", "fault", "began", "ended", "docks")
+
+
+def plan_bike_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bicycles to move between stations now, so that each has its fair share of bikes and free docks, over a short total distance."""
+    stations = latest_stations(records(spark, data_dir, "stations")).where("empty_slots >= 0 AND free_bikes >= 0")
+    places = stations.select("id", "lon", "lat", F.col("free_bikes").alias("units"), (F.col("empty_slots") + F.col("free_bikes")).alias("room"))
+    return level_out(places).select("from_id", "to_id", F.col("n").alias("bikes"), "metres")
