@@ -15,13 +15,13 @@ import argparse
 import inspect
 import sys
 
-from cityflow.plans import analysis, catalog, stream_catalog
+from cityflow.plans import analysis, catalog, store, stream_catalog
 
 
 def jobs() -> dict:
     """Every public ``(spark, data_dir)`` job of the catalogues, by name."""
     out = {}
-    for module in (analysis, catalog, stream_catalog):
+    for module in (analysis, catalog, store, stream_catalog):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

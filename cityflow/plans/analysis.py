@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityflow.functions.time import utc_date
+from cityflow.functions.time import to_datetime, utc_date
+from cityflow.operators.forecast import forecast_readings
 from cityflow.operators.layers import latest_counters, latest_stations
 from cityflow.operators.nearest import nearest_place
 from cityflow.operators.transport import level_out
 from cityflow.plans.catalog import records
 from cityflow.plans.feeds import FEEDS
-from cityflow.sources.messages import read_messages
+from cityflow.sources.messages import from_micros, read_messages
 
 # What a reject reason says, and the rule that it stands for.
 RULES = {
@@ -142,3 +143,17 @@ def plan_bike_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = latest_stations(records(spark, data_dir, "stations")).where("empty_slots >= 0 AND free_bikes >= 0")
     places = stations.select("id", "lon", "lat", F.col("free_bikes").alias("units"), (F.col("empty_slots") + F.col("free_bikes")).alias("room"))
     return level_out(places).select("from_id", "to_id", F.col("n").alias("bikes"), "metres")
+
+
+def forecast_station_bikes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each station's expected free bikes and free docks for every hour of the coming day.
+
+    ``as_of`` defaults to 24 hours before the newest stored time stamp.
+    """
+    stations = records(spark, data_dir, "stations")
+    if as_of is None:
+        newest = stations.agg(F.max(F.unix_micros("timestamp"))).first()[0] or 0
+        as_of = from_micros(newest - 24 * HOUR)
+    counts = ("free_bikes", "empty_slots")
+    readings = stations.where("id IS NOT NULL AND modified IS NOT NULL AND free_bikes IS NOT NULL AND empty_slots IS NOT NULL")
+    return forecast_readings(readings, to_datetime(as_of), counts)
