@@ -45,7 +45,7 @@ from cityflow.sources.messages import (
     read_messages,
     read_table,
 )
-from cityflow.sources.tables import pattern_scan, read_or_empty
+from cityflow.sources.tables import read_or_empty, read_pattern
 
 GAUGE_RANGE = minutes(5)
 PANEL_RANGE = minutes(7)
@@ -143,17 +143,14 @@ def backfill_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both station tables (ingest-time and source-time) read as one, matched by column name."""
+    """All stored station tables (``stations*``: ingest-time and source-time) read as one, matched by column name."""
     root = run_folder(spark, "station-index")
     msgs = read_messages(spark, data_dir, "stations")
     bf.store_feed(ALL_SPECS["stations"], msgs, root)
     bf.store_feed(ALL_SPECS["stations_source_time"], msgs, root)
-    tables = []
-    for name in ("stations", "stations_source_time"):
-        spec = ALL_SPECS[name]
-        records = accepted(spec.parse(msgs), spec.record_columns)
-        tables.append(read_or_empty(spark, bf.stored_path(root, name), records.schema).select(*spec.record_columns))
-    return pattern_scan(tables).select(*ALL_SPECS["stations"].record_columns)
+    spec = ALL_SPECS["stations"]
+    schema = accepted(spec.parse(msgs), spec.record_columns).schema
+    return read_pattern(spark, root, "stations*", schema).select(*spec.record_columns)
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:

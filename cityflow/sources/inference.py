@@ -13,9 +13,11 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.functions.geo import parse_point_array, parse_point_text
+
 # Declared field types that replace inference, per feed (the station index declares its location).
 DECLARED_TYPES: Mapping[str, Mapping[str, str]] = {
     "stations": {"location": "STRUCT<lon: DOUBLE, lat: DOUBLE>"},
@@ -69,12 +71,25 @@ def inferred_schema(fields: DataFrame) -> str:
     return ", ".join(f"`{r.field}` {spark_type(r.inferred_type)}" for r in sorted(rows, key=lambda r: r.field))
 
 
-def read_with_inferred_schema(messages: DataFrame, feed: str) -> DataFrame:
+def _as_declared(field: Column, inferred: str) -> Column:
+    """A field declared as a point, from ``"lat,lon"`` text, a ``[lon, lat]`` array or an object with both."""
+    if inferred == "STRING":
+        return parse_point_text(field)
+    if inferred.startswith("ARRAY"):
+        return parse_point_array(field.cast("array<double>"))
+    return F.struct(field["lon"].cast("double").alias("lon"), field["lat"].cast("double").alias("lat"))
+
+
+def read_with_inferred_schema(messages: DataFrame, feed: str, declared: Mapping[str, str] | None = None) -> DataFrame:
     """Messages parsed with the field types inferred from the messages themselves.
 
     Returns ``seq, ingest_ts`` and one column per inferred field; fields whose
-    type varies between messages come back as VARIANT.
+    type varies between messages come back as VARIANT. Fields declared as points are read as
+    ``struct<lon, lat>``, whichever way the messages write them.
     """
-    schema = inferred_schema(infer_fields(messages, feed))
-    parsed = F.from_json(F.col("value"), schema)
-    return messages.select("seq", "ingest_ts", parsed.alias("_f")).select("seq", "ingest_ts", "_f.*")
+    points = DECLARED_TYPES.get(feed, {}) if declared is None else declared
+    fields = infer_fields(messages, feed, {}).cache()
+    inferred = {r.field: r.inferred_type for r in fields.where(F.col("field").isin(list(points))).collect()}
+    parsed = messages.select("seq", "ingest_ts", F.from_json(F.col("value"), inferred_schema(fields)).alias("_f")).select("seq", "ingest_ts", "_f.*")
+    fields.unpersist()
+    return parsed.withColumns({f: _as_declared(F.col(f), kind) for f, kind in inferred.items()}) if inferred else parsed

@@ -44,3 +44,19 @@ def pattern_scan(tables: Sequence[DataFrame]) -> DataFrame:
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
     return out.select(*tables[0].columns, *[c for c in out.columns if c not in tables[0].columns])
+
+
+def matching_tables(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Names of the tables under ``root`` that have stored records and match a wildcard ``pattern`` such as ``stations*``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored_path(root, pattern))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
+def read_pattern(spark: SparkSession, root: str, pattern: str, schema: StructType | str) -> DataFrame:
+    """All stored tables that match ``pattern``, read as one; columns of ``schema`` come first, and those that no table has are null.
+
+    Where a column's type differs between tables, Spark's common type holds (an integer and a decimal give a double).
+    """
+    tables = [spark.read.parquet(stored_path(root, name)) for name in matching_tables(spark, root, pattern)]
+    return pattern_scan([spark.createDataFrame([], schema), *tables])
