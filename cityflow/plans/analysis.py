@@ -68,10 +68,15 @@ def availability_by_hour(readings: DataFrame) -> DataFrame:
     held = known.withColumn("following", following).join(days, ["id", "day"]).withColumn("end", F.coalesce("following", "next_day"))
     shift = OFFSET_HOURS * HOUR
     local = held.where("end IS NOT NULL").select("id", "r", (F.col("start") + shift).alias("start"), (F.col("end") + shift).alias("end"))
+    # Whole weeks add the same to every hour of the week; what is left of a period has fewer hours than a week.
+    week = 168 * HOUR
+    weeks = F.floor((F.col("end") - F.col("start")) / week)
+    every = local.where(weeks > 0).select("r", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(167).cast("long"))).alias("h"), (weeks * HOUR).alias("part"))
+    left = local.withColumn("end", F.col("end") - weeks * week).where("end > start")
     first, last = F.floor(F.col("start") / HOUR), F.floor((F.col("end") - 1) / HOUR)
-    hours = local.select("*", F.explode(F.sequence(first, last)).alias("h"))
     part = F.least("end", (F.col("h") + 1) * HOUR) - F.greatest("start", F.col("h") * HOUR)
-    seconds = lambda which: (F.coalesce(F.sum(F.when(which, part)), F.lit(0)) / 1_000_000).cast("double")
+    hours = left.select("*", F.explode(F.sequence(first, last)).alias("h")).select("r", "id", "h", part.alias("part")).unionByName(every)
+    seconds = lambda which: (F.coalesce(F.sum(F.when(which, F.col("part"))), F.lit(0)) / 1_000_000).cast("double")
     return hours.groupBy(
         "id",
         # The first of January 1970 was a Thursday.

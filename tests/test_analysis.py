@@ -21,12 +21,12 @@ def test_quality_adds_up_to_the_rejects(spark):
 
 def test_availability_equals_a_walk_through_the_minutes(spark):
     t0 = dt.datetime(2026, 3, 1, 21, 30, tzinfo=dt.timezone.utc)
-    # Minutes after t0, bikes and docks; the second reading at minute 50 replaces the first, and a day passes without any.
-    readings = [("a", 0, 0, 5), ("a", 50, 3, 3), ("a", 50, 0, 6), ("a", 200, 4, 0), ("a", 3200, 1, 1), ("b", 10, 0, 0), (None, 5, 1, 1), ("a", 20, None, 2)]
+    # Minutes after t0, bikes and docks; the second reading at minute 50 replaces the first, a day passes without any, and then three weeks.
+    readings = [("a", 0, 0, 5), ("a", 50, 3, 3), ("a", 50, 0, 6), ("a", 200, 4, 0), ("a", 3200, 1, 1), ("a", 33_210, 1, 1), ("b", 10, 0, 0), (None, 5, 1, 1), ("a", 20, None, 2)]
     rows = [(i, s, bikes, docks, t0 + dt.timedelta(minutes=m)) for i, (s, m, bikes, docks) in enumerate(readings)]
     df = spark.createDataFrame(rows, "seq long, id string, free_bikes long, empty_slots long, modified timestamp")
     want = defaultdict(lambda: [0, 0, 0])
-    for start, end, bikes, docks in ((0, 50, 0, 5), (50, 200, 0, 6), (200, 3200, 4, 0)):
+    for start, end, bikes, docks in ((0, 50, 0, 5), (50, 200, 0, 6), (200, 3200, 4, 0), (3200, 33_210, 1, 1)):
         for minute in range(start, end):
             at = t0 + dt.timedelta(minutes=minute, hours=1)
             for k, counts in enumerate((True, bikes == 0, docks == 0)):
