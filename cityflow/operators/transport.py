@@ -160,10 +160,10 @@ def level_out(places: DataFrame) -> DataFrame:
     units, room, blocks = units or 0, room or 1, -(-count // BLOCK) or 1
     located = places.select("id", "lon", "lat", "units", "room", curve(F.col("lon"), F.col("lat")).alias("at"))
     whole = lambda c: F.floor(c.cast("decimal(38,0)") * units / room).cast("long")
-    least = (F.col("room").cast("decimal(38,0)") * units % room == 0).alias("exact")
+    exact = (F.col("room").cast("decimal(38,0)") * units % room == 0).alias("exact")
     ordered = _running(located, "room").withColumn("share", whole(F.col("upto_room")) - whole(F.col("upto_room") - F.col("room")))
     ordered = ordered.withColumn("surplus", F.col("units") - F.col("share"))
-    known = _stored(spark, ordered.select("id", "lon", "lat", "units", "room", "at", "surplus", whole(F.col("room")).alias("low"), least), "places")
+    known = _stored(spark, ordered.select("id", "lon", "lat", "units", "room", "at", "surplus", whole(F.col("room")).alias("low"), exact), "places")
     moves = _stored(spark, _first_plan(known), "moves")
     for turn in range(1 if blocks == 1 else TURNS):
         moves = _stored(spark, _turn(known, moves, blocks, turn), "moves")
