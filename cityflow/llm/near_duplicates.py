@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from cityflow.llm.components import components
 from cityflow.llm.frames import Steps
 
-# Tokens in the leads of more texts than this are frequent: for them, combinations make fewer rows than pairs of texts would.
-FREQUENT = 12
+# Tokens in the leads of more texts than this are frequent.
+FREQUENT = 32
 # Texts of one block; a group of more texts is compared block by block.
 BLOCK_TEXTS = 1500
 # Distinct words whose hashes a task remembers.
