@@ -92,23 +92,31 @@ SPELLINGS = {
 }
 
 TERMS_END = "END OF TERMS AND CONDITIONS"
-# Between paragraphs stands a line without words, which may hold comment marks.
-PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?:\n|$)"
-COPYRIGHT_LINE = r"(?mi)^[^\p{L}\p{N}\n(©]*(copyright|©|\(c\))[^\n]*$|^[^\p{L}\p{N}\n]*all rights reserved[^\n]*$"
+COPYRIGHT_LINE = r"(?mi)^(?:[^\p{L}\p{N}\n(©]*(?:copyright|©|\(c\))|[^\p{L}\p{N}\n]*all rights reserved)[^\n]*(?:\n|\z)"
+# Larger tables of known digests are joined by a shuffle instead of being sent to every task.
+MOST_BROADCAST = 100_000
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces between and around them, without copyright lines, in one spelling."""
-    words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
-    words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
-    for other, ours in SPELLINGS.items():
+def _respelt(words: Column, spellings: dict[str, str]) -> Column:
+    for other, ours in spellings.items():
         words = F.replace(words, F.lit(f" {other} "), F.lit(f" {ours} "))
     return words
 
 
-def text_digest(text: Column) -> Column:
-    """SHA-256 of the canonical text; null where no words are left."""
-    return F.sha2(F.nullif(canonical(text), F.lit("  ")), 256)
+def canonical_lines(text: Column) -> Column:
+    """Lower-case words in one spelling, without copyright lines: single spaces around each word, line feeds kept."""
+    spaced = F.concat(F.lit(" "), F.replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), F.lit("\n"), F.lit(" \n ")), F.lit(" "))
+    return _respelt(F.regexp_replace(F.lower(spaced), r"[^\p{L}\p{N}\n]+", " "), SPELLINGS)
+
+
+def joined_lines(lines: Column) -> Column:
+    """Canonical lines as one; spellings of several words may only now stand together."""
+    return _respelt(F.replace(lines, F.lit("\n "), F.lit("")), {other: ours for other, ours in SPELLINGS.items() if " " in other})
+
+
+def digest(words: Column) -> Column:
+    """SHA-256 of canonical words."""
+    return F.sha2(words, 256)
 
 
 def whole_licences() -> list[tuple[str, str]]:
@@ -133,16 +141,19 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     wordless texts match nothing. Rows that share a key count as one document; an
     empty table gives no rows.
     """
-    names = known.select("licence", text_digest(F.col("text")).alias("digest")).where("digest is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
-    whole = docs.select(F.col(key).alias("key"), text_digest(F.col(text)).alias("digest"), F.lit(True).alias("whole"))
-    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p.contains("\n"))
-    lines = docs.select(F.col(key).alias("key"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("line"))
-    lines = lines.select("key", text_digest(F.col("line")).alias("digest"), F.lit(False).alias("whole"))
-    named = lines.join(F.broadcast(names), "digest").select("key", "digest", "whole", "licence")
+    names = known.select("licence", joined_lines(canonical_lines(F.col("text"))).alias("words")).where("words != ' '")
+    names = names.groupBy(digest(F.col("words")).alias("digest")).agg(F.min("licence").alias("licence"))
+    if names.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
+        names = F.broadcast(names)
+    # Each text is made canonical once. Lines without words part its paragraphs.
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(canonical_lines(F.col(text)), F.lit(" ")).alias("lines"))
+    paragraphs = F.filter(F.split("lines", r"\n(?: \n)+"), lambda p: p.contains("\n"))
+    parts = F.concat(F.array(joined_lines(F.col("lines"))), F.split("lines", "\n"), F.transform(paragraphs, joined_lines))
+    parts = texts.select("key", F.posexplode(parts).alias("at", "words")).where("at = 0 or words != ' '")
+    parts = parts.select("key", (F.col("at") == 0).alias("whole"), F.when(F.col("words") != " ", digest(F.col("words"))).alias("digest"))
     return (
-        whole.join(names, "digest", "left")
-        .select("key", "digest", "whole", "licence")
-        .unionByName(named)
+        parts.join(names, "digest", "left")
+        .where("whole or licence is not null")
         .groupBy("key")
         .agg(
             F.min(F.when(F.col("whole"), F.col("digest"))).alias("text_digest"),
