@@ -82,7 +82,9 @@ PAIRED = (
 )
 # Rows of one stretch of ids; a stretch is sorted and read by one task.
 STRETCH_ROWS = 2000
-MOST_STRETCHES = 100_000
+MOST_STRETCHES = 20_000
+# Cuts may be off by one row in this many, so that the sketches they come from stay small.
+MOST_ACCURACY = 100_000
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,22 +120,21 @@ def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "te
     n = rows.count()
     stretches = min(max(1, n // STRETCH_ROWS), MOST_STRETCHES)
     shares = [(k + 1) / stretches for k in range(stretches - 1)]
-    marks = rows.agg(F.max("id"), F.percentile_approx("id", shares, 20 * stretches) if shares else F.lit(None)).first()
+    marks = rows.agg(F.max("id"), F.percentile_approx("id", shares, min(20 * stretches, MOST_ACCURACY)) if shares else F.lit(None)).first()
     top = marks[0]
     cuts = sorted({*(marks[1] or []), top} - {None})
-    inner = np.array(cuts[:-1], dtype=np.int64)
+    ends = np.array(cuts, dtype=np.int64)
 
-    @F.pandas_udf("long")
-    def stretch(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(inner, ids.to_numpy(np.int64), side="left"))
+    @F.pandas_udf("own long, cut boolean")
+    def stretch(ids: pd.Series) -> pd.DataFrame:
+        values = ids.to_numpy(np.int64)
+        own = np.searchsorted(ends, values)
+        return pd.DataFrame({"own": own, "cut": ends[own] == values})
 
     # A stretch ends with its highest id, which is what follows the lowest id of the stretch above.
-    own = F.struct(F.col("own").alias("stretch"), F.lit(False).alias("guest"))
-    above = F.struct(F.when(F.col("id") == F.lit(top), 0).otherwise(F.col("own") + 1).cast("long").alias("stretch"), F.lit(True).alias("guest"))
-    ends = F.col("id").isin(cuts) if len(cuts) <= 100 else F.array_contains(F.array(*map(F.lit, cuts)), F.col("id"))
-    placed = rows.withColumn("own", stretch("id")).select(
-        "id", "text", F.inline(F.when(ends, F.array(own, above)).otherwise(F.array(own)))
-    )
+    own = F.struct(F.col("at.own").alias("stretch"), F.lit(False).alias("guest"))
+    above = F.struct(F.when(F.col("id") == F.lit(top), 0).otherwise(F.col("at.own") + 1).cast("long").alias("stretch"), F.lit(True).alias("guest"))
+    placed = rows.withColumn("at", stretch("id")).select("id", "text", F.inline(F.when(F.col("at.cut"), F.array(own, above)).otherwise(F.array(own))))
     ordered = placed.repartition("stretch").sortWithinPartitions("stretch", "guest", F.desc("id"), F.xxhash64("text"))
     paired = ordered.select("stretch", "guest", "id", "text").mapInPandas(_compare, PAIRED)
     return paired.withColumn("id", F.when(F.col("id") != lowest, F.col("id"))).withColumnRenamed("id", key)
