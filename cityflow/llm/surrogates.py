@@ -5,8 +5,9 @@ that references stay together, and of the same format. Names keep their gender a
 script, card numbers their check digit. Surrogates that meet are drawn again until
 no two entities share one and none is an entity of the corpus itself.
 
-A person is found by a title before the full name. What the same text says of that
-person elsewhere, by full, family or given name, gets the same part of the surrogate.
+A person is found by a title before the full name, or by a common given name. What the same
+text says of that person elsewhere, by full, family or given name, gets the same part of the surrogate.
+Places named like people, such as a Paul Street, are replaced too.
 """
 
 from __future__ import annotations
@@ -19,18 +20,32 @@ from cityflow.llm.frames import stored
 TITLES = {"man": r"Mr\.|Mr|Herr|Monsieur|Señor|г-н", "woman": r"Mrs\.|Mrs|Ms\.|Ms|Frau|Madame|Señora|г-жа"}
 # In capitals, MS without a full stop mostly begins the name of a product.
 CAPITALS = {kind: titles.upper().replace("|MS|", "|") for kind, titles in TITLES.items()}
-NAME, NAME_IN_CAPITALS = r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+", r"\p{Lu}{2,} \p{Lu}{2,}"
-PERSON = {kind: rf"(?<=\b(?:{TITLES[kind]}) ){NAME}|(?<=\b(?:{CAPITALS[kind]}) ){NAME_IN_CAPITALS}(?!\p{{L}})" for kind in TITLES}
-TITLED = rf"\b(?:{'|'.join(TITLES.values())}) {NAME}|\b(?:{'|'.join(CAPITALS.values())}) {NAME_IN_CAPITALS}(?!\p{{L}})"
+NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)* \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
+NAME_IN_CAPITALS = r"\p{Lu}{2,}(?:-\p{Lu}{2,})* \p{Lu}{2,}(?:-\p{Lu}{2,})*(?!\p{L})"
+# Given names by which people are found without a title. Names that are also common words aren't among them.
+COMMON = {
+    "man": "Andrew Anthony Brian Charles Christopher Daniel David Edward George Hans James Jean John Joseph Jürgen Kevin Klaus Michael Miguel Paul Peter"
+    " Philippe Pierre Richard Robert Stefan Steven Thomas Timothy William Wolfgang".split(),
+    "woman": "Amanda Angela Anna Barbara Carmen Catherine Claire Deborah Elizabeth Emily Emma Jennifer Jessica Julia Karen Laura Linda Lisa Margaret Maria"
+    " Mary Michelle Monika Nancy Patricia Petra Rebecca Sabine Sandra Sarah Susan Ursula".split(),
+}
+UNTITLED = rf"(?<![\p{{L}}\p{{N}}-])(?=\p{{Lu}}\p{{Ll}}+[ -]\p{{Lu}}\p{{Ll}})(?=(?:{'|'.join(n for names in COMMON.values() for n in names)})[ -]){NAME}"
+# The looks at a single character come first: they spare the longer looks back at most places.
+PERSON = {
+    kind: rf"(?=\p{{Lu}})(?<= )(?:(?<=\b(?:{TITLES[kind]}) ){NAME}|(?<=\b(?:{CAPITALS[kind]}) ){NAME_IN_CAPITALS})" for kind in TITLES
+}
+TITLED = rf"\b(?:{'|'.join(TITLES.values())}) {NAME}|\b(?:{'|'.join(CAPITALS.values())}) {NAME_IN_CAPITALS}|{UNTITLED}"
 
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
+    "account": r"\b[A-Z]{2}\d{2}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}| ?[A-Z]{4}(?= ?\d{4})){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)|(?<![\d.(-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![.-]?\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     "access": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?<=\b(?i:password|token|secret|api_key) {0,1}[=:] {0,1}[\"']{0,1})[A-Za-z0-9_-]{12,}",
+    "secret": r"(?<=[=:] {0,1}[\"']{0,1})(?<=\b(?i:password|token|secret|api_key) {0,1}[=:] {0,1}[\"']{0,1})(?:[A-Za-z0-9_-]{12,}|(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{6,})",
     **PERSON,
+    "person": UNTITLED,
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 
@@ -52,12 +67,14 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 def kind_of(entity: Column) -> Column:
     """Kind of a found entity that is no person."""
     kind = F.when(entity.contains("@"), "email")
-    kind = kind.when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "address").when(entity.startswith("+"), "phone")
+    kind = kind.when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "address").when(entity.rlike(r"^\+|^\(?\d{3}[) .-]+\d{3}[ .-]\d{4}$"), "phone")
+    kind = kind.when(entity.rlike(r"^[A-Z]{2}\d{2}[A-Z0-9 ]{8,}$"), "account")
     return kind.when(entity.rlike(r"^\d{4}(?:[ -]?\d{4}){3}$"), "card").when(entity.rlike("^AKIA[0-9A-Z]{16}$"), "access").otherwise("secret")
 
 
 def _in_title_case(name: Column) -> Column:
-    return F.when(name == F.upper(name), F.initcap(name)).otherwise(name)
+    hyphens = F.replace(F.initcap(F.replace(name, F.lit("-"), F.lit("- "))), F.lit("- "), F.lit("-"))
+    return F.when(name == F.upper(name), hyphens).otherwise(name)
 
 
 def title_kind(before: Column) -> Column:
@@ -66,12 +83,19 @@ def title_kind(before: Column) -> Column:
     return F.when(ends("woman"), "woman").when(ends("man"), "man")
 
 
+def given_kind(name: Column) -> Column:
+    """Whether the common given name at the start of ``name`` is a woman's or a man's."""
+    given = F.regexp_extract(name, r"^\p{L}+", 0)
+    return F.when(given.isin(COMMON["woman"]), "woman").when(given.isin(COMMON["man"]), "man")
+
+
 def people(text: Column) -> Column:
-    """``kind`` and ``name`` of each person that the text names with a title, in text order."""
+    """``kind`` and ``name`` of each person that the text names with a title or a common given name, in text order."""
 
     def person(titled: Column) -> Column:
         name = F.substring_index(titled, " ", -2)
-        return F.struct(title_kind(titled.substr(F.lit(1), F.length(titled) - F.length(name))).alias("kind"), _in_title_case(name).alias("name"))
+        kind = F.coalesce(title_kind(titled.substr(F.lit(1), F.length(titled) - F.length(name))), given_kind(name))
+        return F.struct(kind.alias("kind"), _in_title_case(name).alias("name"))
 
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), person))
 
@@ -124,6 +148,18 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(F.expr("substring(drawn, 1, length(drawn) - 1)"), F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_check_number(account: Column) -> Column:
+    """A bank account number with the two digits after its country made to fit the others."""
+    bare = F.replace(account, F.lit(" "), F.lit(""))
+    characters = F.split(F.concat(F.substring(bare, 5, 40), F.substring(bare, 1, 2), F.lit("00")), "")
+
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c == "", rest).when(c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97)
+
+    check = F.lpad((98 - F.aggregate(characters, F.lit(0), add)).cast("string"), 2, "0")
+    return F.concat(F.substring(account, 1, 2), check, F.substring(account, 5, 60))
+
+
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add ``surrogate`` to ``(kind, entity, attempt)``; another attempt gives another surrogate."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", "attempt"), 256)
@@ -137,14 +173,16 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = F.when(F.col("kind") == "address", octets).when(F.col("kind").isin("man", "woman"), name)
     drawn = drawn.otherwise(F.concat("head", _same_format(F.expr("substring(entity, length(head) + 1, length(entity) - length(head) - length(tail))"), F.col("seed")), "tail"))
     head = F.regexp_extract("entity", r"^(?:AKIA|\+\d{1,3}(?=[ (-])|)", 0)
-    tail = F.when(F.col("kind") == "email", F.regexp_extract("entity", r"(?:\.[A-Za-z0-9-]+){1,2}$", 0)).otherwise("")
+    head = F.when(F.col("kind") == "account", F.substring("entity", 1, 2)).otherwise(head)
+    tail = F.when(F.col("kind") == "email", F.regexp_extract("entity", r"\.[A-Za-z0-9-]+$", 0)).otherwise("")
+    checked = F.when(F.col("kind") == "card", _with_check_digit(F.col("drawn"))).when(F.col("kind") == "account", _with_check_number(F.col("drawn")))
     return (
         entities.withColumn("seed", seed)
         .withColumn("script", script)
         .withColumn("head", head)
         .withColumn("tail", tail)
         .withColumn("drawn", drawn)
-        .withColumn("surrogate", F.when(F.col("kind") == "card", _with_check_digit(F.col("drawn"))).otherwise(F.col("drawn")))
+        .withColumn("surrogate", checked.otherwise(F.col("drawn")))
         .select("kind", "entity", "attempt", "surrogate")
     )
 
@@ -166,6 +204,11 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         now = stored(draw_surrogates(redrawn, key), "surrogates")
 
 
+def _row_mark(key: str, text: str) -> Column:
+    """128 bits that stand for a key and text in joins."""
+    return F.struct(*[F.xxhash64(F.lit(i), key, text).alias(f"half_{i}") for i in range(2)])
+
+
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every text with its personal data replaced.
 
@@ -176,7 +219,7 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     rows.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    found = docs.where(F.col(text).rlike(ANY)).select(F.xxhash64(key, text).alias("of"), F.col(text).alias("text"), people(F.col(text)).alias("people"))
+    found = docs.where(F.col(text).rlike(ANY)).select(_row_mark(key, text).alias("of"), F.col(text).alias("text"), people(F.col(text)).alias("people"))
     found = found.dropDuplicates(["of"]).withColumn("pattern", entity_pattern(F.col("people")))
     found = found.select(
         "of", "people", F.split("text", F.col("pattern")).alias("gaps"), F.posexplode(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).alias("at", "mention")
@@ -188,7 +231,7 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     replaced = found.join(surrogates, ["kind", "entity"]).groupBy("of").agg(
         F.first("people").alias("people"), F.array_sort(F.collect_list(F.struct("at", "kind", shown.alias("surrogate")))).alias("replaced")
     )
-    joined = rows.withColumn("id", F.xxhash64("key", "text")).join(replaced, F.col("id") == F.col("of"), "left")
+    joined = rows.withColumn("id", _row_mark("key", "text")).join(replaced, F.col("id") == F.col("of"), "left")
     gaps = F.split("text", entity_pattern(F.col("people")))
     pieces = F.zip_with(gaps, "replaced", lambda gap, r: F.concat(gap, F.coalesce(r["surrogate"], F.lit(""))))
     none = F.array().cast("array<struct<at:int,kind:string,surrogate:string>>")

@@ -233,6 +233,30 @@ def test_secrets_in_capitals_and_further_mentions_of_a_person_are_replaced(spark
     assert rows[2].clean == f"HERR {him.upper()} CAME. MS WORD FILES"
 
 
+def test_people_without_titles_accounts_and_short_passwords_are_replaced(spark):
+    """The people, accounts and credentials are made up."""
+    texts = [
+        "Mail jo@mail.smithfamily.com now",
+        "John Smith met Mr. Jean-Luc Picard and Frau Eva Müller-Lüdenscheidt. Smith left. FRAU EVA MÜLLER-LÜDENSCHEIDT",
+        "Call 555-010-9999 or (555) 010-9998; password: hunter2, password: required",
+        "Pay to DE89 3704 0044 0532 0130 00 or GB29NWBK60161331926819.",
+        "The Saint Lawrence River and New York City, version 10.20.30, 2020-10-1000",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.row.doc_id: r for r in replace_personal_data(df, "made-up key").collect()}
+    assert re.fullmatch(r"Mail [a-z]{2}@[a-z]{4}\.[a-z]{11}\.com now", rows[0].clean) and "smithfamily" not in rows[0].clean
+    assert [x.kind for x in rows[1].replaced] == ["man", "man", "woman", "man", "woman"]
+    assert not re.search("Smith|Jean|Luc|Picard|Eva|(?i:müller|lüdenscheidt)", rows[1].clean)
+    john, _, eva = (x.surrogate for x in rows[1].replaced[:3])
+    assert rows[1].clean.endswith(f"{john.split()[1]} left. FRAU {eva.upper()}")
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4} or \(\d{3}\) \d{3}-\d{4}; password: [a-z]{6}\d, password: required", rows[2].clean)
+    assert not re.search("010-999|hunter", rows[2].clean)
+    accounts = [x.surrogate.replace(" ", "") for x in rows[3].replaced]
+    assert [a[:2] for a in accounts] == ["DE", "GB"] and "3704" not in rows[3].clean and "NWBK" not in rows[3].clean
+    assert all(int("".join(str(int(c, 36)) for c in a[4:] + a[:4])) % 97 == 1 for a in accounts)
+    assert rows[4].clean == texts[4]
+
+
 def test_toxic_words_are_learnt_through_gaps():
     rng = random.Random(3)
     make = lambda i, bad: prose(i, 40) + (" " + rng.choice(["blorgface", "snarfwit"]) if bad else "")
