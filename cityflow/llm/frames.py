@@ -21,6 +21,17 @@ def unit_hash(*parts: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 33) + 1) / F.lit(float(1 << 31))
 
 
+def write_step(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet and free its shuffle files at once, which otherwise stay until the driver collects garbage."""
+    setting, spark = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", df.sparkSession
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, step: str) -> DataFrame:
     """``df`` written to a new folder under the cluster's shared work folder and read back.
 
@@ -28,7 +39,7 @@ def stored(df: DataFrame, step: str) -> DataFrame:
     and which outlive the executor that wrote them.
     """
     path = run_folder(df.sparkSession, step)
-    df.write.parquet(path)
+    write_step(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -45,7 +56,7 @@ class Steps:
 
     def keep(self, df: DataFrame, step: str) -> DataFrame:
         self.folders[step] = run_folder(self.spark, step)
-        df.write.parquet(self.folders[step])
+        write_step(df, self.folders[step])
         return self.spark.read.schema(df.schema).parquet(self.folders[step])
 
     def drop(self, *steps: str) -> None:
