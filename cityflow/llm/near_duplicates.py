@@ -17,6 +17,7 @@ emits all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from cityflow.llm.frames import Steps
 FREQUENT = 32
 # Texts of one block; a group of more texts is compared block by block.
 BLOCK_TEXTS = 1500
+# Portions in which the tokens are counted, one after the other; the disk holds the shuffle of one at a time.
+PORTIONS = 4
 # Distinct words whose hashes a task remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -133,11 +136,20 @@ def _shared_least(n: Column, percent: int) -> Column:
     return F.least(F.floor((n - least + 1) / 2) + 8, least)
 
 
-def _candidates(classes: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """``(a, b)``: edges that connect every two sets which may be alike enough. Keeps the step ``shared-tokens``."""
-    tokens = classes.select("id", "n", F.explode("lead").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = steps.keep(tokens.join(counts, "token"), "shared-tokens")
+def _shared_tokens(sets: DataFrame, ours: DataFrame, steps: Steps) -> DataFrame:
+    """``(token, id, n, texts)``: the lead tokens that several of ``ours`` have. Keeps a step for each portion."""
+    found = []
+    for i in range(PORTIONS):
+        portion = F.filter("lead", lambda token: F.pmod(token, F.lit(PORTIONS)) == i)
+        leads = sets.select("id", "n", portion.alias("lead")).join(ours, "id", "left_semi")
+        tokens = leads.select("id", "n", F.explode("lead").alias("token"))
+        counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+        found.append(steps.keep(tokens.join(counts, "token"), f"shared-tokens-{i}"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: edges that connect every two sets which may be alike enough, from their shared tokens."""
     frequent = shared.where(F.col("texts") > FREQUENT)
     often = frequent.groupBy("id", "n").agg(F.count(F.lit(1)).alias("often"))
 
@@ -158,9 +170,9 @@ def _candidates(classes: DataFrame, percent: int, steps: Steps) -> DataFrame:
 
     ruled = often.where(F.col("often") >= _shared_least(F.ceil(F.col("n") * percent / 100), percent)).select("id")
     runs = frequent.join(ruled, "id").groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("t"))
-    steps = closest_steps(percent)
+    reach = closest_steps(percent)
     combinations = runs.select("id", F.posexplode("t").alias("i", "token"), "t").select(
-        "id", F.explode(F.transform(F.slice("t", F.col("i") + 2, steps), lambda u: F.xxhash64("token", u))).alias("combination")
+        "id", F.explode(F.transform(F.slice("t", F.col("i") + 2, reach), lambda u: F.xxhash64("token", u))).alias("combination")
     )
     lowest = combinations.groupBy("combination").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     tied = combinations.join(lowest, "combination").where("id != b").select(F.col("id").alias("a"), "b")
@@ -219,8 +231,10 @@ def near_duplicate_groups(
     members = sets.select("id", "n", "digest").join(classes.select("digest", "first"), "digest", "left")
     members = steps.keep(members.select("id", F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("first")), "members")
     ours = members.where("id = first and n_shingles > 0").select("id")
-    candidates = components(_candidates(sets.select("id", "n", "lead").join(ours, "id", "left_semi"), percent, steps))
-    steps.drop("sets", "shared-tokens")
+    shared = _shared_tokens(sets, ours, steps)
+    steps.drop("sets")
+    candidates = components(_candidates(shared, percent))
+    steps.drop(*[f"shared-tokens-{i}" for i in range(PORTIONS)])
     found = components(_compare(bodies, candidates, length, percent))
     return (
         members.join(found, F.col("first") == F.col("node"), "left")
