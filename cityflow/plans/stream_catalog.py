@@ -24,6 +24,7 @@ from cityflow.plans.feeds import FEEDS
 from cityflow.session import run_folder
 from cityflow.sources.messages import FEED_TABLES, ingest_span, read_messages, table_path
 from cityflow.sources.tables import read_or_empty
+from cityflow.streaming import changes as schanges
 from cityflow.streaming import feeds as sfeeds
 from cityflow.streaming import latest as slatest
 from cityflow.streaming import snapshots as ssnap
@@ -156,6 +157,16 @@ def stream_latest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_latest(spark, data_dir, "stations")
 
 
+def stream_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every station, kept in hashed buckets of which each micro-batch writes only those that changed."""
+    root = run_folder(spark, "stream-station-changes")
+    table, spec = os.path.join(root, "latest"), FEEDS["stations"]
+    stream = _feed_stream(spark, data_dir, "stations")
+    schanges.start_changes_stream(stream, spec, table, os.path.join(root, "checkpoint"), "id").awaitTermination()
+    state = slatest.LATEST["stations"](accepted(spec.parse(read_messages(spark, data_dir, "stations")), spec.stored_columns))
+    return schanges.read_changes(spark, table, state.schema).select(*STREAM_LATEST_COLUMNS["stations"])
+
+
 def stream_latest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every road segment, kept up to date from the message stream."""
     return run_latest(spark, data_dir, "traffic")

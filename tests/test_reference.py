@@ -54,6 +54,7 @@ REFERENCE = {
     "stream_all_feeds": q.STREAM_ALL_FEEDS_SQL,
     "stream_latest_parking": q.STREAM_LATEST_PARKING_SQL,
     "stream_latest_counters": q.STREAM_LATEST_COUNTERS_SQL,
+    "stream_station_changes": q.STREAM_LATEST_STATIONS_SQL,
 }
 
 # Jobs also checked at scale 0.01, where the data has more entities per range.
