@@ -33,6 +33,9 @@ from cityflow.streaming.sources import land_messages, message_stream, snapshot_s
 
 log = logging.getLogger(__name__)
 
+# Streams that work off a backlog of rate-limited messages side by side.
+LANES = 8
+
 STREAM_LATEST_COLUMNS = {
     "stations": ("id", "seq", "timestamp", "name", "empty_slots", "free_bikes", "lon", "lat"),
     "traffic": ("idtramo", "seq", "timestamp", "denominacion", "estado", "modified", "coordinates"),
@@ -91,18 +94,25 @@ def stream_station_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rate_limited_ingest(spark: SparkSession, data_dir: str, rows_per_batch: int = catalog.RATE_LIMIT_ROWS) -> DataFrame:
     """Station stream with at most ``rows_per_batch`` messages per micro-batch.
 
-    Messages are spooled into files of ``rows_per_batch`` rows (fewer in the last) and the
-    stream takes one file per trigger; the stored result equals the unbounded run.
+    Messages are spooled into files of ``rows_per_batch`` rows (fewer in the last). A backlog of several
+    files is dealt to up to ``LANES`` streams side by side, each with its own checkpoint, which take one file
+    per trigger and append to the same table; the stored result equals the unbounded run.
     """
     root = run_folder(spark, "stream-rate-limited")
-    landing = os.path.join(root, "landing")
-    land_messages(read_messages(spark, data_dir, "stations"), landing, rows_per_batch)
-    spec = FEEDS["stations"]
-    q = sfeeds.start_feed_stream(
-        message_stream(spark, landing, max_files_per_trigger=1), spec, os.path.join(root, "tables"), os.path.join(root, "checkpoint")
-    )
-    q.awaitTermination()
-    path = sfeeds.stored_path(os.path.join(root, "tables"), spec.name)
+    tables, spec = os.path.join(root, "tables"), FEEDS["stations"]
+    folders = land_messages(read_messages(spark, data_dir, "stations"), os.path.join(root, "landing"), rows_per_batch, LANES)
+    streams = []
+    try:
+        for i, folder in enumerate(folders):
+            messages = message_stream(spark, folder, max_files_per_trigger=1)
+            checkpoint = os.path.join(root, "checkpoints", str(i))
+            streams.append(sfeeds.start_feed_stream(messages, spec, tables, checkpoint, lane=(i, len(folders))))
+        for q in streams:
+            q.awaitTermination()
+    finally:
+        for q in streams:
+            q.stop()
+    path = sfeeds.stored_path(tables, spec.name)
     return read_or_empty(spark, path, _stored_schema(spark, data_dir, "stations")).select(*spec.record_columns)
 
 

@@ -39,18 +39,23 @@ def _replace_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[st
 
 
 def feed_batch_writer(spec: FeedSpec, root: str, tap: bool = False) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that stores one micro-batch of ``spec``'s messages.
+    """The ``foreachBatch`` function that parses and stores one micro-batch of ``spec``'s messages."""
+    write = parsed_batch_writer(spec, root, tap)
+    return lambda batch, batch_id: write(both_outputs(spec.parse(batch), spec), batch_id)
+
+
+def parsed_batch_writer(spec: FeedSpec, root: str, tap: bool = False) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that stores one micro-batch of ``spec``'s parsed messages (:func:`both_outputs`).
 
     Stored records and quarantine are written in one pass; only with a tap,
     which is a second output, is the parsed batch cached for its two writes.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = spec.parse(batch)
+    def write(parsed: DataFrame, batch_id: int) -> None:
         if tap:
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _replace_batch(both_outputs(parsed, spec), feed_path(root, spec.name), batch_id, ("kind", "date"))
+            _replace_batch(parsed, feed_path(root, spec.name), batch_id, ("kind", "date"))
             if tap:
                 lines = accepted(parsed, spec.record_columns).select(
                     F.to_json(F.struct(*spec.record_columns)).alias("value")
@@ -71,14 +76,21 @@ def start_feed_stream(
     trigger: dict | None = None,
     tap: bool = False,
     name: str | None = None,
+    lane: tuple[int, int] = (0, 1),
 ) -> StreamingQuery:
     """Start normalising a message stream into ``root``; returns the running query.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what
-    is available, then stop).
+    is available, then stop). The rules for parsing are part of the stream, so they
+    are put together once and not for each micro-batch. Several streams may store one
+    feed side by side: ``lane`` is a stream's number from 0 and how many there are, which
+    stays the same over restarts, and keeps their micro-batches apart.
     """
+    write = parsed_batch_writer(spec, root, tap)
+    number, lanes = lane
     writer = (
-        messages.writeStream.foreachBatch(feed_batch_writer(spec, root, tap))
+        both_outputs(spec.parse(messages), spec)
+        .writeStream.foreachBatch(lambda batch, batch_id: write(batch, batch_id * lanes + number))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )

@@ -65,21 +65,25 @@ def snapshot_stream(spark: SparkSession, folder: str, glob: str | None = None, m
     return file_stream(spark, folder, SNAPSHOT_SCHEMA, glob, max_files_per_trigger)
 
 
-def land_messages(messages: DataFrame, folder: str, rows_per_file: int) -> None:
+def land_messages(messages: DataFrame, folder: str, rows_per_file: int, lanes: int | None = None) -> list[str]:
     """Spool message envelopes to ``folder`` as Parquet files of exactly ``rows_per_file`` rows, but for the last.
 
     Rows are numbered within each partition of the scan and continue where the
-    partition before it ended, so no task holds all of them.
+    partition before it ended, so no task holds all of them. With ``lanes``, the files
+    are dealt in turn into at most that many folders, each for a stream of its own.
+    Returns the folders to stream from.
     """
     number = F.monotonically_increasing_id()
     rows = messages.select("seq", "ingest_ts", "value", F.shiftright(number, 33).alias("scan"), number.bitwiseAND((1 << 33) - 1).alias("place"))
     ends = rows.groupBy("scan").count().withColumn("end", F.sum("count").over(Window.orderBy("scan")))
     total = ends.agg(F.max("end")).first()[0] or 0
+    files = max(1, -(-total // rows_per_file))
     file = F.floor((F.col("end") - F.col("count") + F.col("place")) / rows_per_file).cast("int")
-    placed = rows.join(F.broadcast(ends), "scan").withColumn("file", file)
-    (
-        placed.repartitionById(max(1, -(-total // rows_per_file)), F.col("file"))
-        .select("seq", "ingest_ts", "value")
-        .write.mode("errorifexists")
-        .parquet(folder)
-    )
+    placed = rows.join(F.broadcast(ends), "scan").withColumn("file", file).repartitionById(files, F.col("file"))
+    if lanes is None:
+        placed.select("seq", "ingest_ts", "value").write.mode("errorifexists").parquet(folder)
+        return [folder]
+    lanes = min(lanes, files)
+    dealt = placed.select("seq", "ingest_ts", "value", F.pmod("file", F.lit(lanes)).alias("lane"))
+    dealt.write.mode("errorifexists").partitionBy("lane").parquet(folder)
+    return [os.path.join(folder, f"lane={i}") for i in range(lanes if total else 0)]

@@ -65,6 +65,21 @@ def test_rate_limit_bounds_rows_per_batch(spark, scratch):
     assert _same_rows(sfeeds.read_stored(spark, tables, STATIONS), _batch_records(spark))
 
 
+def test_a_rate_limited_backlog_is_worked_off_side_by_side(spark, monkeypatch):
+    from cityflow.plans import stream_catalog
+
+    limit, start, started = 500, sfeeds.start_feed_stream, []
+    monkeypatch.setattr(sfeeds, "start_feed_stream", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
+    got = stream_catalog.stream_rate_limited_ingest(spark, data_dir("odd"), limit)
+    n = _station_messages(spark).count()
+    files = -(-n // limit)
+    sizes = [[p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] for q in started]
+    assert len(sizes) == min(stream_catalog.LANES, files) > 1
+    assert max(map(len, sizes)) == -(-files // len(sizes))
+    assert sorted(sum(sizes, []), reverse=True) == [limit] * (n // limit) + [n % limit] * (n % limit > 0)
+    assert _same_rows(got, _batch_records(spark))
+
+
 def test_one_failing_feed_leaves_the_others(spark, scratch):
     """The counter table is a file that isn't Parquet, made up for the test."""
     import shutil
