@@ -33,54 +33,69 @@ def distances(lon: np.ndarray, lat: np.ndarray, other_lon: np.ndarray, other_lat
     return 2 * EARTH_RADIUS * np.arcsin(np.minimum(1, np.sqrt(h)))
 
 
+def shortest_ways(gap: np.ndarray, flow: np.ndarray, left: np.ndarray, lacks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """How far rows and columns are from the nearest row with something left, what comes before each, and the columns that lack something, nearest first.
+
+    Amounts already sent can be taken back at no cost. Whatever is farther than the last such column may be farther than said.
+    """
+    rows, columns = gap.shape
+    row_far, column_far = np.where(left > 0, 0.0, np.inf), np.full(columns, np.inf)
+    from_row, from_column = np.full(columns, -1), np.full(rows, -1)
+    # The same distances, but endless where the search has been.
+    row_next, column_next = row_far.copy(), column_far.copy()
+    row_open, column_open = np.ones(rows, bool), np.ones(columns, bool)
+    ends: list[int] = []
+    lacking = np.count_nonzero(lacks)
+    while len(ends) < lacking:
+        r, c = row_next.argmin(), column_next.argmin()
+        if row_next[r] <= column_next[c]:
+            way = row_next[r] + gap[r]
+            row_open[r], row_next[r] = False, np.inf
+            closer = column_open & (way < column_far)
+            column_far[closer] = column_next[closer] = way[closer]
+            from_row[closer] = r
+        else:
+            near = column_next[c]
+            column_open[c], column_next[c] = False, np.inf
+            if lacks[c]:
+                ends.append(c)
+            closer = row_open & (flow[:, c] > 0) & (near < row_far)
+            row_far[closer] = row_next[closer] = near
+            from_column[closer] = c
+    return row_far, column_far, from_row, from_column, ends
+
+
 def cheapest_flow(cost: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
     """Whole amounts from rows to columns that use up ``supply`` and ``demand`` (equal sums) at the least total cost.
 
-    Each turn sends as much as possible along the shortest way from a row with something left to a column that lacks something; the way may
-    take back earlier amounts.
+    Each turn finds the shortest way from a row with something left to every column that lacks something, and sends as much as possible along
+    all of them; a way may take back earlier amounts.
     """
     rows, columns = cost.shape
     flow, left, lacks = np.zeros(cost.shape, np.int64), supply.copy(), demand.copy()
     row_price, column_price = np.zeros(rows), cost.min(axis=0) if rows else np.zeros(columns)
-    reduced = lambda: cost + row_price[:, None] - column_price
     while left.any():
-        gap = np.maximum(reduced(), 0)
-        row_far, column_far = np.where(left > 0, 0.0, np.inf), np.full(columns, np.inf)
-        from_row, from_column = np.full(columns, -1), np.full(rows, -1)
-        row_open, column_open = np.ones(rows, bool), np.ones(columns, bool)
-        while True:
-            r, c = np.argmin(np.where(row_open, row_far, np.inf)), np.argmin(np.where(column_open, column_far, np.inf))
-            near_row = row_far[r] if row_open[r] else np.inf
-            near_column = column_far[c] if column_open[c] else np.inf
-            if near_row <= near_column:
-                row_open[r] = False
-                way = near_row + gap[r]
-                closer = column_open & (way < column_far)
-                column_far[closer], from_row[closer] = way[closer], r
-            else:
-                column_open[c] = False
-                if lacks[c]:
+        gap = np.maximum(cost + row_price[:, None] - column_price, 0)
+        row_far, column_far, from_row, from_column, ends = shortest_ways(gap, flow, left, lacks)
+        for end in ends:
+            c, way, amount = end, [], lacks[end]
+            while True:
+                r = from_row[c]
+                way.append((r, c, 1))
+                if from_column[r] < 0:
+                    amount = min(amount, left[r])
                     break
-                # Amounts already sent can be taken back at no reduced cost.
-                closer = row_open & (flow[:, c] > 0) & (near_column < row_far)
-                row_far[closer], from_column[closer] = near_column, c
-        end, way = c, []
-        amount = lacks[c]
-        while True:
-            r = from_row[c]
-            way.append((r, c, 1))
-            if from_column[r] < 0:
-                amount = min(amount, left[r])
-                break
-            c = from_column[r]
-            way.append((r, c, -1))
-            amount = min(amount, flow[r, c])
-        for row, column, sign in way:
-            flow[row, column] += sign * amount
-        left[r] -= amount
-        lacks[end] -= amount
-        row_price += np.minimum(row_far, column_far[end])
-        column_price += np.minimum(column_far, column_far[end])
+                c = from_column[r]
+                way.append((r, c, -1))
+                amount = min(amount, flow[r, c])
+            # Nothing, if the ways before it used up a part of this one.
+            if amount:
+                for row, column, sign in way:
+                    flow[row, column] += sign * amount
+                left[r] -= amount
+                lacks[end] -= amount
+        row_price += np.minimum(row_far, column_far[ends[-1]])
+        column_price += np.minimum(column_far, column_far[ends[-1]])
     return flow
 
 

@@ -31,6 +31,17 @@ def test_cheapest_flow_equals_the_best_of_all_plans():
             assert (flow * cost).sum() == min(cost[a, b[list(p)]].sum() for p in itertools.permutations(range(len(a))))
 
 
+def test_one_search_serves_many_places(monkeypatch):
+    """Searches are what a plan's time goes into; one for each place that takes something would be too many."""
+    searches, search = [], transport.shortest_ways
+    monkeypatch.setattr(transport, "shortest_ways", lambda *a: searches.append(1) or search(*a))
+    rng = np.random.default_rng(3)
+    places, amount = rng.random((2, 2, 150)), np.full(150, 5)
+    flow = cheapest_flow(transport.distances(*places[0], *places[1]), amount, amount)
+    assert (flow.sum(axis=0) == 5).all() and (flow.sum(axis=1) == 5).all()
+    assert 0 < len(searches) < 50
+
+
 def network(n: int) -> list[tuple]:
     rng = np.random.default_rng(n)
     at = rng.normal(0, 0.03, (n, 2))
