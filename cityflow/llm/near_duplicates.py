@@ -33,7 +33,9 @@ FREQUENT = 32
 # Texts of one block; a group of more texts is compared block by block.
 BLOCK_TEXTS = 1500
 # Portions in which the tokens are counted, one after the other; the disk holds the shuffle of one at a time.
-PORTIONS = 4
+PORTIONS = 6
+# Bits of the map that tells which texts are compared (4 MB); with more texts than bits it leaves out none.
+MAP_BITS = 1 << 25
 # Distinct words whose hashes a task remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -141,10 +143,11 @@ def _shared_tokens(sets: DataFrame, ours: DataFrame, steps: Steps) -> DataFrame:
     found = []
     for i in range(PORTIONS):
         portion = F.filter("lead", lambda token: F.pmod(token, F.lit(PORTIONS)) == i)
-        leads = sets.select("id", "n", portion.alias("lead")).join(ours, "id", "left_semi")
+        leads = steps.keep(sets.select("id", "n", portion.alias("lead")).join(ours, "id", "left_semi"), f"leads-{i}")
         tokens = leads.select("id", "n", F.explode("lead").alias("token"))
         counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
         found.append(steps.keep(tokens.join(counts, "token"), f"shared-tokens-{i}"))
+        steps.drop(f"leads-{i}")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -179,6 +182,21 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     return close.unionByName(tied).distinct()
 
 
+def _likely_among(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every row of ``docs`` whose ``id`` is a ``node``, and few others: a map of hashed bits goes to all tasks, so that other texts stay where they are."""
+
+    def place(key: str) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
+        return F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+
+    stretch, at = place("node")
+    bits = nodes.select(stretch.alias("stretch"), at.alias("at")).repartition("stretch").groupBy("stretch").agg(F.bitmap_construct_agg("at").alias("bits"))
+    stretch, at = place("id")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(bits), stretch == F.col("stretch"))
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _compare(docs: DataFrame, groups: DataFrame, length: int, percent: int) -> DataFrame:
     """``(a, b)``: links that connect the texts of each group which are alike enough."""
     sizes = groups.groupBy(F.col("component").alias("group")).agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
@@ -189,7 +207,7 @@ def _compare(docs: DataFrame, groups: DataFrame, length: int, percent: int) -> D
         lambda other: F.concat_ws("-", F.col("group"), F.least(other, block), F.greatest(other, block)),
     )
     placed = groups.join(sizes, F.col("component") == F.col("group")).select("node", F.explode(pairs).alias("task"))
-    bodies = docs.join(placed, F.col("id") == F.col("node")).select("task", "id", "body")
+    bodies = _likely_among(docs, groups).join(placed, F.col("id") == F.col("node")).select("task", "id", "body")
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, now, ids, sets = _WordHashes(), None, [], []

@@ -18,7 +18,7 @@ from cityflow.llm.fingerprints import chunks, edited, fingerprint_neighbours
 from cityflow.llm.frames import word_count
 from cityflow.llm.licences import TEXTS, known_licences, scan_licences, whole_licences
 from cityflow.llm.mixing import mix_sources
-from cityflow.llm.near_duplicates import near_duplicate_groups
+from cityflow.llm.near_duplicates import _likely_among, near_duplicate_groups
 from cityflow.llm.repeats import cut_out, passage_digests, passages, remove_repeated_passages
 from cityflow.llm.sharding import shard_documents
 from cityflow.llm.surrogates import replace_personal_data
@@ -120,6 +120,15 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_only_texts_to_compare_are_moved(spark):
+    """Of 20,000 texts, those of about 300 candidates are all kept, and hardly any other is."""
+    docs = spark.range(-10_000, 10_000).select("id", F.lit("text").alias("body"))
+    wanted = {i * i * (-1) ** i for i in range(100)} | set(range(-200, 0))
+    left = [r.id for r in _likely_among(docs, spark.createDataFrame([(i,) for i in wanted], "node long")).collect()]
+    assert wanted <= set(left) and len(left) == len(set(left)) < len(wanted) + 10
+    assert _likely_among(docs, spark.createDataFrame([], "node long")).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 90), (80, 70)], "a long, b long")
     assert {(r.node, r.component) for r in components(edges).collect()} == {(i, 0) for i in range(51)} | {(90, 90), (80, 70), (70, 70)}
