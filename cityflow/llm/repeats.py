@@ -3,9 +3,9 @@
 Passages are runs of whole sentences, one from and one up to each sentence, so that a
 repeated paragraph is found whatever stands around it in its line. Where sentences
 aren't marked, runs of words take their place. Short lines count as a whole. Passages
-are normalised (case, white space) and hashed. The digests are grouped over the whole
-corpus with a running minimum in every task, so a passage that every document has costs
-one row per task.
+are normalised (case, white space) and hashed once. The stored digests are grouped over the
+whole corpus, a portion of them at a time, with a running minimum in every task, so a passage
+that every document has costs one row per task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cityflow.llm.frames import stored
+from cityflow.llm.frames import Steps
 
 # Lines of fewer words are never removed, nor are lines without letters and digits (rules, brackets).
 LEAST_WORDS = 1
@@ -33,7 +34,9 @@ SENTENCE_END = re.compile(
 UNSPACED, WORD_CHARACTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff", 3
 UNSPACED_CHARACTER, PIECE = re.compile(f"[{UNSPACED}]"), re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 # Texts whose passages a task holds at once.
-PORTION = 100
+TEXTS_AT_ONCE = 100
+# Portions in which the digests are grouped, one after the other; the disk holds the shuffle of one at a time.
+PORTIONS = 2
 # The most frequent passages are spread over many tasks; any other has less than a thousandth of all rows.
 COMMON, SPREAD = 1000, 200
 
@@ -132,6 +135,27 @@ def without_spans(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Se
     return pd.Series([cut_out(t, s) for t, s in zip(texts, spans)], dtype=object)
 
 
+def _later_occurrences(units: DataFrame, portion: int, steps: Steps) -> DataFrame:
+    """``(key, start, end, kept_by)`` of every passage in a portion of the digests that occurs earlier, too. Keeps a step."""
+    units = units.where(F.pmod(F.hash("digest"), F.lit(PORTIONS)) == portion)
+    place = F.struct(F.col("key").isNull().alias("last"), "key", "start", "end")
+    counted = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = steps.keep(counted.where("n > 1"), f"repeated-passages-{portion}")
+    common = F.broadcast(repeated.orderBy(F.desc("n"), "digest").limit(COMMON).select("digest", F.lit(True).alias("common")))
+    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    part = F.when(F.col("common"), F.pmod(F.hash("key", "start"), F.lit(SPREAD))).otherwise(0)
+    later = (
+        units.join(common, "digest", "left")
+        .withColumn("part", part)
+        .join(repeated.join(common, "digest", "left").select("digest", "first", F.explode(parts).alias("part")), ["digest", "part"])
+        .where(~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("start") < F.col("first.end"))))
+        .select("key", "start", "end", F.col("first.key").alias("kept_by"))
+    )
+    found = steps.keep(later, f"later-passages-{portion}")
+    steps.drop(f"repeated-passages-{portion}")
+    return found
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus.
 
@@ -147,8 +171,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), PORTION):
-                some = batch.slice(i, PORTION)
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(i, TEXTS_AT_ONCE)
                 found = [passage_digests(t, least_words) for t in some.column("text").to_pylist()]
                 owner = [at for at, passages_of in enumerate(found) for _ in passages_of]
                 columns = list(zip(*[p for passages_of in found for p in passages_of])) or [[], [], []]
@@ -158,21 +182,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                 )
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    place = F.struct(F.col("key").isNull().alias("last"), "key", "start", "end")
-    units = texts.mapInArrow(digests, f"key {texts.schema['key'].dataType.simpleString()}, digest binary, start int, end int")
-    counted = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = stored(counted.where("n > 1"), "repeated-passages")
-    common = F.broadcast(repeated.orderBy(F.desc("n"), "digest").limit(COMMON).select("digest", F.lit(True).alias("common")))
-    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
-    part = F.when(F.col("common"), F.pmod(F.hash("key", "start"), F.lit(SPREAD))).otherwise(0)
-    gone = (
-        units.join(common, "digest", "left")
-        .withColumn("part", part)
-        .join(repeated.join(common, "digest", "left").select("digest", "first", F.explode(parts).alias("part")), ["digest", "part"])
-        .where(~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("start") < F.col("first.end"))))
-        .groupBy(F.col("key").alias("of"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.key").alias("kept_by")))).alias("removed"))
-    )
+    steps = Steps(docs.sparkSession)
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, digest binary, start int, end int"
+    units = steps.keep(texts.mapInArrow(digests, schema), "passages")
+    later = reduce(DataFrame.unionByName, [_later_occurrences(units, i, steps) for i in range(PORTIONS)])
+    steps.drop("passages")
+    gone = later.groupBy(F.col("key").alias("of")).agg(F.sort_array(F.collect_set(F.struct("start", "end", "kept_by"))).alias("removed"))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.join(gone, F.col("key").eqNullSafe(F.col("of")), "left").select(
         "row",

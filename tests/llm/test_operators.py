@@ -159,6 +159,20 @@ def test_repeated_passages_go_from_lines_that_differ(spark):
     assert rows[0].kept == texts[0] and all(shared not in rows[i].kept and len(rows[i].kept) > 200 for i in range(1, 12))
 
 
+def test_passages_of_a_text_are_hashed_once(spark):
+    """A text is read once for its passages and once for the result, however often the passages are looked up."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    texts = [(i, f"{prose(i, 20)}. {prose(7, 20)}.") for i in range(40)]
+    df = spark.createDataFrame(texts, "doc_id long, text string").withColumn("text", F.udf(read)("text"))
+    rows = remove_repeated_passages(df).select("row.doc_id", "kept").collect()
+    assert sum(r.kept == texts[r.doc_id][1] for r in rows) == 1 and reads.value <= 2 * len(texts)
+
+
 def test_passages_are_found_whatever_stands_before_them(spark):
     """Sentences of seven words after one and after two others, unmarked words, short lines and unspaced scripts."""
     sentences = " ".join(f"{prose(400 + i, 7)}." for i in range(6))
